@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.geo import load_fences
 from quayside.functions.timecols import feed_time_to_ts
 from quayside.operators import ingest, tracks
+from quayside.plans import tracks as track_jobs
 from quayside.session import work_dir
 from quayside.sources.feed import read_feed
 from quayside.sources.staging import read_staging, write_by_month
@@ -89,6 +90,6 @@ def ingest_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     staged, _ = run_ingest(spark, data_dir, root)
     combined = Tables(spark, data_dir).positions.select(*POSITION_COLUMNS).unionByName(
         staged.select(*POSITION_COLUMNS))
-    calls = tracks.port_calls(tracks.annotate_track(tracks.track_pings(combined)))
+    calls = tracks.port_calls(track_jobs.annotated_positions(spark, combined))
     write_table(calls.select(*CALL_COLUMNS), f"{root}/port_calls")
     return spark.read.parquet(f"{root}/port_calls")

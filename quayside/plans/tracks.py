@@ -17,15 +17,30 @@ from quayside.operators import kpis, quality, tracks, warehouse
 from quayside.session import work_dir
 from quayside.sources.staging import read_staging, scan_range, write_by_month
 from quayside.sources.tables import POSITION_COLUMNS, Tables
-from quayside.sources.warehouse import write_and_read
+from quayside.sources.warehouse import save_bucketed, write_and_read
 
 CALL_COLUMNS = ["mmsi", "zone", "arrival_ts", "departure_ts", "dwell_seconds"]
 
 
+def stored_track(spark: SparkSession, positions: DataFrame,
+                 bucket_seconds: int = TRACK_BUCKET_SECONDS) -> DataFrame:
+    """Deduplicated track written once as a table bucketed by (mmsi, bucket).
+
+    Every later step (bucket summaries, zone runs, departures) reads it in
+    place, so the pings are shuffled exactly once per job.
+    """
+    return save_bucketed(spark, tracks.track_pings(positions, bucket_seconds),
+                         work_dir(spark, "track"), ["mmsi", "bucket"], ["mmsi", "bucket", "ts"])
+
+
+def annotated_positions(spark: SparkSession, positions: DataFrame,
+                        bucket_seconds: int = TRACK_BUCKET_SECONDS) -> DataFrame:
+    return tracks.annotate_track(stored_track(spark, positions, bucket_seconds))
+
+
 def annotated_track(spark: SparkSession, data_dir: str,
                     bucket_seconds: int = TRACK_BUCKET_SECONDS) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return tracks.annotate_track(tracks.track_pings(t.positions, bucket_seconds))
+    return annotated_positions(spark, Tables(spark, data_dir).positions, bucket_seconds)
 
 
 def deduplicate_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +127,7 @@ def rebuild_calls_with_fences(spark: SparkSession, data_dir: str,
     fences = load_fences(t.geofences).with_terminal_box(zone, *box)
     lat, lon = F.col("lat").cast("double"), F.col("lon").cast("double")
     rezoned = t.positions.withColumn("zone", fences.zone(lat, lon))
-    annotated = tracks.annotate_track(tracks.track_pings(rezoned))
+    annotated = annotated_positions(spark, rezoned)
     return tracks.port_calls(annotated).select(*CALL_COLUMNS)
 
 

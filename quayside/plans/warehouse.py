@@ -49,7 +49,7 @@ def merge_arrivals(spark: SparkSession, data_dir: str, as_of: str = STAGING_CLOC
     """Add newly detected arrivals to the stored fact as open calls."""
     t = Tables(spark, data_dir)
     calls = t.port_calls
-    annotated = tracks.annotate_track(tracks.track_pings(t.positions))
+    annotated = track_jobs.annotated_positions(spark, t.positions)
     return warehouse.merge_arrivals(calls, tracks.detect_arrivals(annotated), ntz(as_of),
                                     warehouse.max_id(spark, calls))
 
@@ -57,7 +57,7 @@ def merge_arrivals(spark: SparkSession, data_dir: str, as_of: str = STAGING_CLOC
 def close_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """One departure pass over the stored fact."""
     t = Tables(spark, data_dir)
-    annotated = tracks.annotate_track(tracks.track_pings(t.positions))
+    annotated = track_jobs.annotated_positions(spark, t.positions)
     return warehouse.close_departures(t.port_calls, tracks.last_seen_at_terminal(annotated))
 
 
@@ -79,7 +79,7 @@ def run_refresh(spark: SparkSession, tables: Tables, as_of: str, root: str) -> d
     terminals = write_and_read(spark, warehouse.discover_terminals(tables.terminals, zones),
                                f"{root}/terminals")
     stored = tables.port_calls
-    annotated = tracks.annotate_track(tracks.track_pings(cleaned))
+    annotated = track_jobs.annotated_positions(spark, cleaned)
     calls = write_and_read(spark, warehouse.refresh_calls(stored, annotated, clock,
                                                           warehouse.max_id(spark, stored)),
                            f"{root}/port_calls")

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.timecols import trunc_hour
 from quayside.operators import tracks
+from quayside.plans import tracks as track_jobs
 from quayside.sources.tables import POSITION_COLUMNS
 from quayside.streaming.common import BATCH, overwrite_batch, path_exists, run_batches
 
@@ -98,7 +99,7 @@ def maintain_calls(spark: SparkSession, stream: DataFrame, out: str, checkpoint:
                    .where(F.col("vbucket").isin(hit) & (F.col(BATCH) <= batch_id))
                    .join(touched.select("mmsi"), "mmsi", "left_semi")
                    .select(*POSITION_COLUMNS))
-        fresh = (tracks.port_calls(tracks.annotate_track(tracks.track_pings(history)))
+        fresh = (tracks.port_calls(track_jobs.annotated_positions(spark, history))
                  .withColumn("vbucket", vessel_bucket(buckets)).select(*CALL_COLUMNS, "vbucket"))
         if path_exists(spark, calls_path):
             kept = (spark.read.parquet(calls_path).where(F.col("vbucket").isin(hit))

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.timecols import ntz
 from quayside.operators import quality, tracks, warehouse
+from quayside.plans import tracks as track_jobs
 from quayside.sources.tables import PORT_CALL_COLUMNS, POSITION_COLUMNS
 from quayside.streaming.common import BATCH, overwrite_batch, path_exists, run_batches
 from quayside.streaming.positions import VESSEL_BUCKETS, vessel_bucket
@@ -102,7 +103,7 @@ def refresh_stream(spark: SparkSession, stream: DataFrame, base: WarehouseState,
         in_buckets = stored_calls.where(F.col("vbucket").isin(hit)).select(*PORT_CALL_COLUMNS)
         mine = in_buckets.join(touched.select("mmsi"), "mmsi", "left_semi")
         others = in_buckets.join(touched.select("mmsi"), "mmsi", "left_anti")
-        annotated = tracks.annotate_track(tracks.track_pings(cleaned))
+        annotated = track_jobs.annotated_positions(spark, cleaned)
         refreshed = warehouse.refresh_calls(mine, annotated, as_of, base_id)
         calls = (others.unionByName(refreshed).withColumn("vbucket", vessel_bucket(buckets))
                  .checkpoint())
