@@ -4,6 +4,7 @@ shuffles each vessel-bucket once."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from quayside.operators import tracks
@@ -41,10 +42,12 @@ def test_scan_pushes_filters_and_prunes_columns(spark, small_dir):
         in text
 
 
-def test_track_shuffles_pings_once(spark, small_dir):
-    annotated = tracks.annotate_track(tracks.track_pings(Tables(spark, small_dir).positions))
-    text = plan(annotated.where("is_terminal"))
-    assert text.count("Exchange hashpartitioning(mmsi#") <= 2
+def test_stored_track_is_never_reshuffled(spark, small_dir):
+    annotated = track_jobs.annotated_positions(spark, Tables(spark, small_dir).positions)
+    text = plan(tracks.port_calls(annotated))
+    assert "REPARTITION_BY_COL" not in text
+    assert re.search(r"Exchange hashpartitioning\(mmsi#\d+L?, bucket#", text) is None
+    no_slow_operators(text)
 
 
 def test_range_scan_reads_only_overlapping_months(spark, small_dir):
