@@ -56,3 +56,29 @@ def bucketed_row_number(df: DataFrame, keys: Sequence[str], order: str, name: st
               .join(counts, [*keys, bucket])
               .withColumn(name, (F.col("_before") + F.col("_rn")).cast("int"))
               .drop("_rn", "_before"))
+
+
+def bucketed_last_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                         out: str, bucket: str = "bucket", descending: bool = False) -> DataFrame:
+    """Add ``out``: the last non-null ``value`` on an earlier row of the same ``keys``.
+
+    Rows are ordered by ``order`` (reversed when ``descending``, which turns
+    this into "first non-null value on a later row"). This is an as-of
+    lookup: rows carrying ``value`` are the reference points, rows without
+    it are the probes. The bucket must be non-decreasing along ``order``.
+    """
+    keys, order = list(keys), list(order)
+    sort = [F.col(c).desc() for c in order] if descending else [F.col(c) for c in order]
+    bsort = F.col(bucket).desc() if descending else F.col(bucket)
+    before = Window.partitionBy(*keys, bucket).orderBy(*sort) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    local = df.withColumn("_local", F.last(value, ignorenulls=True).over(before))
+    marked = F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("_v")))
+    pick = F.min(marked) if descending else F.max(marked)
+    carry = (df.groupBy(*keys, bucket).agg(pick.alias("_edge"))
+             .select(*keys, bucket, F.last(F.col("_edge")["_v"], ignorenulls=True).over(
+                 Window.partitionBy(*keys).orderBy(bsort)
+                 .rowsBetween(Window.unboundedPreceding, -1)).alias("_carry")))
+    return (local.join(carry, [*keys, bucket], "left")
+            .withColumn(out, F.coalesce(F.col("_local"), F.col("_carry")))
+            .drop("_local", "_carry"))

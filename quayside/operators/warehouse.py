@@ -7,14 +7,17 @@ its own output changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.config import DISCOVERED_CITY, SEA_ZONE
+from quayside.functions.timecols import ntz
 from quayside.operators import tracks
 from quayside.operators.joins import insert_if_absent, upsert
+from quayside.operators.sequence import bucketed_last_before
 from quayside.sources.tables import PORT_CALL_COLUMNS
 
 # Number of hash buckets used to number new rows without a global sort.
@@ -126,3 +129,88 @@ def refresh_calls(calls: DataFrame, annotated: DataFrame, as_of: Column,
     """One refresh of the fact: insert new arrivals, then close departures."""
     merged = merge_arrivals(calls, tracks.detect_arrivals(annotated), as_of, base_id)
     return close_departures(merged, tracks.last_seen_at_terminal(annotated))
+
+
+# Width, in legs, of the buckets that split a vessel's visit groups for as-of lookups.
+LEG_BUCKET = 4096
+
+
+def _run_clock(first_day: dt.date, last_day: dt.date) -> Callable[[Column], Column]:
+    """Clock of the first daily run that sees a ping at ``ts``: the midnight ending
+    its day, no earlier than the first run's and no later than the last run's."""
+    first_end = ntz(dt.datetime.combine(first_day + dt.timedelta(days=1), dt.time()))
+    last_end = ntz(dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time()))
+
+    def clock(ts: Column) -> Column:
+        day_end = F.date_add(F.to_date(ts), 1).cast("timestamp_ntz")
+        return F.least(F.greatest(day_end, first_end), last_end)
+
+    return clock
+
+
+def daily_refresh(calls: DataFrame, annotated: DataFrame, first_day: dt.date,
+                  last_day: dt.date, base_id: int) -> DataFrame:
+    """The fact after refreshing once per day from ``first_day`` to ``last_day``.
+
+    Run k sees the track pings before the midnight ending its day (the last
+    run sees every ping), inserts arrivals not stored yet with that midnight
+    as ``processed_at``, and closes open calls by the departure rule. The
+    fold is computed in one pass:
+
+    * an arrival is inserted by the first run that sees it;
+    * an open call closes in the first run that sees ``s``, the first
+      open-water ping after ``p``, the vessel's next ping in the call's zone;
+      its departure is the vessel's last ping in that zone before the last
+      open-water ping that run sees.
+
+    Both lookups are bucketed as-of searches, so no vessel's history has to
+    sit in one task. Closed calls are never revised.
+    """
+    run_of = _run_clock(first_day, last_day)
+    stored_keys = calls.select("mmsi", "arrival_ts")
+    new = (tracks.detect_arrivals(annotated).select("mmsi", "zone", "arrival_ts")
+           .join(stored_keys, ["mmsi", "arrival_ts"], "left_anti"))
+    new = assign_ids(new, "call_id", base_id, ["mmsi", "arrival_ts"]).select(
+        "call_id", "mmsi", "zone", "arrival_ts",
+        F.lit(None).cast("timestamp_ntz").alias("departure_ts"),
+        run_of(F.col("arrival_ts")).alias("processed_at"))
+    everything = calls.select(*PORT_CALL_COLUMNS).unionByName(new)
+
+    # p: the first ping in the call's zone strictly after its arrival, and its leg
+    open_calls = everything.where(F.col("departure_ts").isNull()).select(
+        "call_id", "mmsi", "zone", F.col("arrival_ts").alias("t"), F.lit(1).alias("kind"),
+        F.lit(None).cast("long").alias("ref_leg"))
+    pings = annotated.where(F.col("is_terminal")).select(
+        F.lit(None).cast("long").alias("call_id"), "mmsi", "zone", F.col("ts").alias("t"),
+        F.lit(0).alias("kind"), F.col("leg").alias("ref_leg"))
+    probe = open_calls.unionByName(pings).withColumn("bucket", F.to_date("t"))
+    next_leg = (bucketed_last_before(probe, ["mmsi", "zone"], ["t", "kind"], "ref_leg",
+                                     "p_leg", descending=True)
+                .where(F.col("kind") == 1).select("call_id", "mmsi", "zone", "p_leg"))
+
+    # s: the open-water ping that closes p's group; S: the last one its run sees
+    sea_pings = annotated.where(F.col("is_sea")).select("mmsi", "ts", "leg")
+    closing = sea_pings.select("mmsi", F.col("leg").alias("p_leg"),
+                               run_of(F.col("ts")).alias("run_end"))
+    last_seen_sea = (sea_pings.groupBy("mmsi", run_of(F.col("ts")).alias("run_end"))
+                     .agg(F.max(F.struct("ts", "leg"))["leg"].alias("s_leg")))
+    limits = (next_leg.join(closing, ["mmsi", "p_leg"])
+              .join(last_seen_sea, ["mmsi", "run_end"])
+              .select("call_id", "mmsi", "zone", "s_leg"))
+
+    # departure: end of the last visit group in the zone with leg <= S's leg
+    groups = (annotated.where(F.col("is_terminal")).groupBy("mmsi", "zone", "leg")
+              .agg(F.max("ts").alias("group_end"))
+              .select(F.lit(None).cast("long").alias("call_id"), "mmsi", "zone",
+                      F.col("leg").alias("l"), F.lit(0).alias("kind"), "group_end"))
+    asks = limits.select("call_id", "mmsi", "zone", F.col("s_leg").alias("l"),
+                         F.lit(1).alias("kind"),
+                         F.lit(None).cast("timestamp_ntz").alias("group_end"))
+    by_leg = groups.unionByName(asks).withColumn("bucket", F.floor(F.col("l") / LEG_BUCKET))
+    departures = (bucketed_last_before(by_leg, ["mmsi", "zone"], ["l", "kind"], "group_end",
+                                       "closed_at")
+                  .where(F.col("kind") == 1).select("call_id", "closed_at"))
+    return (everything.join(departures, "call_id", "left")
+            .select("call_id", "mmsi", "zone", "arrival_ts",
+                    F.coalesce(F.col("departure_ts"), F.col("closed_at")).alias("departure_ts"),
+                    "processed_at"))

@@ -7,6 +7,8 @@ area, so a failed or repeated run never leaves a half-written table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.config import STAGING_CLOCK, TERMINAL_SEED, WAREHOUSE_CLOCK
@@ -151,3 +153,16 @@ def register_kpi_views(spark: SparkSession, data_dir: str, as_of: str = WAREHOUS
         f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}" for name in views)
     return spark.sql(counts)
 
+
+
+def incremental_refresh_daily(spark: SparkSession, data_dir: str,
+                              first_day: str = "2026-01-01",
+                              last_day: str = "2026-04-30") -> DataFrame:
+    """The port-call fact after one refresh per day over the staged history,
+    starting from the stored fact; the last run also sees later pings."""
+    t = Tables(spark, data_dir)
+    calls = t.port_calls
+    annotated = track_jobs.annotated_positions(spark, t.positions)
+    return warehouse.daily_refresh(calls, annotated, dt.date.fromisoformat(first_day),
+                                   dt.date.fromisoformat(last_day),
+                                   warehouse.max_id(spark, calls))
