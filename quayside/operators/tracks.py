@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from quayside.config import SEA_ZONE, TRACK_BUCKET_SECONDS
 from quayside.functions.timecols import minus_hours, seconds_between, time_bucket
-from quayside.operators.sequence import bucketed_lead, bucketed_row_number
+from quayside.operators.sequence import (bucketed_last_before, bucketed_lead,
+                                         bucketed_row_number)
 
 TRACK_COLUMNS = ["mmsi", "ts", "ingest_seq", "ship_name", "zone", "lat", "lon"]
 
@@ -184,3 +185,42 @@ def vessel_track(positions: DataFrame, vessel_ids: Iterable[str],
     track = track_pings(chosen, bucket_seconds)
     return (bucketed_row_number(track, ["mmsi"], "ts", "step")
             .select("mmsi", "ts", "step", "lat", "lon", "zone"))
+
+
+# Mean Earth radius in nautical miles, for great-circle distances.
+EARTH_RADIUS_NM = 3440.065
+
+
+def distance_nm(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Great-circle (haversine) distance in nautical miles between two points."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dlat, dlon = p2 - p1, F.radians(lon2) - F.radians(lon1)
+    h = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_NM) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
+def _knots(a: Column, b: Column) -> Column:
+    secs = seconds_between(a["ts"], b["ts"])
+    dist = distance_nm(a["lat"].cast("double"), a["lon"].cast("double"),
+                       b["lat"].cast("double"), b["lon"].cast("double"))
+    return dist / (secs / F.lit(3600.0))
+
+
+def drop_position_jumps(track: DataFrame, max_knots: float = 60.0) -> DataFrame:
+    """Remove GPS bounces: pings that both the vessel's previous and next ping
+    could only reach faster than ``max_knots``.
+
+    A ping that jumps away and straight back is dropped; a single impossible
+    leg is kept, and so are a track's first and last pings, since one leg
+    cannot tell which end of it is wrong. Neighbours are found with bucketed
+    as-of lookups, so long tracks are split across tasks.
+    """
+    point = F.struct("ts", "lat", "lon")
+    with_point = track.withColumn("_pt", point)
+    prev = bucketed_last_before(with_point, ["mmsi"], ["ts"], "_pt", "_prev")
+    both = bucketed_last_before(prev, ["mmsi"], ["ts"], "_pt", "_next", descending=True)
+    me = F.col("_pt")
+    fast_in = _knots(F.col("_prev"), me) > F.lit(max_knots)
+    fast_out = _knots(me, F.col("_next")) > F.lit(max_knots)
+    bounce = F.col("_prev").isNotNull() & F.col("_next").isNotNull() & fast_in & fast_out
+    return both.where(~F.coalesce(bounce, F.lit(False))).drop("_pt", "_prev", "_next")

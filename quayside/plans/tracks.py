@@ -198,3 +198,9 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return quality.data_quality_report(t.positions, t.excluded_vessels, t.terminals)
 
+
+
+def remove_gps_outliers(spark: SparkSession, data_dir: str, max_knots: float = 60.0) -> DataFrame:
+    """The cleaned track without GPS bounces (pings only reachable above ``max_knots``)."""
+    track = stored_track(spark, Tables(spark, data_dir).positions)
+    return tracks.drop_position_jumps(track, max_knots).select(*POSITION_COLUMNS)
