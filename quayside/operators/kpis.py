@@ -7,7 +7,7 @@ instant. Elapsed time is integer seconds; hours derive from it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.config import (LONG_WAIT_HOURS, OVERSTAY_HOURS, OVERSTAY_HOURS_HISTORY,
@@ -168,7 +168,6 @@ def terminal_occupancy(in_port: DataFrame) -> DataFrame:
     The per-terminal counts are a handful of rows, so the total is a window
     over that small result.
     """
-    from pyspark.sql import Window
     per = in_port.groupBy("terminal").agg(F.count(F.lit(1)).alias("vessels"))
     total = F.sum("vessels").over(Window.partitionBy())
     return (per.withColumn("total_vessels", total)
@@ -244,3 +243,35 @@ def dwell_from_calls(calls: DataFrame) -> DataFrame:
                  F.sum("dwell_seconds").alias("_secs"), F.count(F.lit(1)).alias("_n"))
             .select("zone", "vessel_count",
                     (F.col("_secs") / F.col("_n") / F.lit(3600.0)).alias("mean_hours")))
+
+
+def occupancy_timeline(calls: DataFrame, as_of: Column, sea: str = SEA_ZONE) -> DataFrame:
+    """Vessels in port per terminal zone at each hour start where the count changes.
+
+    A call counts at hour ``h`` when arrival <= h < departure (or ``as_of``
+    while open). Each call contributes +1 at the first hour start at or after
+    its arrival and -1 at the first at or after its end; a running sum per
+    zone over those few event hours gives the count, so no call is expanded
+    into hours. Hours where arrivals and departures cancel keep their row.
+    """
+    terminal = calls.where(not_sea(F.col("zone"), sea))
+    end = F.coalesce(F.col("departure_ts"), as_of)
+
+    def hour_ceil(ts: Column) -> Column:
+        floor = trunc_hour(ts)
+        return F.when(floor == ts, ts).otherwise(F.timestamp_add("HOUR", F.lit(1), floor))
+
+    events = (terminal.select("zone", hour_ceil(F.col("arrival_ts")).alias("hour"),
+                              F.lit(1).alias("delta"))
+              .unionByName(terminal.where(end > F.col("arrival_ts"))
+                           .select("zone", hour_ceil(end).alias("hour"),
+                                   F.lit(-1).alias("delta"))))
+    per_hour = events.groupBy("zone", "hour").agg(F.sum("delta").alias("_d"))
+    running = Window.partitionBy("zone").orderBy("hour")
+    return per_hour.select("zone", F.col("hour").alias("hour_start"),
+                           F.sum("_d").over(running).cast("long").alias("vessels_in_port"))
+
+
+def calendar(first: Column, last: Column) -> Column:
+    """Days from ``first`` to ``last`` inclusive, as an array to explode."""
+    return F.sequence(first, last, F.expr("INTERVAL 1 DAY"))

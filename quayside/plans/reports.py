@@ -118,3 +118,22 @@ def find_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, uniqueness and not-null violations in the dimensions and the fact."""
     t = Tables(spark, data_dir)
     return quality.find_key_violations(t.vessels, t.terminals, t.port_calls)
+
+
+def terminal_occupancy_by_hour(spark: SparkSession, data_dir: str,
+                               as_of: str = WAREHOUSE_CLOCK) -> DataFrame:
+    """Vessels in port per terminal zone over time, at every hour the count changes."""
+    return kpis.occupancy_timeline(Tables(spark, data_dir).port_calls, ntz(as_of))
+
+
+def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per day spanned by the port-call fact, with date parts, the day's
+    name padded to nine characters, and a weekend flag (Saturday, Sunday)."""
+    calls = Tables(spark, data_dir).port_calls
+    span = calls.agg(F.min(F.to_date("arrival_ts")).alias("first"),
+                     F.max(F.to_date(F.coalesce("departure_ts", "arrival_ts"))).alias("last"))
+    days = span.select(F.explode(kpis.calendar(F.col("first"), F.col("last"))).alias("date"))
+    return days.select("date", F.year("date").alias("year"), F.month("date").alias("month"),
+                       F.dayofmonth("date").alias("day"),
+                       F.rpad(F.date_format("date", "EEEE"), 9, " ").alias("day_name"),
+                       (F.weekday("date") >= 5).alias("is_weekend"))
