@@ -97,19 +97,20 @@ def annotate_track(track: DataFrame, sea: str = SEA_ZONE) -> DataFrame:
                   "_bhas_prev"))
 
 
-def _is_transition() -> Column:
+def is_transition() -> Column:
+    """A ping whose zone differs null-safely from the previous ping, or a first ping."""
     return F.col("is_first") | ~F.col("zone").eqNullSafe(F.col("previous_zone"))
 
 
 def zone_transitions(annotated: DataFrame) -> DataFrame:
     """Pings whose zone differs null-safely from the previous ping; first pings count."""
-    return (annotated.where(_is_transition())
+    return (annotated.where(is_transition())
             .select("mmsi", "ts", "zone", "previous_zone", "bucket"))
 
 
 def detect_arrivals(annotated: DataFrame) -> DataFrame:
     """Transitions into a terminal zone, from open water or another terminal."""
-    return (annotated.where(_is_transition() & F.col("is_terminal"))
+    return (annotated.where(is_transition() & F.col("is_terminal"))
             .select("mmsi", "zone", F.col("ts").alias("arrival_ts"), "previous_zone"))
 
 
@@ -145,7 +146,7 @@ def port_calls(annotated: DataFrame) -> DataFrame:
               .select("mmsi", "zone", F.col("leg").alias("next_leg"),
                       F.when(F.col("total_sea") > F.col("leg"), F.col("group_end"))
                       .alias("departure_ts")))
-    arrivals = with_next.where(_is_transition()).select(
+    arrivals = with_next.where(is_transition()).select(
         "mmsi", "zone", F.col("ts").alias("arrival_ts"), "next_leg")
     return (arrivals.join(groups, ["mmsi", "zone", "next_leg"], "left")
             .select("mmsi", "zone", "arrival_ts", "departure_ts",

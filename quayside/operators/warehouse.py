@@ -17,7 +17,7 @@ from quayside.config import DISCOVERED_CITY, SEA_ZONE
 from quayside.functions.timecols import ntz
 from quayside.operators import tracks
 from quayside.operators.joins import insert_if_absent, upsert
-from quayside.operators.sequence import bucketed_last_before
+from quayside.operators.sequence import bucketed_last_before, bucketed_lead
 from quayside.sources.tables import PORT_CALL_COLUMNS
 
 # Number of hash buckets used to number new rows without a global sort.
@@ -176,26 +176,47 @@ def daily_refresh(calls: DataFrame, annotated: DataFrame, first_day: dt.date,
         run_of(F.col("arrival_ts")).alias("processed_at"))
     everything = calls.select(*PORT_CALL_COLUMNS).unionByName(new)
 
-    # p: the first ping in the call's zone strictly after its arrival, and its leg
-    open_calls = everything.where(F.col("departure_ts").isNull()).select(
+    # s for every terminal ping: the vessel's first open-water ping after it, or a
+    # far-future mark when none follows (then the call never closes)
+    never = F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")
+    sea_ts = F.when(F.col("is_sea"), F.col("ts"))
+    terminal = (bucketed_last_before(annotated.withColumn("_sea_ts", sea_ts), ["mmsi"], ["ts"],
+                                     "_sea_ts", "next_sea_ts", descending=True)
+                .where(F.col("is_terminal"))
+                .withColumn("s_ts", F.coalesce("next_sea_ts", never)))
+
+    # p: the first ping in the call's zone strictly after the arrival. A new call
+    # starts at a ping, so p is simply its next ping in the zone, read in place.
+    after_arrival = bucketed_lead(terminal, ["mmsi", "zone"], "ts", ["s_ts"])
+    new_closing = (after_arrival.where(tracks.is_transition())
+                   .join(new.select("call_id", "mmsi", F.col("arrival_ts").alias("ts")),
+                         ["mmsi", "ts"])
+                   .select("call_id", "mmsi", "zone", F.col("next_s_ts").alias("s_ts")))
+
+    # Stored open calls may start between pings: an as-of search over the pings of
+    # their vessel and zone after the earliest such arrival.
+    stored_open = calls.where(F.col("departure_ts").isNull()).select(
         "call_id", "mmsi", "zone", F.col("arrival_ts").alias("t"), F.lit(1).alias("kind"),
-        F.lit(None).cast("long").alias("ref_leg"))
-    pings = annotated.where(F.col("is_terminal")).select(
-        F.lit(None).cast("long").alias("call_id"), "mmsi", "zone", F.col("ts").alias("t"),
-        F.lit(0).alias("kind"), F.col("leg").alias("ref_leg"))
-    probe = open_calls.unionByName(pings).withColumn("bucket", F.to_date("t"))
-    next_leg = (bucketed_last_before(probe, ["mmsi", "zone"], ["t", "kind"], "ref_leg",
-                                     "p_leg", descending=True)
-                .where(F.col("kind") == 1).select("call_id", "mmsi", "zone", "p_leg"))
-
-    # s: the open-water ping that closes p's group; S: the last one its run sees
-    sea_pings = annotated.where(F.col("is_sea")).select("mmsi", "ts", "leg")
-    closing = sea_pings.select("mmsi", F.col("leg").alias("p_leg"),
-                               run_of(F.col("ts")).alias("run_end"))
-    last_seen_sea = (sea_pings.groupBy("mmsi", run_of(F.col("ts")).alias("run_end"))
+        F.lit(None).cast("timestamp_ntz").alias("ref_sea"))
+    since = stored_open.groupBy("mmsi", "zone").agg(F.min("t").alias("_since"))
+    pings = (terminal.join(since, ["mmsi", "zone"])
+             .where(F.col("ts") > F.col("_since"))
+             .select(F.lit(None).cast("long").alias("call_id"), "mmsi", "zone",
+                     F.col("ts").alias("t"), F.lit(0).alias("kind"),
+                     F.col("s_ts").alias("ref_sea")))
+    probe = stored_open.unionByName(pings).withColumn("bucket", F.to_date("t"))
+    stored_closing = (bucketed_last_before(probe, ["mmsi", "zone"], ["t", "kind"], "ref_sea",
+                                           "s_ts", descending=True)
+                      .where(F.col("kind") == 1).select("call_id", "mmsi", "zone", "s_ts"))
+    closing = (new_closing.unionByName(stored_closing)
+               .where(F.year("s_ts") < 9999)
+               .select("call_id", "mmsi", "zone", run_of(F.col("s_ts")).alias("run_end")))
+
+    # S: the last open-water ping the closing run sees, as a leg
+    last_seen_sea = (annotated.where(F.col("is_sea"))
+                     .groupBy("mmsi", run_of(F.col("ts")).alias("run_end"))
                      .agg(F.max(F.struct("ts", "leg"))["leg"].alias("s_leg")))
-    limits = (next_leg.join(closing, ["mmsi", "p_leg"])
-              .join(last_seen_sea, ["mmsi", "run_end"])
+    limits = (closing.join(last_seen_sea, ["mmsi", "run_end"])
               .select("call_id", "mmsi", "zone", "s_leg"))
 
     # departure: end of the last visit group in the zone with leg <= S's leg

@@ -35,7 +35,12 @@ def stored_track(spark: SparkSession, positions: DataFrame,
 
 def annotated_positions(spark: SparkSession, positions: DataFrame,
                         bucket_seconds: int = TRACK_BUCKET_SECONDS) -> DataFrame:
-    return tracks.annotate_track(stored_track(spark, positions, bucket_seconds))
+    """The annotated track (previous zone, legs, open-water totals), stored in the
+    same bucketed layout so every consumer reads it in place instead of
+    recomputing the windows."""
+    annotated = tracks.annotate_track(stored_track(spark, positions, bucket_seconds))
+    return save_bucketed(spark, annotated, work_dir(spark, "annotated"), ["mmsi", "bucket"],
+                         ["mmsi", "bucket", "ts"])
 
 
 def annotated_track(spark: SparkSession, data_dir: str,
