@@ -99,7 +99,7 @@ def maintain_calls(spark: SparkSession, stream: DataFrame, out: str, checkpoint:
                    .where(F.col("vbucket").isin(hit) & (F.col(BATCH) <= batch_id))
                    .join(touched.select("mmsi"), "mmsi", "left_semi")
                    .select(*POSITION_COLUMNS))
-        fresh = (tracks.port_calls(track_jobs.annotated_positions(spark, history))
+        fresh = (tracks.port_calls(track_jobs.annotated_positions(spark, history, store=False))
                  .withColumn("vbucket", vessel_bucket(buckets)).select(*CALL_COLUMNS, "vbucket"))
         if path_exists(spark, calls_path):
             kept = (spark.read.parquet(calls_path).where(F.col("vbucket").isin(hit))

@@ -103,7 +103,7 @@ def refresh_stream(spark: SparkSession, stream: DataFrame, base: WarehouseState,
         in_buckets = stored_calls.where(F.col("vbucket").isin(hit)).select(*PORT_CALL_COLUMNS)
         mine = in_buckets.join(touched.select("mmsi"), "mmsi", "left_semi")
         others = in_buckets.join(touched.select("mmsi"), "mmsi", "left_anti")
-        annotated = track_jobs.annotated_positions(spark, cleaned)
+        annotated = track_jobs.annotated_positions(spark, cleaned, store=False)
         refreshed = warehouse.refresh_calls(mine, annotated, as_of, base_id)
         calls = (others.unionByName(refreshed).withColumn("vbucket", vessel_bucket(buckets))
                  .checkpoint())
