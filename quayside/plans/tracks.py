@@ -34,17 +34,11 @@ def stored_track(spark: SparkSession, positions: DataFrame,
 
 
 def annotated_positions(spark: SparkSession, positions: DataFrame,
-                        bucket_seconds: int = TRACK_BUCKET_SECONDS,
-                        store: bool = True) -> DataFrame:
-    """The annotated track (previous zone, legs, open-water totals).
-
-    With ``store`` it is written in the same bucketed layout, so jobs that
-    read it from many branches find the windows already computed; small
-    inputs (one micro-batch's vessels) skip that write.
-    """
+                        bucket_seconds: int = TRACK_BUCKET_SECONDS) -> DataFrame:
+    """The annotated track (previous zone, legs, open-water totals), written in the
+    same bucketed layout so jobs that read it from many branches find the
+    windows already computed."""
     annotated = tracks.annotate_track(stored_track(spark, positions, bucket_seconds))
-    if not store:
-        return annotated
     return save_bucketed(spark, annotated, work_dir(spark, "annotated"), ["mmsi", "bucket"],
                          ["mmsi", "bucket", "ts"])
 

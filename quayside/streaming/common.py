@@ -42,8 +42,13 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], ch
 
 
 def overwrite_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` replacing only the partitions it contains (batch-keyed, replay-safe)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write ``df`` replacing only the partitions it contains (batch-keyed, replay-safe).
+
+    Rows are first clustered by the partition columns, so each partition of a
+    micro-batch becomes one file rather than one file per task.
+    """
+    (df.repartition(*partition_by).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
 
 
