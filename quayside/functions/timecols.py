@@ -4,6 +4,12 @@ All timestamps are ``timestamp_ntz`` in UTC with whole seconds. Elapsed time is
 kept as integer seconds; hours are derived from it, and rounding is done in
 exact integer arithmetic (half away from zero), so results never depend on
 binary floating-point representation.
+
+Every expression here reads only calendar and clock fields, intervals and
+string casts of the zoneless value. Spark's ``timestamp_diff`` and
+``date_format`` reinterpret a zoneless time in the session time zone, which
+moves wall-clock times that fall in a daylight-saving gap; these helpers give
+the same answer whatever the session zone is.
 """
 
 from __future__ import annotations
@@ -28,17 +34,26 @@ def ntz(value: str | dt.datetime | Column) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
+def epoch_seconds(ts: Column) -> Column:
+    """Seconds since 1970-01-01 00:00:00 of a zoneless time, from its fields."""
+    days = F.date_diff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    return (days * 86_400 + F.hour(ts) * 3_600 + F.minute(ts) * 60
+            + F.floor(F.second(ts)).cast("long"))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``; null if either is null."""
-    return F.timestamp_diff("SECOND", start, end)
+    return epoch_seconds(end) - epoch_seconds(start)
 
 
-def epoch_seconds(ts: Column) -> Column:
-    return seconds_between(ntz(EPOCH), ts)
+def seconds_interval(seconds: int | Column) -> Column:
+    """A day-time interval of ``seconds``."""
+    secs = seconds if isinstance(seconds, Column) else F.lit(int(seconds))
+    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
 
 
 def minus_hours(ts: Column, hours: float) -> Column:
-    return F.timestamp_add("SECOND", F.lit(int(round(hours * 3600))) * -1, ts)
+    return ts - seconds_interval(int(round(hours * 3600)))
 
 
 def hours_of(seconds: Column) -> Column:
@@ -69,7 +84,14 @@ def round_ratio_2(numerator: Column, denominator: Column, scale: int = 1) -> Col
 
 def trunc_hour(ts: Column) -> Column:
     """``ts`` truncated to the hour, staying zoneless."""
-    return F.timestamp_add("SECOND", -F.pmod(epoch_seconds(ts), F.lit(3600)), ts)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))
+
+
+def ceil_hour(ts: Column) -> Column:
+    """The first hour start at or after ``ts``."""
+    floor = trunc_hour(ts)
+    return F.when(floor == ts, ts).otherwise(floor + seconds_interval(3600))
 
 
 def time_bucket(ts: Column, bucket_seconds: int) -> Column:
@@ -79,7 +101,12 @@ def time_bucket(ts: Column, bucket_seconds: int) -> Column:
 
 def month_of(ts: Column) -> Column:
     """Calendar month of ``ts`` as yyyy-MM; null when ``ts`` is null."""
-    return F.date_format(ts, "yyyy-MM")
+    return F.substring(ts.cast("string"), 1, 7)
+
+
+def time_text(ts: Column) -> Column:
+    """``ts`` as 'yyyy-MM-dd HH:mm:ss'."""
+    return F.substring(ts.cast("string"), 1, 19)
 
 
 def parse_whole_seconds(text: Column) -> Column:

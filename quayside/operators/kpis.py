@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from quayside.config import (LONG_WAIT_HOURS, OVERSTAY_HOURS, OVERSTAY_HOURS_HISTORY,
                              RECENT_HOURS, SEA_ZONE, STATUS_DEPARTED, STATUS_IN_PORT)
-from quayside.functions.timecols import (hours_of, minus_hours, round_hours, round_ratio_2,
-                                         seconds_between, trunc_hour)
+from quayside.functions.timecols import (ceil_hour, hours_of, minus_hours, round_hours,
+                                         round_ratio_2, seconds_between, trunc_hour)
 from quayside.operators.joins import broadcast_if_small
 
 
@@ -257,14 +257,10 @@ def occupancy_timeline(calls: DataFrame, as_of: Column, sea: str = SEA_ZONE) ->
     terminal = calls.where(not_sea(F.col("zone"), sea))
     end = F.coalesce(F.col("departure_ts"), as_of)
 
-    def hour_ceil(ts: Column) -> Column:
-        floor = trunc_hour(ts)
-        return F.when(floor == ts, ts).otherwise(F.timestamp_add("HOUR", F.lit(1), floor))
-
-    events = (terminal.select("zone", hour_ceil(F.col("arrival_ts")).alias("hour"),
+    events = (terminal.select("zone", ceil_hour(F.col("arrival_ts")).alias("hour"),
                               F.lit(1).alias("delta"))
               .unionByName(terminal.where(end > F.col("arrival_ts"))
-                           .select("zone", hour_ceil(end).alias("hour"),
+                           .select("zone", ceil_hour(end).alias("hour"),
                                    F.lit(-1).alias("delta"))))
     per_hour = events.groupBy("zone", "hour").agg(F.sum("delta").alias("_d"))
     running = Window.partitionBy("zone").orderBy("hour")

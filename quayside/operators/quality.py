@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.timecols import time_text
 from quayside.operators.joins import broadcast_if_small
 
 
@@ -90,8 +91,7 @@ def _nulls(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
 
 def find_key_violations(vessels: DataFrame, terminals: DataFrame, calls: DataFrame) -> DataFrame:
     """Duplicate keys, duplicate (mmsi, arrival_ts) pairs and nulls in required columns."""
-    pair = F.concat(F.col("mmsi"), F.lit("|"),
-                    F.date_format(F.col("arrival_ts"), "yyyy-MM-dd HH:mm:ss"))
+    pair = F.concat(F.col("mmsi"), F.lit("|"), time_text(F.col("arrival_ts")))
     parts = [
         _duplicates(vessels, "vessels", "duplicate_key", F.col("mmsi"), ["mmsi"]),
         _nulls(vessels, "vessels", "null_key", "mmsi"),

@@ -19,15 +19,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
 from quayside.functions.timecols import trunc_hour
 from quayside.operators import tracks
-from quayside.sources.tables import POSITION_COLUMNS
+from quayside.sources.tables import POSITION_COLUMNS, POSITIONS
 from quayside.streaming.common import BATCH, overwrite_batch, path_exists, run_batches
 
 VESSEL_BUCKETS = 64
 CALL_COLUMNS = ["mmsi", "zone", "arrival_ts", "departure_ts", "dwell_seconds"]
 
+# Layouts of the stored logs, read with explicit schemas so that a batch that
+# wrote no rows (an empty partition folder) never breaks a later read.
+ROW_LOG = StructType(POSITIONS.fields + [StructField("day", DateType()),
+                                         StructField(BATCH, IntegerType())])
+TOMBSTONES = StructType([StructField("ingest_seq", LongType()), StructField(BATCH, IntegerType())])
+
 
 def _keyed() -> F.Column:
     return F.col("mmsi").isNotNull() & F.col("ts").isNotNull()
@@ -58,7 +65,7 @@ def deduplicate(spark: SparkSession, stream: DataFrame, out: str, checkpoint: st
         if path_exists(spark, rows_path):
             days = [d for d in _distinct_values(fresh.where(_keyed()), "day") if d is not None]
             if days:
-                stored = (spark.read.parquet(rows_path)
+                stored = (spark.read.schema(ROW_LOG).parquet(rows_path)
                           .where(F.col("day").isin(days) & (F.col(BATCH) < batch_id))
                           .select("mmsi", "ts", F.col("ingest_seq").alias("_old")))
                 pairs = fresh.where(_keyed()).select("mmsi", "ts", "ingest_seq") \
@@ -72,11 +79,11 @@ def deduplicate(spark: SparkSession, stream: DataFrame, out: str, checkpoint: st
 
 
 def read_deduplicated(spark: SparkSession, out: str) -> DataFrame:
-    rows = spark.read.parquet(f"{out}/rows")
+    rows = spark.read.schema(ROW_LOG).parquet(f"{out}/rows")
     dead_path = f"{out}/superseded"
     if path_exists(spark, dead_path):
-        rows = rows.join(spark.read.parquet(dead_path).select("ingest_seq"), "ingest_seq",
-                         "left_anti")
+        dead = spark.read.schema(TOMBSTONES).parquet(dead_path).select("ingest_seq")
+        rows = rows.join(dead, "ingest_seq", "left_anti")
     return rows.select(*POSITION_COLUMNS)
 
 
