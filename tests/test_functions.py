@@ -7,7 +7,9 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from quayside.functions.timecols import (month_of, round_hours, round_ratio_2, trunc_hour)
+from quayside.functions.timecols import (ceil_hour, epoch_seconds, minus_hours, month_of,
+                                         round_hours, round_ratio_2, seconds_between,
+                                         time_text, trunc_hour)
 
 
 def half_up(value: Fraction) -> float:
@@ -39,3 +41,25 @@ def test_trunc_hour_and_month(spark):
     assert [r.h for r in got] == [dt.datetime(2026, 2, 28, 23), dt.datetime(2026, 3, 1, 0),
                                   dt.datetime(1969, 12, 31, 23), None]
     assert [r.m for r in got] == ["2026-02", "2026-03", "1969-12", None]
+
+
+def test_time_helpers_ignore_the_session_time_zone(spark):
+    # 02:10:45 on 2026-03-08 does not exist on New York clocks; zoneless values must not move
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2026, 3, 8, 0, 28, 43),
+                                     dt.datetime(2026, 3, 8, 2, 10, 45))],
+                                   "a timestamp_ntz, b timestamp_ntz")
+        r = df.select(seconds_between(F.col("a"), F.col("b")).alias("s"),
+                      epoch_seconds(F.col("b")).alias("e"),
+                      trunc_hour(F.col("b")).alias("h"), ceil_hour(F.col("b")).alias("c"),
+                      month_of(F.col("b")).alias("m"), time_text(F.col("b")).alias("t"),
+                      minus_hours(F.col("b"), 24).alias("d")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert r.s == 6122
+    assert r.e == int((dt.datetime(2026, 3, 8, 2, 10, 45) - dt.datetime(1970, 1, 1)).total_seconds())
+    assert r.h == dt.datetime(2026, 3, 8, 2) and r.c == dt.datetime(2026, 3, 8, 3)
+    assert r.m == "2026-03" and r.t == "2026-03-08 02:10:45"
+    assert r.d == dt.datetime(2026, 3, 7, 2, 10, 45)
