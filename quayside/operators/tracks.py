@@ -225,3 +225,13 @@ def drop_position_jumps(track: DataFrame, max_knots: float = 60.0) -> DataFrame:
     fast_out = _knots(me, F.col("_next")) > F.lit(max_knots)
     bounce = F.col("_prev").isNotNull() & F.col("_next").isNotNull() & fast_in & fast_out
     return both.where(~F.coalesce(bounce, F.lit(False))).drop("_pt", "_prev", "_next")
+
+
+def terminal_transfers(annotated: DataFrame) -> DataFrame:
+    """Direct moves between terminals: arrivals whose previous ping was in another
+    terminal zone, counted per ordered pair of zones, with distinct vessels."""
+    moves = detect_arrivals(annotated).where(is_terminal(F.col("previous_zone")))
+    return (moves.groupBy(F.col("previous_zone").alias("from_zone"),
+                          F.col("zone").alias("to_zone"))
+            .agg(F.count(F.lit(1)).alias("transfers"),
+                 F.count_distinct("mmsi").alias("vessels")))

@@ -91,7 +91,7 @@ def assign_ids(df: DataFrame, name: str, base: int, order: Sequence[str],
 
 
 def max_id(spark: SparkSession, calls: DataFrame) -> int:
-    """Largest stored call id (0 for an empty table): one scalar to the driver."""
+    """Largest stored call id (0 for an empty table): one scalar to the Spark driver."""
     value = calls.agg(F.max("call_id")).first()[0]
     return int(value or 0)
 

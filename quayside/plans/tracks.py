@@ -209,3 +209,8 @@ def remove_gps_outliers(spark: SparkSession, data_dir: str, max_knots: float = 6
     """The cleaned track without GPS bounces (pings only reachable above ``max_knots``)."""
     track = stored_track(spark, Tables(spark, data_dir).positions)
     return tracks.drop_position_jumps(track, max_knots).select(*POSITION_COLUMNS)
+
+
+def terminal_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terminal-to-terminal moves per ordered pair of zones, from the track."""
+    return tracks.terminal_transfers(annotated_track(spark, data_dir))
