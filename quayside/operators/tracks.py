@@ -235,3 +235,27 @@ def terminal_transfers(annotated: DataFrame) -> DataFrame:
                           F.col("zone").alias("to_zone"))
             .agg(F.count(F.lit(1)).alias("transfers"),
                  F.count_distinct("mmsi").alias("vessels")))
+
+
+def turnarounds(calls: DataFrame) -> DataFrame:
+    """For every completed call, the vessel's next arrival anywhere strictly after
+    its departure, and the time in between (nulls when it never arrives again).
+
+    An as-of search over each vessel's calls, bucketed by day, so a vessel with
+    a long history is still spread over many tasks.
+    """
+    done = calls.where(F.col("departure_ts").isNotNull()).select(
+        "mmsi", "zone", F.col("departure_ts").alias("t"), F.lit(1).alias("kind"),
+        F.lit(None).cast("struct<arrival_ts:timestamp_ntz,zone:string>").alias("ref"))
+    arrivals = calls.select(
+        "mmsi", F.lit(None).cast("string").alias("zone"), F.col("arrival_ts").alias("t"),
+        F.lit(0).alias("kind"), F.struct("arrival_ts", "zone").alias("ref"))
+    probe = done.unionByName(arrivals).withColumn("bucket", F.to_date("t"))
+    found = (bucketed_last_before(probe, ["mmsi"], ["t", "kind"], "ref", "next",
+                                  descending=True)
+             .where(F.col("kind") == 1))
+    return found.select("mmsi", "zone", F.col("t").alias("departure_ts"),
+                        F.col("next")["zone"].alias("next_zone"),
+                        F.col("next")["arrival_ts"].alias("next_arrival_ts"),
+                        seconds_between(F.col("t"), F.col("next")["arrival_ts"])
+                        .alias("turnaround_seconds"))

@@ -214,3 +214,8 @@ def remove_gps_outliers(spark: SparkSession, data_dir: str, max_knots: float = 6
 def terminal_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terminal-to-terminal moves per ordered pair of zones, from the track."""
     return tracks.terminal_transfers(annotated_track(spark, data_dir))
+
+
+def vessel_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time from each completed call's departure to the vessel's next arrival."""
+    return tracks.turnarounds(tracks.port_calls(annotated_track(spark, data_dir)))
