@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quayside.operators.sequence import bucketed_lead, bucketed_row_number
+from quayside.operators.sequence import (bucketed_last_before, bucketed_lead,
+                                         bucketed_row_number)
 
 
 def frame(spark, seed, n=400):
@@ -41,3 +42,27 @@ def test_bucketed_row_number_equals_row_number(spark, width):
     want = df.select("k", "t", F.row_number().over(Window.partitionBy("k").orderBy("t"))
                      .alias("n"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+@pytest.mark.parametrize("descending", [False, True])
+@pytest.mark.parametrize("width", [1, 13, 10_000])
+def test_bucketed_last_before_equals_brute_force(spark, descending, width):
+    rnd = random.Random(width + descending)
+    rows = []
+    for key in "ab":
+        for t in rnd.sample(range(0, 3000), 150):
+            value = rnd.choice([None, None, None, rnd.randrange(100)])
+            rows.append((key, t, value))
+    df = spark.createDataFrame(rows, "k string, t long, v long") \
+        .withColumn("bucket", F.floor(F.col("t") / width))
+    got = {(r.k, r.t): r.out for r in
+           bucketed_last_before(df, ["k"], ["t"], "v", "out", descending=descending).collect()}
+    for key in "ab":
+        seq = sorted((t, v) for k, t, v in rows if k == key)
+        if descending:
+            seq = seq[::-1]
+        last = None
+        for t, v in seq:
+            assert got[(key, t)] == last, (key, t)
+            if v is not None:
+                last = v
