@@ -111,16 +111,31 @@ def refresh_stream(spark: SparkSession, stream: DataFrame, base: WarehouseState,
     return run_batches(stream, handle, checkpoint, available_now)
 
 
-def dimension_audit(state: WarehouseState) -> DataFrame:
-    """Row counts of the kept tables and references from calls to missing dimension rows."""
+def dimension_audit(state: WarehouseState, stored_calls: DataFrame | None = None) -> DataFrame:
+    """Row counts of the kept tables and references to missing dimension rows.
+
+    With ``stored_calls`` (the fact before streaming began), orphans are split
+    into those among stored calls and those among calls the stream inserted;
+    the latter stay at zero because each batch registers vessels and zones
+    before it inserts calls.
+    """
     orphans = quality.find_orphans(state.calls, state.vessels, state.terminals)
+    label = F.concat(F.lit("orphan_"), F.col("kind"))
+    if stored_calls is not None:
+        stored_ids = stored_calls.select("call_id").withColumn("_stored", F.lit(True))
+        orphans = orphans.join(stored_ids, "call_id", "left")
+        label = F.concat(label, F.when(F.col("_stored"), F.lit("_in_stored_calls"))
+                         .otherwise(F.lit("_in_new_calls")))
     counts = [
         state.vessels.agg(F.count(F.lit(1)).alias("n")).select(F.lit("vessels").alias("item"), "n"),
         state.terminals.agg(F.count(F.lit(1)).alias("n")).select(F.lit("terminals").alias("item"), "n"),
         state.calls.agg(F.count(F.lit(1)).alias("n")).select(F.lit("calls").alias("item"), "n"),
-        orphans.groupBy(F.concat(F.lit("orphan_"), F.col("kind")).alias("item"))
-        .agg(F.count(F.lit(1)).alias("n")),
+        orphans.groupBy(label.alias("item")).agg(F.count(F.lit(1)).alias("n")),
     ]
+    if stored_calls is not None:
+        new_calls = state.calls.join(stored_calls.select("call_id"), "call_id", "left_anti")
+        counts.append(new_calls.agg(F.count(F.lit(1)).alias("n"))
+                      .select(F.lit("new_calls").alias("item"), "n"))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
