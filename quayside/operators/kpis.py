@@ -252,15 +252,15 @@ def occupancy_timeline(calls: DataFrame, as_of: Column, sea: str = SEA_ZONE) ->
     while open). Each call contributes +1 at the first hour start at or after
     its arrival and -1 at the first at or after its end; a running sum per
     zone over those few event hours gives the count, so no call is expanded
-    into hours. Hours where arrivals and departures cancel keep their row.
+    into hours. Hours where arrivals and departures cancel keep their row;
+    a call that does not end after it arrives never counts.
     """
-    terminal = calls.where(not_sea(F.col("zone"), sea))
     end = F.coalesce(F.col("departure_ts"), as_of)
+    terminal = calls.where(not_sea(F.col("zone"), sea) & (end > F.col("arrival_ts")))
 
     events = (terminal.select("zone", ceil_hour(F.col("arrival_ts")).alias("hour"),
                               F.lit(1).alias("delta"))
-              .unionByName(terminal.where(end > F.col("arrival_ts"))
-                           .select("zone", ceil_hour(end).alias("hour"),
+              .unionByName(terminal.select("zone", ceil_hour(end).alias("hour"),
                                    F.lit(-1).alias("delta"))))
     per_hour = events.groupBy("zone", "hour").agg(F.sum("delta").alias("_d"))
     running = Window.partitionBy("zone").orderBy("hour")

@@ -3,7 +3,9 @@
 WITH terminal AS (
     SELECT zone, arrival_ts,
            coalesce(departure_ts, TIMESTAMP '2026-03-01 00:00:00') AS end_ts
-    FROM port_calls WHERE zone IS DISTINCT FROM 'FUORI_PORTO'),
+    FROM port_calls
+    WHERE zone IS DISTINCT FROM 'FUORI_PORTO'
+      AND coalesce(departure_ts, TIMESTAMP '2026-03-01 00:00:00') > arrival_ts),
 hours AS (
     SELECT DISTINCT zone, CASE WHEN date_trunc('hour', arrival_ts) = arrival_ts THEN arrival_ts
                                ELSE date_trunc('hour', arrival_ts) + INTERVAL 1 HOUR END AS h
@@ -11,7 +13,7 @@ hours AS (
     UNION
     SELECT DISTINCT zone, CASE WHEN date_trunc('hour', end_ts) = end_ts THEN end_ts
                                ELSE date_trunc('hour', end_ts) + INTERVAL 1 HOUR END
-    FROM terminal WHERE end_ts > arrival_ts)
+    FROM terminal)
 SELECT h.zone, h.h AS hour_start,
        (SELECT count(*) FROM terminal c
         WHERE c.zone = h.zone AND c.arrival_ts <= h.h AND h.h < c.end_ts) AS vessels_in_port
