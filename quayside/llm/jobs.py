@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import zlib
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import exact_dedup, packing, quality, simhash, toxicity
+from quayside.llm import byte_bpe, exact_dedup, packing, quality, simhash, token_files, toxicity
 from quayside.llm.storage import documents, labels
+from quayside.session import work_dir
 
 
 def tokenizer_file(name: str) -> str:
@@ -49,3 +52,26 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of equal texts that each document belongs to, and the one that stays."""
     return exact_dedup.mark_duplicates(documents(spark, data_dir)).select(
         "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-level token ids, and of the text decoded from them."""
+    ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    decoded = byte_bpe.decode(byte_bpe.encode(documents(spark, data_dir), ranks), ranks)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all documents to a token file and lists what the file holds for each."""
+    path = work_dir(spark, "token-file")
+    token_files.write(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"), path,
+                      vocabulary=50_257, end=0)
+
+    @F.pandas_udf("long")
+    def checksum(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda x: zlib.crc32(x.astype("<u4")))
+    return token_files.read(spark, path).select(
+        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), checksum("ids").alias("ids_crc32"))
