@@ -9,7 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import byte_bpe, exact_dedup, packing, quality, simhash, token_files, toxicity
+from quayside.llm import (byte_bpe, exact_dedup, licenses, lm_scoring, packing, quality, simhash,
+                          token_files, toxicity)
 from quayside.llm.storage import documents, labels
 from quayside.session import work_dir
 
@@ -75,3 +76,14 @@ def token_file(spark: SparkSession, data_dir: str) -> DataFrame:
         return ids.map(lambda x: zlib.crc32(x.astype("<u4")))
     return token_files.read(spark, path).select(
         "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), checksum("ids").alias("ids_crc32"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    return licenses.scan(documents(spark, data_dir))
+
+
+def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pseudo-likelihood under a network trained on all documents."""
+    docs = documents(spark, data_dir)
+    return lm_scoring.score(docs, lm_scoring.train(docs))
