@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import os
-import zlib
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,12 +68,7 @@ def token_file(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "token-file")
     token_files.write(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"), path,
                       vocabulary=50_257, end=0)
-
-    @F.pandas_udf("long")
-    def checksum(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: zlib.crc32(x.astype("<u4")))
-    return token_files.read(spark, path).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), checksum("ids").alias("ids_crc32"))
+    return token_files.checksums(spark, path)
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -183,8 +183,18 @@ def write(docs: DataFrame, tokenizer: str, path: str, vocabulary: int, end: int)
     _blocks(ordered, table(counts), kind).write.option("compression", "none").parquet(f"{path}/blocks")
 
 
-def read(spark: SparkSession, path: str) -> DataFrame:
-    """Rows (doc_id, start, ids) of a token file; `start` counts the ids of all documents before."""
+def _ids(ids: np.ndarray, ends: np.ndarray) -> list[pa.Array]:
+    return [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.view(np.int32)))]
+
+
+def _checksums(ids: np.ndarray, ends: np.ndarray) -> list[pa.Array]:
+    return [pa.array(np.diff(ends)),
+            pa.array([zlib.crc32(ids[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())]
+
+
+def _read(spark: SparkSession, path: str, schema: str,
+          of_block: Callable[[np.ndarray, np.ndarray], list[pa.Array]]) -> DataFrame:
+    """Rows (doc_id, start) and what `of_block` makes of a block's ids and its documents' ends."""
     by = table(np.array(spark.read.parquet(f"{path}/counts").first()["n"], dtype=np.int64))
     blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
     earlier = lambda w: F.coalesce(F.sum("n_ids").over(
@@ -194,15 +204,24 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     starts = blocks.select("part", "block", "n_ids").withColumn(
         "start", earlier(Window.partitionBy("part").orderBy("block"))).join(parts, "part").select(
         "part", "block", (F.col("start") + F.col("part_start")).alias("start"))
+    names = ["doc_id", "start", *(c.split()[0] for c in schema.split(", "))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, doc_ids, lengths, data in zip(*batch.columns):
-                ids = decode(data.as_py(), by)
                 ends = np.concatenate([[0], np.cumsum(lengths.values.to_numpy())])
                 yield pa.RecordBatch.from_arrays(
                     [doc_ids.values, pa.array(start.as_py() + ends[:-1]),
-                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.view(np.int32)))],
-                    ["doc_id", "start", "ids"])
+                     *of_block(decode(data.as_py(), by), ends)], names)
     return blocks.join(starts, ["part", "block"]).select("start", "doc_ids", "lengths", "data").mapInArrow(
-        run, "doc_id long, start long, ids array<int>")
+        run, f"doc_id long, start long, {schema}")
+
+
+def read(spark: SparkSession, path: str) -> DataFrame:
+    """Rows (doc_id, start, ids) of a token file; `start` counts the ids of all documents before."""
+    return _read(spark, path, "ids array<int>", _ids)
+
+
+def checksums(spark: SparkSession, path: str) -> DataFrame:
+    """Rows (doc_id, start, n_tokens, ids_crc32) of a token file, decoded but not passed on."""
+    return _read(spark, path, "n_tokens long, ids_crc32 long", _checksums)

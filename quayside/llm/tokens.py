@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Pieces remembered by one process, and the longest of them.
-REMEMBERED = 1_000_000
+REMEMBERED = 800_000
 LONGEST = 48
 
 _SPACE = [chr(c) for c in range(0x3001) if chr(c).isspace()]
@@ -43,16 +44,22 @@ _LETTERS = _byte_letters()
 class _Pieces(dict):
     """Ids of a piece as little-endian 32-bit integers, found when first asked for."""
 
-    def __init__(self, tokenizer: Tokenizer, before: str):
+    def __init__(self, tokenizer: Tokenizer, before: str, start: _Pieces | None = None):
         super().__init__()
-        self.tokenizer, self.before = tokenizer, before
+        self.tokenizer, self.before, self.start = tokenizer, before, self if start is None else start
         same = lambda a, b: self._whole(a) == self._whole(b)
         self.lowers = same("A", "a")
+        size = tokenizer.get_vocab_size(with_added_tokens=True)
+        self.bytes_of = [i.to_bytes(4, "little") for i in range(size)]
         self.prefix = "" if same(before + "a", "a") else _LETTERS[0x20]
 
     def __missing__(self, piece: str) -> bytes:
-        if len(piece) > 1 and piece[-1] in ",." and piece[-2].lower().isalpha():
-            ids = self[piece[:-1]] + self._mark(piece[-1])
+        line, newline, rest = piece.partition("\n")
+        if newline and line and rest and not line[-1].isspace() and not rest[0].isspace():
+            return self[line] + self._mark(newline) + self.start[rest]
+        word = piece.rstrip(punctuation)
+        if word and len(word) < len(piece) and word[-1].lower().isalpha():
+            ids = self[word] + self._mark(piece[len(word):])
         else:
             ids = self._word(piece) or self._whole(self.before + piece)
         if len(piece) <= LONGEST:
@@ -62,20 +69,20 @@ class _Pieces(dict):
     def _word(self, piece: str) -> bytes:
         """Ids of a plain word of Latin letters straight from the merges; empty for others."""
         word = piece.lower() if self.lowers else piece
-        if not word.isalpha() or max(word) > "ɏ":
+        if not word.isalpha():
             return b""
         if not word.isascii():
+            if max(word) > "ɏ":
+                return b""
             word = word.encode().decode("latin-1").translate(_LETTERS)
-        found = self.tokenizer.model.tokenize(self.prefix + word)
-        return np.array([x.id for x in found], dtype="<u4").tobytes()
+        return b"".join([self.bytes_of[x.id] for x in self.tokenizer.model.tokenize(self.prefix + word)])
 
-    @lru_cache(maxsize=8)
+    @lru_cache(maxsize=1024)
     def _mark(self, mark: str) -> bytes:
         return self._whole(mark)
 
     def _whole(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     __hash__ = object.__hash__
 
@@ -86,7 +93,8 @@ class Encoder:
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
-        self.first, self.later = _Pieces(tokenizer, ""), _Pieces(tokenizer, " ")
+        self.first = _Pieces(tokenizer, "")
+        self.later = _Pieces(tokenizer, " ", self.first)
 
     def ids(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
