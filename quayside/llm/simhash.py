@@ -129,8 +129,8 @@ def mark_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -
     marked = stored(fingerprints(docs, shingle), "simhash")
     nodes = marked.groupBy("bits").agg(F.min("doc_id").alias("node"))
     found = components(near_links(nodes.filter("node is not null"), max_bits))
-    named = nodes.join(found, "node", "left").select(
-        "bits", F.coalesce("component", "node").alias("component_id"))
+    named = stored(nodes.join(found, "node", "left").select(
+        "bits", F.coalesce("component", "node").alias("component_id")), "simhash-groups")
     return marked.join(named, "bits").select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
 

@@ -9,7 +9,7 @@ from quayside.session import work_dir
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 LABELS = "doc_id long, quality int, toxic int"
-CONVERSATIONS = "conv_id long, turn int, role string, text string"
+CONVERSATIONS = "conv_id long, turn long, role string, text string"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
