@@ -28,7 +28,7 @@ MOST_REPEATED = 50
 LEAST_CHARS = 200
 LEAST_COMMON = 25
 #: Distances (0 to 1) beyond which a text is rejected.
-FAR_CHARS = 0.34
+FAR_CHARS = 0.22
 FAR_WORDS = 0.60
 
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -58,7 +58,11 @@ def _repeated_words(windows: str) -> Column:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """The counts of each text and its two histograms, with the language that they point to."""
+    """The counts of each text, its two histograms, and its language.
+
+    The language is the one whose common words are most frequent, or null where a
+    text has too few of them to tell.
+    """
     every = [w for words in COMMON_WORDS.values() for w in words]
     trimmed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id", "text", F.btrim("text", F.lit(" \t\n\x0b\x0c\r")).alias("inner"))
@@ -91,8 +95,8 @@ def measure(docs: DataFrame) -> DataFrame:
                                  F.slice("hits", 1 + step * i, step).alias("common"))
                         for i, lang in enumerate(COMMON_WORDS)))
     best = found.select("doc_id", *COUNTS, "chars", F.array_max(tongues).alias("best"))
-    return best.select("doc_id", *COUNTS, "chars", F.col("best.tongue").alias("tongue"),
-                       F.col("best.common").alias("common"), F.col("best.n").alias("n_common"))
+    return best.select("doc_id", *COUNTS, "chars", F.when(F.col("best.n") >= LEAST_COMMON, F.col("best.tongue")).alias("tongue"),
+                       F.col("best.common").alias("common"))
 
 
 def _shares(counts: str | Column) -> Column:
@@ -109,13 +113,14 @@ def jensen_shannon(p: str, q: str) -> Column:
 
 
 def references(measured: DataFrame) -> DataFrame:
-    """For each language the mean histograms over all texts, as rows (tongue, chars, common)."""
-    sums = lambda name, n: F.array(*(F.avg(F.get(_shares(name), F.lit(i))) for i in range(n)))
+    """The mean histograms of each language's texts, and of all of them where `usual` is null.
+
+    Texts that are in no known language are compared with these but not part of them.
+    """
+    means = lambda name, n: F.array(*(F.avg(F.get(_shares(name), F.lit(i))) for i in range(n)))
     n_common = len(next(iter(COMMON_WORDS.values())))
-    return measured.groupBy("tongue").agg(
-        sums("chars", 5).alias("usual_chars"),
-        F.array(*(F.avg(F.when(F.col("n_common") >= LEAST_COMMON, F.get(_shares("common"), F.lit(i))))
-                  for i in range(n_common))).alias("usual_common"))
+    return measured.filter("tongue is not null").rollup(F.col("tongue").alias("usual")).agg(
+        means("chars", 5).alias("usual_chars"), means("common", n_common).alias("usual_common"))
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -127,14 +132,14 @@ def judge(docs: DataFrame) -> DataFrame:
     have no words and fail. Rows that repeat a doc_id are judged one by one.
     """
     measured = stored(measure(docs), "quality")
-    near = measured.join(F.broadcast(references(measured)), "tongue")
+    near = measured.join(F.broadcast(references(measured)), F.col("tongue").eqNullSafe(F.col("usual")), "left")
     distance = lambda own, usual: jensen_shannon(_shares(own), usual)
     judged = near.select(
         "doc_id", *COUNTS,
         ((F.col("n_words") < LEAST_WORDS)
          | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))).alias("base_failed"),
         F.when(F.col("word_chars") >= LEAST_CHARS, distance("chars", "usual_chars")).alias("char_distance"),
-        F.when(F.col("n_common") >= LEAST_COMMON, distance("common", "usual_common")).alias("word_distance"))
+        F.when(F.col("tongue").isNotNull(), distance("common", "usual_common")).alias("word_distance"))
     far = (F.coalesce(F.col("char_distance") > FAR_CHARS, F.lit(False))
            | F.coalesce(F.col("word_distance") > FAR_WORDS, F.lit(False)))
     return judged.withColumn("kept", ~F.col("base_failed") & ~far)

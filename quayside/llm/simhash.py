@@ -70,7 +70,7 @@ def _keys(masks: list[int]) -> Column:
 
 def chain(nodes: np.ndarray, bits: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
     """Links that connect what lies within `max_bits` of each other, and no more of them."""
-    rest = np.arange(len(nodes))
+    rest, bits = np.arange(len(nodes)), bits.view(np.uint64)  # signed counts leave out the sign
     while len(rest):
         front, rest = [rest[0]], rest[1:]
         while front and len(rest):
