@@ -38,9 +38,6 @@ LONG_WAIT_HOURS = 1.0
 # Width of the time buckets that split each vessel's track for parallel work.
 TRACK_BUCKET_SECONDS = 86_400
 
-# Row bound under which a dimension or configuration table is broadcast.
-BROADCAST_MAX_ROWS = 100_000
-
 # Largest fence configuration compiled into a column expression.
 MAX_FENCES = 1_000
 

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from quayside.config import DEFAULT_SHIP_NAME, POSITION_REPORT
 from quayside.functions.geo import Fences
 from quayside.functions.timecols import feed_time_to_ts, month_of
-from quayside.operators.joins import broadcast_if_small
 from quayside.sources.feed import MESSAGE_SCHEMA, METADATA_TEXT_SCHEMA
 from quayside.sources.tables import COORD
 
@@ -33,7 +32,7 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     """Add the parsed fields: is_object, message_type, mmsi (text), ship_name,
     latitude, longitude, time_utc. An absent ShipName becomes the default name;
     an explicit null stays null."""
-    msg = F.from_json(F.col("payload"), MESSAGE_SCHEMA)
+    msg = F.from_json(F.col("payload"), MESSAGE_SCHEMA, {"allowNonNumericNumbers": "false"})
     meta_text = F.from_json(F.col("payload"), METADATA_TEXT_SCHEMA)["MetaData"]
     has_name = F.array_contains(F.json_object_keys(meta_text), "ShipName")
     return feed.select(
@@ -70,10 +69,10 @@ def is_usable() -> Column:
 def classify(parsed: DataFrame, fences: Fences, excluded: DataFrame) -> DataFrame:
     """Add ``reason``: null for accepted messages, else the first failing check.
 
-    ``excluded`` (column ``mmsi``) is a configuration list, broadcast after a
-    size check.
+    ``excluded`` (column ``mmsi``) is a configuration list, which Spark
+    broadcasts where it is small.
     """
-    ids = broadcast_if_small(excluded.select(F.col("mmsi").alias("_excluded_id")).distinct()
+    ids = (excluded.select(F.col("mmsi").alias("_excluded_id")).distinct()
                              .withColumn("_is_excluded", F.lit(True)))
     lat, lon = F.col("latitude"), F.col("longitude")
     with_flags = (parsed.withColumn("_mmsi_id", mmsi_number(F.col("mmsi")))

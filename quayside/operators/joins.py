@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast and idempotent insert / upsert."""
+"""Join helpers: idempotent insert and upsert."""
 
 from __future__ import annotations
 
@@ -7,18 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.config import BROADCAST_MAX_ROWS
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    Larger inputs are returned unchanged and joined by shuffle, where adaptive
-    execution may still pick a broadcast from measured sizes.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def insert_if_absent(target: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``target`` plus rows of ``new`` whose key is not in ``target``.

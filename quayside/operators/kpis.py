@@ -14,7 +14,6 @@ from quayside.config import (LONG_WAIT_HOURS, OVERSTAY_HOURS, OVERSTAY_HOURS_HIS
                              RECENT_HOURS, SEA_ZONE, STATUS_DEPARTED, STATUS_IN_PORT)
 from quayside.functions.timecols import (ceil_hour, hours_of, minus_hours, round_hours,
                                          round_ratio_2, seconds_between, trunc_hour)
-from quayside.operators.joins import broadcast_if_small
 
 
 def not_sea(zone: Column, sea: str = SEA_ZONE) -> Column:
@@ -29,7 +28,7 @@ def _with_names(calls: DataFrame, vessels: DataFrame | None, terminals: DataFram
     if vessels is not None:
         out = out.join(vessels.select("mmsi", "ship_name"), "mmsi", how)
     if terminals is not None:
-        out = out.join(broadcast_if_small(terminals.select("zone", "terminal")), "zone", how)
+        out = out.join(terminals.select("zone", "terminal"), "zone", how)
     return out
 
 
@@ -252,8 +251,8 @@ def occupancy_timeline(calls: DataFrame, as_of: Column, sea: str = SEA_ZONE) ->
     while open). Each call contributes +1 at the first hour start at or after
     its arrival and -1 at the first at or after its end; a running sum per
     zone over those few event hours gives the count, so no call is expanded
-    into hours. Hours where arrivals and departures cancel keep their row;
-    a call that does not end after it arrives never counts.
+    into hours. Hours where arrivals and departures cancel have no row, and a
+    call that does not end after it arrives never counts.
     """
     end = F.coalesce(F.col("departure_ts"), as_of)
     terminal = calls.where(not_sea(F.col("zone"), sea) & (end > F.col("arrival_ts")))
@@ -262,7 +261,7 @@ def occupancy_timeline(calls: DataFrame, as_of: Column, sea: str = SEA_ZONE) ->
                               F.lit(1).alias("delta"))
               .unionByName(terminal.select("zone", ceil_hour(end).alias("hour"),
                                    F.lit(-1).alias("delta"))))
-    per_hour = events.groupBy("zone", "hour").agg(F.sum("delta").alias("_d"))
+    per_hour = events.groupBy("zone", "hour").agg(F.sum("delta").alias("_d")).where("_d != 0")
     running = Window.partitionBy("zone").orderBy("hour")
     return per_hour.select("zone", F.col("hour").alias("hour_start"),
                            F.sum("_d").over(running).cast("long").alias("vessels_in_port"))

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.timecols import time_text
-from quayside.operators.joins import broadcast_if_small
 
 
 def drop_ghost_pings(positions: DataFrame, cols: Sequence[str] = ("mmsi", "lat", "lon")) -> DataFrame:
@@ -22,8 +21,9 @@ def drop_ghost_pings(positions: DataFrame, cols: Sequence[str] = ("mmsi", "lat",
 
 
 def _is_superseded() -> F.Column:
-    last_copy = Window.partitionBy("mmsi", "ts").orderBy(F.col("ingest_seq").desc())
     keyed = F.col("mmsi").isNotNull() & F.col("ts").isNotNull()
+    alone = F.when(~keyed, F.col("ingest_seq"))
+    last_copy = Window.partitionBy("mmsi", "ts", alone).orderBy(F.col("ingest_seq").desc())
     return keyed & (F.row_number().over(last_copy) > 1)
 
 
@@ -31,7 +31,7 @@ def deduplicate_positions(positions: DataFrame) -> DataFrame:
     """Keep per non-null (mmsi, ts) only the highest ingest_seq; null keys are all kept.
 
     The window is keyed by vessel *and* second, so even a vessel with a large
-    share of the rows spreads over many partitions.
+    share of the rows spreads over many partitions; so do its rows without a time.
     """
     return (positions.withColumn("_superseded", _is_superseded())
             .where(~F.col("_superseded")).drop("_superseded"))
@@ -51,9 +51,9 @@ def exclude_service_vessels(positions: DataFrame, excluded: DataFrame) -> DataFr
     """Remove rows whose mmsi, read as an integer, is on the exclusion list.
 
     Rows with a null or non-integer mmsi are kept. The list is a small
-    configuration table, broadcast after a size check.
+    configuration table, which Spark broadcasts where it is small.
     """
-    ids = broadcast_if_small(excluded.select(F.col("mmsi").alias("_excluded")).distinct())
+    ids = excluded.select(F.col("mmsi").alias("_excluded")).distinct()
     return (positions.join(ids, mmsi_as_number(F.col("mmsi")) == F.col("_excluded"), "left_anti"))
 
 
@@ -63,7 +63,7 @@ def find_orphans(calls: DataFrame, vessels: DataFrame, terminals: DataFrame) ->
                       .join(vessels.select("mmsi"), "mmsi", "left_anti")
                       .select("call_id", F.lit("vessel").alias("kind"),
                               F.col("mmsi").alias("value")))
-    zones = broadcast_if_small(terminals.select("zone"))
+    zones = terminals.select("zone")
     zone_orphans = (calls.where(F.col("zone").isNotNull())
                     .join(zones, "zone", "left_anti")
                     .select("call_id", F.lit("zone").alias("kind"), F.col("zone").alias("value")))
@@ -112,9 +112,9 @@ def find_key_violations(vessels: DataFrame, terminals: DataFrame, calls: DataFra
 def data_quality_report(positions: DataFrame, excluded: DataFrame,
                         terminals: DataFrame) -> DataFrame:
     """Counts of staging defects, one row per metric, all six always present."""
-    ids = broadcast_if_small(excluded.select(F.col("mmsi").alias("_excluded")).distinct()
+    ids = (excluded.select(F.col("mmsi").alias("_excluded")).distinct()
                              .withColumn("_is_excluded", F.lit(True)))
-    zones = broadcast_if_small(terminals.select(F.col("zone").alias("_known")).distinct()
+    zones = (terminals.select(F.col("zone").alias("_known")).distinct()
                                .withColumn("_is_known", F.lit(True)))
     flagged = (positions
                .join(ids, mmsi_as_number(F.col("mmsi")) == F.col("_excluded"), "left")

@@ -207,24 +207,38 @@ def _knots(a: Column, b: Column) -> Column:
     return dist / (secs / F.lit(3600.0))
 
 
-def drop_position_jumps(track: DataFrame, max_knots: float = 60.0) -> DataFrame:
-    """Remove GPS bounces: pings that both the vessel's previous and next ping
-    could only reach faster than ``max_knots``.
-
-    A ping that jumps away and straight back is dropped; a single impossible
-    leg is kept, and so are a track's first and last pings, since one leg
-    cannot tell which end of it is wrong. Neighbours are found with bucketed
-    as-of lookups, so long tracks are split across tasks.
+def drop_position_jumps(track: DataFrame, max_knots: float = 60.0, settled: int = 3) -> DataFrame:
+    """Remove GPS bounces: short stretches that jump away from the track and back.
+
+    The track is cut wherever a leg is faster than ``max_knots``. A stretch of
+    fewer than ``settled`` pings is dropped if it can be reached neither from
+    the nearest longer stretch before it nor, in turn, reach the one after it.
+    So a good ping between two bounces stays, and so do short stretches at the
+    ends of a track, where nothing tells which side is wrong. Only the few
+    stretches of a vessel are ever looked at together, not its pings.
     """
-    point = F.struct("ts", "lat", "lon")
-    with_point = track.withColumn("_pt", point)
-    prev = bucketed_last_before(with_point, ["mmsi"], ["ts"], "_pt", "_prev")
-    both = bucketed_last_before(prev, ["mmsi"], ["ts"], "_pt", "_next", descending=True)
-    me = F.col("_pt")
-    fast_in = _knots(F.col("_prev"), me) > F.lit(max_knots)
-    fast_out = _knots(me, F.col("_next")) > F.lit(max_knots)
-    bounce = F.col("_prev").isNotNull() & F.col("_next").isNotNull() & fast_in & fast_out
-    return both.where(~F.coalesce(bounce, F.lit(False))).drop("_pt", "_prev", "_next")
+    legs = bucketed_last_before(track.withColumn("_pt", F.struct("ts", "lat", "lon")), ["mmsi"],
+                                ["ts"], "_pt", "_prev")
+    jump = F.coalesce(_knots(F.col("_prev"), F.col("_pt")) > max_knots, F.lit(False)).cast("long")
+    in_bucket = Window.partitionBy("mmsi", "bucket").orderBy("ts")
+    earlier = Window.partitionBy("mmsi").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counted = legs.withColumn("_jump", jump).withColumn("_jumps", F.sum("_jump").over(in_bucket))
+    before = counted.groupBy("mmsi", "bucket").agg(F.sum("_jump").alias("_n")).select(
+        "mmsi", "bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    cut = counted.join(before, ["mmsi", "bucket"]).withColumn("_stretch", F.col("_before") + F.col("_jumps"))
+
+    ordered = Window.partitionBy("mmsi").orderBy("_stretch")
+    long = F.col("_n") >= settled
+    stretches = cut.groupBy("mmsi", "_stretch").agg(
+        F.count("*").alias("_n"), F.min("_pt").alias("_first"), F.max("_pt").alias("_last")).select(
+        "*", F.last(F.when(long, F.col("_last")), ignorenulls=True).over(
+            ordered.rowsBetween(Window.unboundedPreceding, -1)).alias("_from"),
+        F.first(F.when(long, F.col("_first")), ignorenulls=True).over(
+            ordered.rowsBetween(1, Window.unboundedFollowing)).alias("_to"))
+    bounces = stretches.where(~long & (_knots(F.col("_from"), F.col("_first")) > max_knots)
+                              & (_knots(F.col("_last"), F.col("_to")) > max_knots))
+    return cut.join(bounces.select("mmsi", "_stretch"), ["mmsi", "_stretch"], "left_anti").select(
+        *track.columns)
 
 
 def terminal_transfers(annotated: DataFrame) -> DataFrame:

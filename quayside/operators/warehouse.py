@@ -26,16 +26,18 @@ ID_BUCKETS = 4096
 
 def latest_names(cleaned: DataFrame) -> DataFrame:
     """Name on each vessel's latest row; a row without time ranks latest, ties to the
-    highest ingest_seq. Null or default names are taken as they are."""
+    highest ingest_seq, which is also the copy that deduplication keeps. Null or
+    default names are taken as they are."""
     key = F.struct(F.col("ts").isNull(), F.col("ts"), F.col("ingest_seq"), F.col("ship_name"))
     return (cleaned.groupBy("mmsi").agg(F.max(key).alias("_k"))
             .select("mmsi", F.col("_k")["ship_name"].alias("ship_name")))
 
 
 def earliest_names(cleaned: DataFrame) -> DataFrame:
-    """Name on each vessel's earliest timed row (lowest ingest_seq on ties); vessels
+    """Name on each vessel's earliest timed row, of copies the one stored last; vessels
     whose rows all lack a time take their lowest ingest_seq."""
-    key = F.struct(F.col("ts").isNull(), F.col("ts"), F.col("ingest_seq"), F.col("ship_name"))
+    seq = F.when(F.col("ts").isNull(), F.col("ingest_seq")).otherwise(-F.col("ingest_seq"))
+    key = F.struct(F.col("ts").isNull(), F.col("ts"), seq, F.col("ship_name"))
     return (cleaned.groupBy("mmsi").agg(F.min(key).alias("_k"))
             .select("mmsi", F.col("_k")["ship_name"].alias("ship_name")))
 

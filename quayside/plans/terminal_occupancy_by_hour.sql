@@ -1,4 +1,4 @@
--- Vessels in port per terminal zone at each hour start where a call starts or ends,
+-- Vessels in port per terminal zone at each hour start where the count changes,
 -- counting calls with arrival <= hour < departure (2026-03-01 00:00 while open).
 WITH terminal AS (
     SELECT zone, arrival_ts,
@@ -14,7 +14,9 @@ hours AS (
     SELECT DISTINCT zone, CASE WHEN date_trunc('hour', end_ts) = end_ts THEN end_ts
                                ELSE date_trunc('hour', end_ts) + INTERVAL 1 HOUR END
     FROM terminal)
-SELECT h.zone, h.h AS hour_start,
-       (SELECT count(*) FROM terminal c
-        WHERE c.zone = h.zone AND c.arrival_ts <= h.h AND h.h < c.end_ts) AS vessels_in_port
-FROM hours h
+SELECT * FROM (
+    SELECT h.zone, h.h AS hour_start,
+           (SELECT count(*) FROM terminal c
+            WHERE c.zone = h.zone AND c.arrival_ts <= h.h AND h.h < c.end_ts) AS vessels_in_port
+    FROM hours h)
+QUALIFY vessels_in_port <> coalesce(lag(vessels_in_port) OVER (PARTITION BY zone ORDER BY hour_start), 0)

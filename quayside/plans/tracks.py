@@ -155,7 +155,7 @@ def vessel_track(spark: SparkSession, data_dir: str,
 
 def latest_vessel_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name on each vessel's latest ping; a ping without time ranks latest."""
-    return warehouse.latest_names(quality.clean_staging(Tables(spark, data_dir).positions))
+    return warehouse.latest_names(quality.drop_ghost_pings(Tables(spark, data_dir).positions))
 
 
 def distinct_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,13 +31,13 @@ def seed_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_vessels(spark: SparkSession, data_dir: str, as_of: str = STAGING_CLOCK) -> DataFrame:
     """Insert-only vessel load with each new vessel's first known name."""
     t = Tables(spark, data_dir)
-    return warehouse.register_vessels(t.vessels, quality.clean_staging(t.positions), ntz(as_of))
+    return warehouse.register_vessels(t.vessels, quality.drop_ghost_pings(t.positions), ntz(as_of))
 
 
 def upsert_vessels(spark: SparkSession, data_dir: str, as_of: str = STAGING_CLOCK) -> DataFrame:
     """Type-1 vessel load: the latest broadcast name overwrites the stored one."""
     t = Tables(spark, data_dir)
-    return warehouse.upsert_vessels(t.vessels, quality.clean_staging(t.positions), ntz(as_of))
+    return warehouse.upsert_vessels(t.vessels, quality.drop_ghost_pings(t.positions), ntz(as_of))
 
 
 def discover_terminals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,5 +27,4 @@ def test_timeline_counts_calls_in_port_at_each_change(spark):
     for (zone, hour), count in got.items():
         want = sum(1 for r in valid if r[2] == zone and r[3] <= hour < (r[4] or as_of))
         assert count == want, (zone, hour)
-    assert got == {("V", h(1)): 1 + 1, ("V", h(3)): 1, ("V", h(6)): 0,
-                   ("S", h(2)): 0}
+    assert got == {("V", h(1)): 1 + 1, ("V", h(3)): 1, ("V", h(6)): 0}

@@ -1,45 +1,33 @@
-"""GPS bounce removal against a direct computation on a made-up track."""
+"""GPS bounce removal on made-up tracks, with the pings that must go listed by hand."""
 
 from __future__ import annotations
 
 import datetime as dt
-import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators import tracks
 from quayside.sources.tables import POSITIONS
 
 T0 = dt.datetime(2026, 3, 1)
-
-
-def haversine_nm(a, b):
-    p1, p2 = math.radians(a[0]), math.radians(b[0])
-    dl, dp = math.radians(b[1] - a[1]), p2 - p1
-    h = math.sin(dp / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
-    return 2 * 3440.065 * math.asin(math.sqrt(min(h, 1.0)))
-
-
-def test_bounces_are_removed(spark):
-    # made-up fixes every 10 minutes moving slowly, with two one-ping jumps of ~60 nm
-    pts = [(41.86 + 0.001 * i, 12.07) for i in range(40)]
-    pts[10] = (42.86, 12.07)
-    pts[25] = (41.0, 12.07)
-    rows = [(i + 1, "7", "X", "V", p[0], p[1], T0 + dt.timedelta(minutes=10 * i))
-            for i, p in enumerate(pts)]
+AWAY, FURTHER = 42.86, 41.0
+
+
+@pytest.mark.parametrize("jumps, gone", [
+    ({10: AWAY}, [10]),
+    ({10: AWAY, 11: AWAY}, [10, 11]),
+    ({10: AWAY, 12: AWAY}, [10, 12]),
+    ({10: AWAY, 25: FURTHER}, [10, 25]),
+    ({0: AWAY, 39: AWAY}, []),
+    ({i: AWAY for i in range(20, 40)}, []),
+], ids=["one ping", "two pings", "good ping between", "two bounces", "ends", "moved for good"])
+def test_bounces_are_removed(spark, jumps, gone):
+    """A slow vessel heard every ten minutes; a jump to or from AWAY is about 60 nm."""
+    rows = [(i, "7", "X", "V", jumps.get(i, 41.86 + 0.001 * i), 12.07, T0 + dt.timedelta(minutes=10 * i))
+            for i in range(40)]
     df = spark.createDataFrame(rows, "ingest_seq long, mmsi string, ship_name string, "
                                      "zone string, lat double, lon double, ts timestamp_ntz") \
         .select(*[F.col(f.name).cast(f.dataType) for f in POSITIONS.fields])
-    track = tracks.track_pings(df, 3600)
-    kept = sorted(r.ingest_seq for r in tracks.drop_position_jumps(track, 60.0).collect())
-    want = []
-    for i in range(len(pts)):
-        if 0 < i < len(pts) - 1:
-            hrs = 10 / 60
-            fast_in = haversine_nm(pts[i - 1], pts[i]) / hrs > 60
-            fast_out = haversine_nm(pts[i], pts[i + 1]) / hrs > 60
-            if fast_in and fast_out:
-                continue
-        want.append(i + 1)
-    assert kept == want
-    assert 11 not in kept and 26 not in kept and len(kept) == 38
+    kept = {r.ingest_seq for r in tracks.drop_position_jumps(tracks.track_pings(df, 3600), 60.0).collect()}
+    assert sorted(set(range(40)) - kept) == gone
