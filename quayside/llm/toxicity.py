@@ -2,8 +2,8 @@
 
 A linear classifier over the presence of n-grams, each scaled by its naive Bayes
 log-count ratio: how much likelier a toxic text is to hold it than another one.
-All labelled rows give the ratios; the weights are fitted by logistic regression
-on a bounded sample of them.
+The ratios come from a bounded sample of the labelled rows, and on the same rows the
+weights are fitted by logistic regression.
 """
 
 from __future__ import annotations
@@ -17,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.storage import stored
+
 #: Characters of an n-gram, and hash buckets (a power of two) that n-grams fall into.
 LENGTH = 5
 BUCKETS = 1 << 22
 #: N-grams with the most telling ratios that the classifier uses, and texts each must be in.
 FEATURES = 4096
 LEAST_TEXTS = 5
-#: Labelled rows, at about, on which the weights are fitted.
+#: Labelled rows at most from which the classifier learns, drawn by a hash of their ids.
 FIT_ROWS = 20_000
 #: Score from which a text counts as toxic.
 THRESHOLD = 0.7
@@ -120,8 +122,9 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     Labels that are null, or without a text row, are left out; a null text is
     empty. Without any label of either class all scores are 0.5.
     """
-    marks = labels.filter("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"))
-    rows = docs.select("doc_id", "text").join(marks, "doc_id")
+    known = labels.filter("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"))
+    marks = stored(known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(FIT_ROWS), "labels")
+    rows = docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id")  # FIT_ROWS at most
     sizes = {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
     if not clean or not toxic:
@@ -132,9 +135,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
             .select("bucket", ratio.alias("ratio"), ((in_toxic - in_clean) * ratio).alias("telling"))
             .orderBy(F.desc("telling"), "bucket").limit(FEATURES).toPandas().sort_values("bucket"))
     buckets, ratios = best["bucket"].to_numpy(), best["ratio"].to_numpy()
-    share = F.lit(min(1.0, FIT_ROWS / (clean + toxic)))
-    sample = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    held = _held(sample, buckets).toPandas()
+    held = _held(rows, buckets).toPandas()
     weights, intercept = _fit(list(held["at"]), held["toxic"].to_numpy(), ratios)
     return Model(buckets, weights * ratios, intercept)
 
