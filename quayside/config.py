@@ -38,9 +38,6 @@ LONG_WAIT_HOURS = 1.0
 # Width of the time buckets that split each vessel's track for parallel work.
 TRACK_BUCKET_SECONDS = 86_400
 
-# Largest fence configuration compiled into a column expression.
-MAX_FENCES = 1_000
-
 # Terminals of this port known before any position arrives: (zone, terminal, city).
 TERMINAL_SEED = [
     ("MOLO_EST", "Molo Est", "Porto Nuovo"),

@@ -1,87 +1,72 @@
-"""Geofence rules compiled to plain column expressions.
+"""Geofence rules: which terminal zone is a point in, and does the feed cover it?
 
 Fences are axis-aligned boxes with inclusive edges. Terminal boxes may
 overlap; the one with the lowest priority wins, and a point in no terminal
 box gets the fallback zone. Coverage boxes bound what the feed subscribes to.
-The fence table is configuration (a handful of rows, checked against
-``MAX_FENCES``), compiled once into a CASE expression that runs inside
-generated code, with no join against the pings.
+
+Boxes are cut into cells of a fixed grid, one row for each cell with its boxes
+in order of priority. A point then meets only the boxes of its own cell, in one
+join that gives each point exactly one row, however many fences there are.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.config import FENCE_COVERAGE, FENCE_FALLBACK, FENCE_TERMINAL, MAX_FENCES
-
-
-@dataclass(frozen=True)
-class Box:
-    zone: str | None
-    lat_min: float
-    lat_max: float
-    lon_min: float
-    lon_max: float
-    priority: int = 0
-    fence_id: int = 0
-
-    def contains(self, lat: Column, lon: Column) -> Column:
-        return (lat.between(F.lit(self.lat_min), F.lit(self.lat_max))
-                & lon.between(F.lit(self.lon_min), F.lit(self.lon_max)))
-
-
-@dataclass(frozen=True)
-class Fences:
-    terminals: tuple[Box, ...]
-    coverage: tuple[Box, ...]
-    fallback: str | None
-
-    def zone(self, lat: Column, lon: Column) -> Column:
-        """Zone of the point: lowest-priority terminal box containing it, else fallback.
-
-        Null when either coordinate is null.
-        """
-        expr = None
-        for box in sorted(self.terminals, key=lambda b: (b.priority, b.fence_id)):
-            cond = box.contains(lat, lon)
-            expr = F.when(cond, F.lit(box.zone)) if expr is None else \
-                expr.when(cond, F.lit(box.zone))
-        fallback = F.lit(self.fallback).cast("string")
-        zone = fallback if expr is None else expr.otherwise(fallback)
-        return F.when(lat.isNotNull() & lon.isNotNull(), zone)
-
-    def covers(self, lat: Column, lon: Column) -> Column:
-        """True when some coverage box contains the point (edges inside)."""
-        cond = F.lit(False)
-        for box in self.coverage:
-            cond = cond | box.contains(lat, lon)
-        return lat.isNotNull() & lon.isNotNull() & cond
-
-    def with_terminal_box(self, zone: str, lat_min: float, lat_max: float,
-                          lon_min: float, lon_max: float) -> "Fences":
-        """A copy with the box of terminal ``zone`` replaced."""
-        boxes = tuple(Box(b.zone, lat_min, lat_max, lon_min, lon_max, b.priority, b.fence_id)
-                      if b.zone == zone else b for b in self.terminals)
-        return Fences(boxes, self.coverage, self.fallback)
-
-
-def load_fences(geofences: DataFrame) -> Fences:
-    """Read the fence configuration table after checking its size."""
-    rows = geofences.limit(MAX_FENCES + 1).collect()
-    if len(rows) > MAX_FENCES:
-        raise ValueError(f"fence table has more than {MAX_FENCES} rows")
-    terminals, coverage, fallback = [], [], None
-    for r in rows:
-        if r["kind"] == FENCE_TERMINAL:
-            terminals.append(Box(r["zone"], r["lat_min"], r["lat_max"], r["lon_min"],
-                                 r["lon_max"], r["priority"] if r["priority"] is not None
-                                 else 2**31 - 1, r["fence_id"]))
-        elif r["kind"] == FENCE_COVERAGE:
-            coverage.append(Box(None, r["lat_min"], r["lat_max"], r["lon_min"], r["lon_max"],
-                                0, r["fence_id"]))
-        elif r["kind"] == FENCE_FALLBACK:
-            fallback = r["zone"]
-    return Fences(tuple(terminals), tuple(coverage), fallback)
+from quayside.config import FENCE_COVERAGE, FENCE_FALLBACK, FENCE_TERMINAL
+
+#: Edge of a grid cell in degrees.
+CELL = 0.5
+
+EDGES = ["lat_min", "lat_max", "lon_min", "lon_max"]
+
+
+def _row(lat: str) -> Column:
+    """The grid row of a latitude; what lies beyond the poles counts to the last rows."""
+    return F.floor(F.greatest(F.least(F.col(lat), F.lit(91.0)), F.lit(-91.0)) / CELL)
+
+
+def _column(lon: str) -> Column:
+    return F.floor(F.greatest(F.least(F.col(lon), F.lit(181.0)), F.lit(-181.0)) / CELL)
+
+
+def cells(geofences: DataFrame) -> DataFrame:
+    """Rows (cell_row, cell_column, terminals, coverage): the boxes that reach into each cell."""
+    def boxes(kind: str) -> Column:
+        rank = F.coalesce("priority", F.lit(2**31 - 1)).alias("rank")
+        return F.array_sort(F.collect_list(
+            F.when(F.col("kind") == kind, F.struct(rank, "fence_id", "zone", *EDGES))))
+    return (geofences.filter("lat_min <= lat_max and lon_min <= lon_max")
+            .withColumn("cell_row", F.explode(F.sequence(_row("lat_min"), _row("lat_max"))))
+            .withColumn("cell_column", F.explode(F.sequence(_column("lon_min"), _column("lon_max"))))
+            .groupBy("cell_row", "cell_column")
+            .agg(boxes(FENCE_TERMINAL).alias("terminals"), boxes(FENCE_COVERAGE).alias("coverage")))
+
+
+def locate(points: DataFrame, geofences: DataFrame, lat: str, lon: str) -> DataFrame:
+    """``points`` with ``fence_zone`` and ``covered``, by the double columns ``lat`` and ``lon``.
+
+    A point without one of its coordinates has no zone and is not covered.
+    """
+    fallback = geofences.filter(F.col("kind") == FENCE_FALLBACK).agg(F.max("zone")).first()[0]
+
+    def holds(box: Column) -> Column:
+        return (F.col(lat).between(box["lat_min"], box["lat_max"])
+                & F.col(lon).between(box["lon_min"], box["lon_max"]))
+    placed = points.withColumns({"cell_row": _row(lat), "cell_column": _column(lon)})
+    first = F.get(F.filter("terminals", holds), F.lit(0))
+    known = F.col(lat).isNotNull() & F.col(lon).isNotNull()
+    return placed.join(cells(geofences), ["cell_row", "cell_column"], "left").select(
+        *points.columns,
+        F.when(known & first.isNotNull(), first["zone"])
+        .when(known, F.lit(fallback).cast("string")).alias("fence_zone"),
+        (known & F.coalesce(F.exists("coverage", holds), F.lit(False))).alias("covered"))
+
+
+def with_terminal_box(geofences: DataFrame, zone: str,
+                      box: tuple[float, float, float, float]) -> DataFrame:
+    """The fence table with the box (EDGES) of terminal ``zone`` replaced."""
+    revised = (F.col("kind") == FENCE_TERMINAL) & (F.col("zone") == zone)
+    return geofences.withColumns(
+        {edge: F.when(revised, F.lit(value)).otherwise(F.col(edge)) for edge, value in zip(EDGES, box)})

@@ -1,7 +1,7 @@
 """Feed ingestion: parse, validate, filter, geofence and shape staging rows.
 
-Every check is a column expression over one message, so ingestion is a
-narrow, shuffle-free map that runs the same in batch and in a stream. A
+Every check looks at one message and the small configuration tables, so
+ingestion runs the same in batch and in a stream. A
 message is accepted when it passes all checks; otherwise it is quarantined
 with the first check it fails, in this order:
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.config import DEFAULT_SHIP_NAME, POSITION_REPORT
-from quayside.functions.geo import Fences
+from quayside.functions.geo import locate
 from quayside.functions.timecols import feed_time_to_ts, month_of
 from quayside.sources.feed import MESSAGE_SCHEMA, METADATA_TEXT_SCHEMA
 from quayside.sources.tables import COORD
@@ -66,28 +66,28 @@ def is_usable() -> Column:
             & _nonzero(F.col("latitude")) & _nonzero(F.col("longitude")))
 
 
-def classify(parsed: DataFrame, fences: Fences, excluded: DataFrame) -> DataFrame:
-    """Add ``reason``: null for accepted messages, else the first failing check.
+def classify(parsed: DataFrame, geofences: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Add ``fence_zone``, and ``reason``: null for accepted messages, else the first failing check.
 
     ``excluded`` (column ``mmsi``) is a configuration list, which Spark
     broadcasts where it is small.
     """
     ids = (excluded.select(F.col("mmsi").alias("_excluded_id")).distinct()
                              .withColumn("_is_excluded", F.lit(True)))
-    lat, lon = F.col("latitude"), F.col("longitude")
-    with_flags = (parsed.withColumn("_mmsi_id", mmsi_number(F.col("mmsi")))
+    with_flags = (locate(parsed, geofences, "latitude", "longitude")
+                  .withColumn("_mmsi_id", mmsi_number(F.col("mmsi")))
                   .join(ids, F.col("_mmsi_id") == F.col("_excluded_id"), "left")
                   .withColumn("ts", feed_time_to_ts(F.col("time_utc"))))
     reason = (F.when(~F.col("is_object"), F.lit("malformed"))
               .when(~is_position_report(), F.lit("message_type"))
               .when(~is_usable(), F.lit("unusable"))
-              .when(~fences.covers(lat, lon), F.lit("coverage"))
+              .when(~F.col("covered"), F.lit("coverage"))
               .when(F.col("_is_excluded").isNotNull(), F.lit("excluded"))
               .when(F.col("ts").isNull(), F.lit("bad_time")))
-    return with_flags.withColumn("reason", reason).drop("_excluded_id", "_is_excluded")
+    return with_flags.withColumn("reason", reason).drop("_excluded_id", "_is_excluded", "covered")
 
 
-def to_staging(accepted: DataFrame, fences: Fences) -> DataFrame:
+def to_staging(accepted: DataFrame) -> DataFrame:
     """Shape accepted messages as staging rows.
 
     The zone comes from the raw coordinates; the stored coordinates are then
@@ -96,14 +96,14 @@ def to_staging(accepted: DataFrame, fences: Fences) -> DataFrame:
     lat, lon = F.col("latitude"), F.col("longitude")
     return accepted.select(
         F.col("_mmsi_id").cast("string").alias("mmsi"), "ship_name",
-        fences.zone(lat, lon).alias("zone"),
+        F.col("fence_zone").alias("zone"),
         lat.cast(COORD).alias("lat"), lon.cast(COORD).alias("lon"), "ts", "ingest_seq",
         month_of(F.col("ts")).alias("month"))
 
 
-def split_feed(feed: DataFrame, fences: Fences, excluded: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_feed(feed: DataFrame, geofences: DataFrame, excluded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted staging rows, rejected rows with their reason)."""
-    classified = classify(parse_messages(feed), fences, excluded)
-    accepted = to_staging(classified.where(F.col("reason").isNull()), fences)
+    classified = classify(parse_messages(feed), geofences, excluded)
+    accepted = to_staging(classified.where(F.col("reason").isNull()))
     rejected = classified.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
     return accepted, rejected

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.geo import load_fences
+from quayside.functions.geo import locate
 from quayside.functions.timecols import feed_time_to_ts
 from quayside.operators import ingest, tracks
 from quayside.plans import tracks as track_jobs
@@ -37,10 +37,9 @@ def filter_position_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed messages whose position lies in a subscribed coverage box."""
-    fences = load_fences(Tables(spark, data_dir).geofences)
-    parsed = _parsed(spark, data_dir)
-    return (parsed.where(F.col("is_object")
-                         & fences.covers(F.col("latitude"), F.col("longitude")))
+    parsed = _parsed(spark, data_dir).where(F.col("is_object"))
+    return (locate(parsed, Tables(spark, data_dir).geofences, "latitude", "longitude")
+            .where(F.col("covered"))
             .select("ingest_seq", "latitude", "longitude"))
 
 
@@ -59,8 +58,7 @@ def normalize_feed_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     t = Tables(spark, data_dir)
-    return ingest.split_feed(read_feed(spark, data_dir), load_fences(t.geofences),
-                             t.excluded_vessels)
+    return ingest.split_feed(read_feed(spark, data_dir), t.geofences, t.excluded_vessels)
 
 
 def run_ingest(spark: SparkSession, data_dir: str, root: str) -> tuple[DataFrame, DataFrame]:

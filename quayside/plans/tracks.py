@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.config import STAGING_CLOCK, TRACK_BUCKET_SECONDS
-from quayside.functions.geo import load_fences
+from quayside.functions.geo import locate, with_terminal_box
 from quayside.functions.timecols import ntz
 from quayside.operators import kpis, quality, tracks, warehouse
 from quayside.session import work_dir
@@ -65,13 +65,17 @@ def exclude_service_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.exclude_service_vessels(t.positions, t.excluded_vessels)
 
 
+def _located(positions: DataFrame, geofences: DataFrame) -> DataFrame:
+    """Positions with the zone that the fences give them, as ``fence_zone``."""
+    exact = positions.withColumns({f"exact_{c}": F.col(c).cast("double") for c in ("lat", "lon")})
+    return locate(exact, geofences, "exact_lat", "exact_lon")
+
+
 def assign_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored positions re-labelled by the current fence configuration."""
     t = Tables(spark, data_dir)
-    fences = load_fences(t.geofences)
-    lat, lon = F.col("lat").cast("double"), F.col("lon").cast("double")
-    return t.positions.select("ingest_seq", fences.zone(lat, lon).alias("zone"),
-                              F.col("zone").alias("previous_zone"))
+    return _located(t.positions, t.geofences).select(
+        "ingest_seq", F.col("fence_zone").alias("zone"), F.col("zone").alias("previous_zone"))
 
 
 def partition_positions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,9 +133,8 @@ def rebuild_calls_with_fences(spark: SparkSession, data_dir: str,
                               ) -> DataFrame:
     """Re-zone every position with a revised terminal box and rebuild the port calls."""
     t = Tables(spark, data_dir)
-    fences = load_fences(t.geofences).with_terminal_box(zone, *box)
-    lat, lon = F.col("lat").cast("double"), F.col("lon").cast("double")
-    rezoned = t.positions.withColumn("zone", fences.zone(lat, lon))
+    located = _located(t.positions, with_terminal_box(t.geofences, zone, box))
+    rezoned = located.withColumn("zone", F.col("fence_zone")).select(*t.positions.columns)
     annotated = annotated_positions(spark, rezoned)
     return tracks.port_calls(annotated).select(*CALL_COLUMNS)
 

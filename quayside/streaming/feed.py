@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.geo import Fences
 from quayside.operators import ingest
 from quayside.sources.feed import read_feed_stream
 
@@ -28,13 +27,13 @@ class FeedPaths:
     checkpoints: str
 
 
-def start_feed_ingest(spark: SparkSession, paths: FeedPaths, fences: Fences,
+def start_feed_ingest(spark: SparkSession, paths: FeedPaths, geofences: DataFrame,
                       excluded: DataFrame, max_files_per_trigger: int = 1,
                       available_now: bool = True) -> list[StreamingQuery]:
     """Start the accepted-rows and rejects sinks over the landed feed."""
     raw = read_feed_stream(spark, paths.landing, max_files_per_trigger)
-    classified = ingest.classify(ingest.parse_messages(raw), fences, excluded)
-    accepted = ingest.to_staging(classified.where(F.col("reason").isNull()), fences)
+    classified = ingest.classify(ingest.parse_messages(raw), geofences, excluded)
+    accepted = ingest.to_staging(classified.where(F.col("reason").isNull()))
     rejected = classified.where(F.col("reason").isNotNull()).select(*ingest.REJECT_COLUMNS)
     queries = []
     for df, path, part, name in ((accepted, paths.staging, ["month"], "accepted"),

@@ -11,14 +11,15 @@ import json
 
 from pyspark.sql import functions as F
 
-from quayside.functions.geo import Box, Fences
 from quayside.operators import ingest
+from quayside.sources.tables import GEOFENCES
 
-FENCES = Fences(
-    terminals=(Box("NORD_CONTAINER", 41.86, 41.88, 12.05, 12.09, 1, 1),
-               Box("BACINO_OVEST", 41.85, 41.87, 12.08, 12.11, 2, 2)),
-    coverage=(Box(None, 41.8, 41.9, 12.0, 12.25),),
-    fallback="FUORI_PORTO")
+FENCES = [
+    (1, "terminal", "NORD_CONTAINER", 41.86, 41.88, 12.05, 12.09, 1),
+    (2, "terminal", "BACINO_OVEST", 41.85, 41.87, 12.08, 12.11, 2),
+    (3, "coverage", None, 41.8, 41.9, 12.0, 12.25, None),
+    (4, "fallback", "FUORI_PORTO", None, None, None, None, None),
+]
 
 
 def message(**meta):
@@ -37,7 +38,7 @@ def run(spark, payloads, excluded=(247900101,)):
     feed = spark.createDataFrame(rows, "ingest_seq long, received_at timestamp_ntz, "
                                        "receiver string, payload string")
     ex = spark.createDataFrame([(e,) for e in excluded], "mmsi long")
-    accepted, rejected = ingest.split_feed(feed, FENCES, ex)
+    accepted, rejected = ingest.split_feed(feed, spark.createDataFrame(FENCES, GEOFENCES), ex)
     acc = {r.ingest_seq: r for r in accepted.collect()}
     rej = {r.ingest_seq: r.reason for r in rejected.collect()}
     return acc, rej
