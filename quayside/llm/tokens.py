@@ -22,6 +22,7 @@ LONGEST = 48
 _SPACE = [chr(c) for c in range(0x3001) if chr(c).isspace()]
 _LOOSE = [pair for c in _SPACE for pair in {c + " ", " " + c}]
 _BLANK = re.compile(r"(?<=\S) (?=\S)")
+_LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
 
 
 def pieces(text: str) -> list[str]:
@@ -54,25 +55,28 @@ class _Pieces(dict):
         self.prefix = "" if same(before + "a", "a") else _LETTERS[0x20]
 
     def __missing__(self, piece: str) -> bytes:
-        line, newline, rest = piece.partition("\n")
-        if newline and line and rest and not line[-1].isspace() and not rest[0].isspace():
-            return self[line] + self._mark(newline) + self.start[rest]
-        word = piece.rstrip(punctuation)
-        if word and len(word) < len(piece) and word[-1].lower().isalpha():
-            ids = self[word] + self._mark(piece[len(word):])
-        else:
-            ids = self._word(piece) or self._whole(self.before + piece)
+        ids = (self._word(piece) if piece.isalpha() else self._parts(piece)) \
+            or self._whole(self.before + piece)
         if len(piece) <= LONGEST:
             self[piece] = ids
         return ids
 
+    def _parts(self, piece: str) -> bytes:
+        """Ids of a piece cut at its line end or before its last marks; empty where neither is safe."""
+        if "\n" in piece:
+            first, *later = _LINE_END.split(piece)
+            if later:
+                return self._mark("\n").join([self[first], *map(self.start.__getitem__, later)])
+        word = piece.rstrip(punctuation)
+        if word and len(word) < len(piece) and word[-1].lower().isalpha():
+            return self[word] + self._mark(piece[len(word):])
+        return b""
+
     def _word(self, piece: str) -> bytes:
-        """Ids of a plain word of Latin letters straight from the merges; empty for others."""
+        """Ids of a word of Latin letters straight from the merges; empty for other letters."""
         word = piece.lower() if self.lowers else piece
-        if not word.isalpha():
-            return b""
         if not word.isascii():
-            if max(word) > "ɏ":
+            if not word.isalpha() or max(word) > "ɏ":
                 return b""
             word = word.encode().decode("latin-1").translate(_LETTERS)
         return b"".join([self.bytes_of[x.id] for x in self.tokenizer.model.tokenize(self.prefix + word)])

@@ -22,7 +22,7 @@ PARTS = [" ", "  ", "\n", " \n", "\t", "a", "B", "é", "é", " ́", " ", "　"
 @pytest.fixture(scope="module")
 def texts():
     draw = random.Random(2)
-    return [None, "", "a" * 9_000, "rope " * 5_000, "x\ny",
+    return [None, "", "a" * 9_000, "rope " * 5_000, "x\ny", "word\n" * 5_000,
             *("".join(draw.choices(PARTS, k=draw.randint(1, 30))) for _ in range(800))]
 
 
