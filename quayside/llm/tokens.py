@@ -16,7 +16,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Pieces remembered by one process, and the longest of them.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 LONGEST = 48
 
 _SPACE = [chr(c) for c in range(0x3001) if chr(c).isspace()]
