@@ -28,6 +28,17 @@ STAGING_COLUMNS = ["mmsi", "ship_name", "zone", "lat", "lon", "ts", "ingest_seq"
 REJECT_COLUMNS = ["ingest_seq", "received_at", "payload", "reason"]
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object, with nothing but blanks around it.
+
+    Spark's JSON functions ignore what follows the first value. As an element of an
+    array, the text must be exactly one, whether or not another element follows it.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(text.rlike(r"^\s*\{") & alone & followed, F.lit(False))
+
+
 def parse_messages(feed: DataFrame) -> DataFrame:
     """Add the parsed fields: is_object, message_type, mmsi (text), ship_name,
     latitude, longitude, time_utc. An absent ShipName becomes the default name;
@@ -37,7 +48,7 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     has_name = F.array_contains(F.json_object_keys(meta_text), "ShipName")
     return feed.select(
         "*",
-        F.json_object_keys(F.col("payload")).isNotNull().alias("is_object"),
+        is_json_object(F.col("payload")).alias("is_object"),
         msg["MessageType"].alias("message_type"),
         msg["MetaData"]["MMSI"].alias("mmsi"),
         F.when(F.coalesce(has_name, F.lit(False)), msg["MetaData"]["ShipName"])

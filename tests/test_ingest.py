@@ -101,3 +101,12 @@ def test_parse_keeps_every_object_and_tells_absent_from_null(spark):
                                        "receiver string, payload string")
     parsed = ingest.parse_messages(feed).where(F.col("is_object")).collect()
     assert {r.ingest_seq: r.ship_name for r in parsed} == {1: "Sconosciuta", 2: None}
+
+
+def test_text_around_an_object_is_malformed(spark):
+    whole = message()
+    payloads = [whole, f" {whole} \n", whole + " tail", whole + whole, f"{whole},{whole}", whole + "] tail",
+                f"{whole},1] tail", whole + "}", "", None, "{}"]
+    acc, rej = run(spark, payloads)
+    assert set(acc) == {1, 2}
+    assert rej == {**{i: "malformed" for i in range(3, 11)}, 11: "message_type"}
