@@ -168,16 +168,10 @@ def test_toxicity_without_labels_or_text(spark, docs):
     assert {r.score for r in toxicity.score(docs, toxicity.train(docs, none)).collect()} == {0.5}
 
 
-def test_windows_of_characters():
-    texts = ["abc", "", None, "x", "Hé llo, 12!", "ab"]
-    got, starts = lm_scoring.windows(texts)
-    want = []
-    for text in texts:
-        kinds = [lm_scoring._kind(ord(c)) for c in f"\0\0{text or ''}\0\0"]
-        want += [a << 20 | b << 15 | d << 10 | e << 5 | c
-                 for a, b, c, d, e in zip(*(kinds[i:] for i in range(5)))]
-    assert got.tolist() == want
-    assert starts.tolist() == [0, 3, 3, 3, 4, 15]
+def test_tokens_of_texts():
+    got, sizes = lm_scoring.tokens(["rope, rope", "", None, "a" * 20, "汉字", "при вет", " rope"])
+    assert sizes.tolist() == [3, 0, 0, 2, 2, 2, 1]
+    assert got[0] == got[2] == got[-1] and len(set(got.tolist())) == 8
 
 
 def test_language_model_prefers_real_order(spark, docs):
@@ -191,6 +185,29 @@ def test_language_model_prefers_real_order(spark, docs):
     assert (got[40].n_tokens, got[40].log_likelihood, got[41].score) == (0, 0, None)
 
 
+def test_language_model_tells_order_in_every_script(spark):
+    """Held-out texts that follow a made-up word order score higher than the same words shuffled."""
+    draw = random.Random(11)
+    tongues = [WORDS, "άνεμος κύμα λιμάνι πλοίο σχοινί άγκυρα ναύτης φάρος".split(), list("港口船只海浪灯塔")]
+
+    def text(words: list[str], n: int) -> list[str]:
+        at = draw.randrange(len(words))
+        return [words[(at + i) % len(words)] for i in range(n)]
+    seen = [(i, " ".join(text(tongues[i % 3], 200))) for i in range(900)]
+    network = lm_scoring.train(spark.createDataFrame(seen, "doc_id long, text string"))
+    prose = [text(tongues[i % 3], 60) for i in range(21)]
+    mixed = [draw.sample(t, len(t)) for t in prose]
+    table = spark.createDataFrame([*enumerate([*map(" ".join, prose + mixed), "", None])], "doc_id long, text string")
+    got = {r.doc_id: r for r in lm_scoring.score(table, network).collect()}
+    assert all(got[i].score > got[i + 21].score + 0.5 for i in range(21))
+    assert (got[42].n_tokens, got[42].log_likelihood, got[43].score) == (0, 0, None)
+
+
+def test_language_model_trains_on_every_text(docs):
+    dealt = [r.text for turn in range(lm_scoring.ROUNDS) for r in lm_scoring.of_round(docs, turn).collect()]
+    assert Counter(dealt) == Counter(r.text for r in docs.collect())
+
+
 def test_tool_calls(spark):
     """Calls made up for the test: a chain, a circle, malformed and unknown ones."""
     calls = spark.createDataFrame(
@@ -216,4 +233,4 @@ def test_empty_tables(spark, docs):
                   quality.judge(none), licenses.scan(none),
                   lm_scoring.score(none, lm_scoring.train(none))):
         assert found.count() == 0
-    assert np.isfinite(lm_scoring.train(none)).all()
+    assert np.isfinite(lm_scoring.train(none).table).all()
