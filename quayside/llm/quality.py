@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.storage import stored
+from quayside.llm.storage import ROW, numbered, stored
 
 #: Frequent words of each language, none of them frequent in another.
 COMMON_WORDS = {
@@ -146,9 +146,7 @@ def judge(docs: DataFrame) -> DataFrame:
 
 
 def drop_rejected(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` that the rules keep, with the columns of `docs`.
-
-    Of rows that repeat a doc_id with different texts, all go if one is rejected.
-    """
-    gone = judge(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["doc_id"]), "left_anti")
+    """The rows of `docs` that the rules keep, each by its own text, with the columns of `docs`."""
+    known = numbered(docs, "quality-rows")
+    gone = judge(known.select(F.col(ROW).alias("doc_id"), "text")).filter("not kept")
+    return known.join(gone.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*docs.columns)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.session import work_dir
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 LABELS = "doc_id long, quality int, toxic int"
+#: Column that numbers the rows of a table, as ids may be missing or repeated.
+ROW = "_row"
 CONVERSATIONS = "conv_id long, turn long, role string, text string"
 
 
@@ -30,3 +33,14 @@ def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     path = work_dir(spark, name)
     df.write.option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """`docs` with a unique number for each row in `ROW`, stored so that it never changes."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), name, "zstd")
+
+
+def row_order() -> Column:
+    """A number by which rows are ordered by doc_id, those without one last, and then by `ROW`."""
+    past = F.lit(str(2 ** 63)).cast("decimal(19,0)")
+    return F.coalesce(F.col("doc_id").cast("decimal(19,0)"), past) * past + F.col(ROW)

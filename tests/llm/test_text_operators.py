@@ -126,6 +126,15 @@ def test_quality_rejects_what_reads_unlike_the_corpus(spark):
     assert kept == set(range(60))
 
 
+def test_quality_drops_only_the_rejected_rows(spark):
+    """Clean texts stay though a rejected one has their doc_id, or none like them."""
+    draw, common = random.Random(1), quality.COMMON_WORDS["en"]
+    plain = [" ".join(draw.choice(common + WORDS) for _ in range(200)) for _ in range(20)]
+    rows = [(None if i % 2 else 4, t) for i, t in enumerate(plain)]
+    table = spark.createDataFrame([*rows, (None, "short"), (4, "rope " * 300)], "doc_id long, text string")
+    assert Counter(map(tuple, quality.drop_rejected(table).collect())) == Counter(rows)
+
+
 def test_licence_places(docs, rows):
     names = {tuple(k.split()): v for k, v in licenses.NAMES.items()}
     got = {r.doc_id: r for r in licenses.scan(docs).collect()}
