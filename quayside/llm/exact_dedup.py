@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.storage import ROW, numbered, row_order
+
 #: Parts into which the copies of one text are dealt before they are combined.
 SALTS = 16
 
@@ -29,24 +31,25 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
     `kept` (true for the row that stays) and `text_sha256` (hex digest of the
     normalised text). Columns of the input with these names are replaced.
 
-    Null and empty texts are equal to each other. A group whose doc_ids are all
-    null keeps them all, as no row can be told from the next; so do rows that
-    repeat the kept doc_id with the same text. An empty table gives an empty
-    result. Long texts are only ever compared and hashed, never split.
+    Null and empty texts are equal to each other. One row of each group stays,
+    also where doc_ids are missing or repeated: the first with the smallest
+    doc_id. An empty table gives an empty result. Long texts are only ever
+    compared and hashed, never split.
     """
     content = normalised(F.col("text"))
     docs = docs.drop(*ADDED)
-    rows = docs.select("doc_id", content.alias("content")).select(
-        "doc_id", "content", F.unhex(F.sha2("content", 256)).alias("digest"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("salt"))
+    known = numbered(docs, "exact-rows")
+    rows = known.select("doc_id", ROW, content.alias("content")).select(
+        "doc_id", "content", row_order().alias("_first"), F.unhex(F.sha2("content", 256)).alias("digest"),
+        F.pmod(F.xxhash64(ROW), F.lit(SALTS)).alias("salt"))
     salted = rows.groupBy("digest", "salt", "content").agg(
-        F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        F.min("doc_id").alias("keep_id"), F.min("_first").alias("_first"), F.count("*").alias("group_size"))
     groups = salted.groupBy("digest", "content").agg(
-        F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
-    groups = groups.select(F.lower(F.hex("digest")).alias("text_sha256"), "keep_id", "group_size")
-    return (docs.withColumn("text_sha256", F.sha2(content, 256))
+        F.min("keep_id").alias("keep_id"), F.min("_first").alias("_first"), F.sum("group_size").alias("group_size"))
+    groups = groups.select(F.lower(F.hex("digest")).alias("text_sha256"), "keep_id", "_first", "group_size")
+    return (known.withColumn("text_sha256", F.sha2(content, 256))
             .join(groups, "text_sha256")
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
+            .withColumn("kept", row_order() == F.col("_first"))
             .select(*docs.columns, *ADDED))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.components import components
-from quayside.llm.storage import stored
+from quayside.llm.storage import ROW, numbered, row_order, stored
 
 SEED = 42
 #: Fingerprints sharing a block beyond which the block is cut further.
@@ -127,18 +127,29 @@ def mark_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -
     but take part in no link. An empty table gives an empty result.
     """
     marked = stored(fingerprints(docs, shingle), "simhash")
+    return marked.join(_groups(marked, max_bits), "bits").select(
+        "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def _groups(marked: DataFrame, max_bits: int) -> DataFrame:
+    """Rows (bits, component_id): the smallest doc_id that each fingerprint can reach."""
     nodes = marked.groupBy("bits").agg(F.min("doc_id").alias("node"))
     found = components(near_links(nodes.filter("node is not null"), max_bits))
-    named = stored(nodes.join(found, "node", "left").select(
+    return stored(nodes.join(found, "node", "left").select(
         "bits", F.coalesce("component", "node").alias("component_id")), "simhash-groups")
-    return marked.join(named, "bits").select(
-        "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """The document with the smallest doc_id of each component, with the columns of `docs`.
+    """One row of each group of near duplicates, with the columns of `docs`.
 
-    Rows without a doc_id are all kept.
+    It is the first row with the smallest doc_id. Rows are linked by their
+    texts alone, so missing and repeated doc_ids change nothing else.
     """
-    gone = mark_near_duplicates(docs, shingle, max_bits).filter("doc_id != component_id")
-    return docs.join(gone.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    known = numbered(docs, "simhash-rows")
+    marked = stored(fingerprints(known.select(F.col(ROW).alias("doc_id"), "text"), shingle), "simhash")
+    groups = _groups(marked, max_bits)
+    order = known.select(F.col(ROW), row_order().alias("_first"))
+    firsts = marked.withColumnRenamed("doc_id", ROW).join(order, ROW).groupBy("bits").agg(
+        F.min("_first").alias("_first")).join(groups, "bits").groupBy("component_id").agg(
+        F.min("_first").alias("_first"))
+    return known.withColumn("_first", row_order()).join(firsts, "_first", "left_semi").select(*docs.columns)

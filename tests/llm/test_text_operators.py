@@ -55,6 +55,17 @@ def test_exact_duplicates(docs, rows):
     assert left.columns == docs.columns and left.count() == len(groups)
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_duplicates, simhash.drop_near_duplicates])
+def test_one_copy_stays_without_unique_ids(spark, drop):
+    """Rows loaded twice, and copies without a doc_id."""
+    draw = random.Random(2)
+    texts = [_text(draw, 80) for _ in range(4)]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[0]), (None, texts[1]), (None, texts[1]),
+            (None, texts[2]), (7, texts[2]), (-3, texts[3]), (2 ** 63 - 1, texts[3])]
+    left = drop(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, left)) == Counter([rows[0], rows[3], rows[6], rows[7]])
+
+
 def _fingerprint(text: str | None) -> int:
     words = _cut(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     runs = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
