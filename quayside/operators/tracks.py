@@ -22,8 +22,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from quayside.config import SEA_ZONE, TRACK_BUCKET_SECONDS
 from quayside.functions.timecols import minus_hours, seconds_between, time_bucket
@@ -207,15 +209,36 @@ def _knots(a: Column, b: Column) -> Column:
     return dist / (secs / F.lit(3600.0))
 
 
-def drop_position_jumps(track: DataFrame, max_knots: float = 60.0, settled: int = 3) -> DataFrame:
-    """Remove GPS bounces: short stretches that jump away from the track and back.
-
-    The track is cut wherever a leg is faster than ``max_knots``. A stretch of
-    fewer than ``settled`` pings is dropped if it can be reached neither from
-    the nearest longer stretch before it nor, in turn, reach the one after it.
-    So a good ping between two bounces stays, and so do short stretches at the
-    ends of a track, where nothing tells which side is wrong. Only the few
-    stretches of a vessel are ever looked at together, not its pings.
+def nearest_longer(sizes: list[int]) -> list[int | None]:
+    """For each size, the place of the nearest larger one before it, if any."""
+    found, open_ = [], []
+    for at, size in enumerate(sizes):
+        while open_ and sizes[open_[-1]] <= size:
+            open_.pop()
+        found.append(open_[-1] if open_ else None)
+        open_.append(at)
+    return found
+
+
+def _between_longer(stretches: pa.Table) -> pa.Table:
+    """One vessel's stretches, with the last ping of the longer one before and the first of the one after."""
+    stretches = stretches.sort_by("_stretch").combine_chunks()
+    sizes = stretches["_n"].to_pylist()
+    before = nearest_longer(sizes)
+    after = [None if i is None else len(sizes) - 1 - i for i in reversed(nearest_longer(sizes[::-1]))]
+    return (stretches.append_column("_from", stretches["_last"].take(pa.array(before, pa.int64())))
+            .append_column("_to", stretches["_first"].take(pa.array(after, pa.int64()))))
+
+
+def drop_position_jumps(track: DataFrame, max_knots: float = 60.0) -> DataFrame:
+    """Remove GPS bounces: stretches that jump away from the track and back.
+
+    The track is cut wherever a leg is faster than ``max_knots``. A stretch is
+    dropped if it can be reached neither from the nearest stretch of more pings
+    before it nor, in turn, reach the nearest such one after it. So a good ping
+    between two bounces stays, and so do stretches without a longer one on both
+    sides, where nothing tells which side is wrong. Only the few stretches of a
+    vessel are ever looked at together, not its pings.
     """
     legs = bucketed_last_before(track.withColumn("_pt", F.struct("ts", "lat", "lon")), ["mmsi"],
                                 ["ts"], "_pt", "_prev")
@@ -227,16 +250,13 @@ def drop_position_jumps(track: DataFrame, max_knots: float = 60.0, settled: int
         "mmsi", "bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     cut = counted.join(before, ["mmsi", "bucket"]).withColumn("_stretch", F.col("_before") + F.col("_jumps"))
 
-    ordered = Window.partitionBy("mmsi").orderBy("_stretch")
-    long = F.col("_n") >= settled
     stretches = cut.groupBy("mmsi", "_stretch").agg(
-        F.count("*").alias("_n"), F.min("_pt").alias("_first"), F.max("_pt").alias("_last")).select(
-        "*", F.last(F.when(long, F.col("_last")), ignorenulls=True).over(
-            ordered.rowsBetween(Window.unboundedPreceding, -1)).alias("_from"),
-        F.first(F.when(long, F.col("_first")), ignorenulls=True).over(
-            ordered.rowsBetween(1, Window.unboundedFollowing)).alias("_to"))
-    bounces = stretches.where(~long & (_knots(F.col("_from"), F.col("_first")) > max_knots)
-                              & (_knots(F.col("_last"), F.col("_to")) > max_knots))
+        F.count("*").alias("_n"), F.min("_pt").alias("_first"), F.max("_pt").alias("_last"))
+    point = track.select(F.struct("ts", "lat", "lon").alias("_pt")).schema["_pt"].dataType
+    placed = stretches.groupBy("mmsi").applyInArrow(
+        _between_longer, StructType([*stretches.schema, StructField("_from", point), StructField("_to", point)]))
+    bounces = placed.where((_knots(F.col("_from"), F.col("_first")) > max_knots)
+                           & (_knots(F.col("_last"), F.col("_to")) > max_knots))
     return cut.join(bounces.select("mmsi", "_stretch"), ["mmsi", "_stretch"], "left_anti").select(
         *track.columns)
 

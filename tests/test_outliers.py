@@ -21,13 +21,22 @@ AWAY, FURTHER = 42.86, 41.0
     ({10: AWAY, 25: FURTHER}, [10, 25]),
     ({0: AWAY, 39: AWAY}, []),
     ({i: AWAY for i in range(20, 40)}, []),
-], ids=["one ping", "two pings", "good ping between", "two bounces", "ends", "moved for good"])
+    ({i: AWAY for i in range(10, 15)}, [10, 11, 12, 13, 14]),
+], ids=["one ping", "two pings", "good ping between", "two bounces", "ends", "moved for good", "five pings"])
 def test_bounces_are_removed(spark, jumps, gone):
     """A slow vessel heard every ten minutes; a jump to or from AWAY is about 60 nm."""
+    assert _gone(spark, jumps, 40) == gone
+
+
+def test_bounce_in_a_short_track(spark):
+    assert _gone(spark, {2: AWAY}, 5) == [2]
+
+
+def _gone(spark, jumps, n):
     rows = [(i, "7", "X", "V", jumps.get(i, 41.86 + 0.001 * i), 12.07, T0 + dt.timedelta(minutes=10 * i))
-            for i in range(40)]
+            for i in range(n)]
     df = spark.createDataFrame(rows, "ingest_seq long, mmsi string, ship_name string, "
                                      "zone string, lat double, lon double, ts timestamp_ntz") \
         .select(*[F.col(f.name).cast(f.dataType) for f in POSITIONS.fields])
     kept = {r.ingest_seq for r in tracks.drop_position_jumps(tracks.track_pings(df, 3600), 60.0).collect()}
-    assert sorted(set(range(40)) - kept) == gone
+    return sorted(set(range(n)) - kept)
