@@ -1,8 +1,8 @@
 """Quality rules: does a text read like the language that it is written in?
 
 Two histograms of each text are compared with those of its language over the
-whole corpus by the Jensen-Shannon distance: kinds of characters, and common
-words. Texts too short for a histogram are not judged by it. Two plain limits,
+whole corpus by the Jensen-Shannon distance: kinds of characters, and common words
+beside all others. Texts too short for a histogram are not judged by it. Two plain limits,
 on length and on repetition, come first.
 """
 
@@ -24,12 +24,14 @@ COMMON_WORDS = {
 LEAST_WORDS = 50
 #: Per cent of the words that may stand in repeated three-word windows.
 MOST_REPEATED = 50
-#: Characters in words, and common words, that a text needs for each comparison.
+#: Characters in words, and words, that a text needs for each comparison.
 LEAST_CHARS = 200
+LEAST_JUDGED = 100
+#: Common words of its language from which a text counts among those that others are compared with.
 LEAST_COMMON = 25
 #: Distances (0 to 1) beyond which a text is rejected.
 FAR_CHARS = 0.22
-FAR_WORDS = 0.60
+FAR_WORDS = 0.25
 
 BLANKS = r"[\x20\x09-\x0D]+"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -61,7 +63,7 @@ def measure(docs: DataFrame) -> DataFrame:
     """The counts of each text, its two histograms, and its language.
 
     The language is the one whose common words are most frequent, or null where a
-    text has too few of them to tell.
+    text has none of them. `common` counts each of its words, then all other words.
     """
     every = [w for words in COMMON_WORDS.values() for w in words]
     trimmed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
@@ -95,8 +97,9 @@ def measure(docs: DataFrame) -> DataFrame:
                                  F.slice("hits", 1 + step * i, step).alias("common"))
                         for i, lang in enumerate(COMMON_WORDS)))
     best = found.select("doc_id", *COUNTS, "chars", F.array_max(tongues).alias("best"))
-    return best.select("doc_id", *COUNTS, "chars", F.when(F.col("best.n") >= LEAST_COMMON, F.col("best.tongue")).alias("tongue"),
-                       F.col("best.common").alias("common"))
+    return best.select("doc_id", *COUNTS, "chars", F.when(F.col("best.n") > 0, F.col("best.tongue")).alias("tongue"),
+                       F.col("best.n").alias("n_common"),
+                       F.concat("best.common", F.array((F.col("n_words") - F.col("best.n")).cast("int"))).alias("common"))
 
 
 def _shares(counts: str | Column) -> Column:
@@ -115,12 +118,12 @@ def jensen_shannon(p: str, q: str) -> Column:
 def references(measured: DataFrame) -> DataFrame:
     """The mean histograms of each language's texts, and of all of them where `usual` is null.
 
-    Texts that are in no known language are compared with these but not part of them.
+    Texts with few common words are compared with these but not part of them.
     """
     means = lambda name, n: F.array(*(F.avg(F.get(_shares(name), F.lit(i))) for i in range(n)))
     n_common = len(next(iter(COMMON_WORDS.values())))
-    return measured.filter("tongue is not null").rollup(F.col("tongue").alias("usual")).agg(
-        means("chars", 5).alias("usual_chars"), means("common", n_common).alias("usual_common"))
+    return measured.filter(F.col("n_common") >= LEAST_COMMON).rollup(F.col("tongue").alias("usual")).agg(
+        means("chars", 5).alias("usual_chars"), means("common", n_common + 1).alias("usual_common"))
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -129,17 +132,24 @@ def judge(docs: DataFrame) -> DataFrame:
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, char_distance, word_distance and kept. A distance is null where
     the text is too short for it and then rejects nothing. Null and empty texts
-    have no words and fail. Rows that repeat a doc_id are judged one by one.
+    have no words and fail. Rows that repeat a doc_id are judged one by one. A long
+    text without common words of any language in `COMMON_WORDS` is rejected.
     """
     measured = stored(measure(docs), "quality")
-    near = measured.join(F.broadcast(references(measured)), F.col("tongue").eqNullSafe(F.col("usual")), "left")
+    known = stored(references(measured), "quality-usual")
+    overall = known.filter("usual is null").select(
+        F.col("usual_chars").alias("any_chars"), F.col("usual_common").alias("any_common"))
+    near = (measured.join(F.broadcast(known), F.col("tongue") == F.col("usual"), "left")
+            .join(F.broadcast(overall), F.lit(True), "left")
+            .withColumn("usual_chars", F.coalesce("usual_chars", "any_chars"))
+            .withColumn("usual_common", F.coalesce("usual_common", "any_common")))
     distance = lambda own, usual: jensen_shannon(_shares(own), usual)
     judged = near.select(
         "doc_id", *COUNTS,
         ((F.col("n_words") < LEAST_WORDS)
          | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))).alias("base_failed"),
         F.when(F.col("word_chars") >= LEAST_CHARS, distance("chars", "usual_chars")).alias("char_distance"),
-        F.when(F.col("tongue").isNotNull(), distance("common", "usual_common")).alias("word_distance"))
+        F.when(F.col("n_words") >= LEAST_JUDGED, distance("common", "usual_common")).alias("word_distance"))
     far = (F.coalesce(F.col("char_distance") > FAR_CHARS, F.lit(False))
            | F.coalesce(F.col("word_distance") > FAR_WORDS, F.lit(False)))
     return judged.withColumn("kept", ~F.col("base_failed") & ~far)

@@ -137,6 +137,18 @@ def test_quality_rejects_what_reads_unlike_the_corpus(spark):
     assert kept == set(range(60))
 
 
+def test_quality_rejects_long_word_lists(spark):
+    """Lists made up for the test, with ordinary punctuation, of words that no sentence joins."""
+    draw, common = random.Random(1), quality.COMMON_WORDS["en"]
+    nouns = [w for w in WORDS if w not in common] + [a + b for a in WORDS[5:] for b in WORDS[5:]]
+    text = lambda share: " ".join(draw.choice(common if draw.random() < share else nouns) + draw.choice(["", "", "", ","])
+                                  for _ in range(400)).replace(",", " ,")
+    table = spark.createDataFrame([(i, text(0.3 if i < 60 else 0)) for i in range(65)], "doc_id long, text string")
+    got = quality.judge(table).filter("not base_failed").collect()
+    assert len(got) == 65 and {r.doc_id for r in got if r.kept} == set(range(60))
+    assert all((r.word_distance > quality.FAR_WORDS) == (r.doc_id >= 60) for r in got)
+
+
 def test_quality_drops_only_the_rejected_rows(spark):
     """Clean texts stay though a rejected one has their doc_id, or none like them."""
     draw, common = random.Random(1), quality.COMMON_WORDS["en"]
@@ -183,6 +195,14 @@ def test_toxicity_on_held_out_texts(spark):
     assert all((r.score >= toxicity.THRESHOLD) == r.toxic for r in got)
 
 
+def test_toxicity_learns_from_every_rare_toxic_label(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "FIT_ROWS", 100)
+    rare = spark.range(5_000).selectExpr("id as doc_id", "cast(id % 250 = 0 as int) as toxic")
+    often = rare.selectExpr("doc_id", "1 - toxic as toxic")
+    sizes = lambda rows: Counter(r.toxic for r in toxicity.sample(rows).collect())
+    assert (sizes(rare), sizes(often)) == ({1: 20, 0: 80}, {1: 50, 0: 20})
+
+
 def test_toxicity_without_labels_or_text(spark, docs):
     none = spark.createDataFrame([(5, None)], "doc_id long, toxic int")
     assert {r.score for r in toxicity.score(docs, toxicity.train(docs, none)).collect()} == {0.5}
