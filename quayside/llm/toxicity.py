@@ -25,7 +25,7 @@ BUCKETS = 1 << 22
 #: N-grams with the most telling ratios that the classifier uses, and texts each must be in.
 FEATURES = 4096
 LEAST_TEXTS = 5
-#: Labelled rows at most from which the classifier learns, drawn by a hash of their ids.
+#: Labelled rows at most from which the classifier learns, up to half of them toxic, drawn by a hash of their ids.
 FIT_ROWS = 20_000
 #: Score from which a text counts as toxic.
 THRESHOLD = 0.7
@@ -116,6 +116,13 @@ def _fit(at: list[np.ndarray], toxic: np.ndarray, ratios: np.ndarray, steps: int
     return weights[:-1], float(weights[-1])
 
 
+def sample(known: DataFrame) -> DataFrame:
+    """At most `FIT_ROWS` of the rows (doc_id, toxic): up to half of them toxic, the rest clean."""
+    first = lambda rows, n: rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
+    toxic = stored(first(known.filter("toxic = 1"), FIT_ROWS // 2), "toxic-labels")
+    return toxic.union(first(known.filter("toxic = 0"), FIT_ROWS - toxic.count()))
+
+
 def train(docs: DataFrame, labels: DataFrame) -> Model:
     """A model from the texts of `docs` (doc_id, text) that `labels` (doc_id, toxic) marks 0 or 1.
 
@@ -123,7 +130,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     empty. Without any label of either class all scores are 0.5.
     """
     known = labels.filter("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"))
-    marks = stored(known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(FIT_ROWS), "labels")
+    marks = stored(sample(known), "labels")
     rows = docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id")  # FIT_ROWS at most
     sizes = {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
