@@ -3,8 +3,8 @@
 Every pair of neighbouring words is looked up in the known phrases. A hit at word
 p of the text and word t of the phrase votes for the diagonal p - t, which is where
 the phrase would start. Votes of diagonals next to each other are merged, so that a
-quote with a word more or less still counts, and the share of the phrase that they
-cover is verified.
+quote with a word more or less still counts, and the pairs that they cover are
+counted. Of a whole licence text any passage is enough.
 """
 
 from __future__ import annotations
@@ -40,9 +40,19 @@ NOTICES = {
     "all rights reserved": "all-rights-reserved",
 }
 
-#: Words by which merged diagonals may differ, and share of a notice that must be there.
+#: Whole licence texts, of which any passage counts.
+TEXTS: dict[str, str] = {}
+
+#: Words without which a notice would be another licence's.
+TELLING = {"lgpl": "lesser", "mpl": "mozilla", "cc-by": "by", "cc-by-sa": "sa", "cc-by-nc": "nc"}
+
+#: Words by which merged diagonals may differ.
 NEAR = 2
-LEAST_COVERED = 0.85
+#: Pairs of a passage; the share of them, or of a notice's, that may be missing, and how many may
+#: in any case. Notices with fewer than `LEAST_PAIRS` must be complete.
+PASSAGE = 24
+MISSING_SHARE, MISSING = 0.15, 2
+LEAST_PAIRS = 4
 
 ADDED = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
 
@@ -55,7 +65,7 @@ class Phrase(NamedTuple):
 
 def known_phrases() -> list[Phrase]:
     return [Phrase(label, text.split(), exact)
-            for table, exact in ((NAMES, True), (NOTICES, False)) for text, label in table.items()]
+            for table, exact in ((NAMES, True), (NOTICES, False), (TEXTS, False)) for text, label in table.items()]
 
 
 def words(text: Column) -> Column:
@@ -72,25 +82,37 @@ def _pairs(of: str) -> Column:
 def places(docs: DataFrame, phrases: list[Phrase]) -> DataFrame:
     """Rows (doc_id, label, exact, start, covered): where phrases stand in each text.
 
-    Phrases have from 2 to 64 words. Of an exact phrase every word must be there
-    in a row, of the others `LEAST_COVERED` of the pairs of words.
+    Phrases have two words or more. Of an exact phrase every word must be there in
+    a row; others may lack a few pairs of words. `covered` is the share of pairs
+    found, in long phrases that of the best passage. Where phrases begin at about
+    the same word, those with the most pairs count.
     """
+    def telling(phrase: Phrase) -> int | None:
+        word = None if phrase.exact else TELLING.get(phrase.label)
+        return phrase.words.index(word) if word in phrase.words else None
     known = docs.sparkSession.createDataFrame(
-        [(i, p.label, p.exact, p.words) for i, p in enumerate(phrases)],
-        "phrase int, label string, exact boolean, words array<string>")
+        [(i, p.label, p.exact, p.words, telling(p), min(len(p.words) - 1, len(p.words) if p.exact else PASSAGE))
+         for i, p in enumerate(phrases)],
+        "phrase int, label string, exact boolean, words array<string>, telling int, wanted int")
     spots = known.select("phrase", F.posexplode(_pairs("words")).alias("at", "pair"))
     pairs = docs.select("doc_id", words(F.col("text")).alias("words")).select(
         "doc_id", F.posexplode(_pairs("words")).alias("place", "pair"))
     votes = pairs.join(F.broadcast(spots), "pair").groupBy(
-        "doc_id", "phrase", (F.col("place") - F.col("at")).alias("start")).agg(
-        F.bit_or(F.expr("shiftleft(1L, at)")).alias("own"))
+        "doc_id", "phrase", (F.col("place") - F.col("at")).alias("start")).agg(F.collect_set("at").alias("own"))
     around = Window.partitionBy("doc_id", "phrase").orderBy("start").rangeBetween(-NEAR, NEAR)
-    share = lambda votes: F.bit_count(votes) / (F.size("words") - 1)
-    merged = votes.withColumn("merged", F.bit_or("own").over(around)).join(F.broadcast(known), "phrase")
-    return merged.select(
-        "doc_id", "label", "exact", "start",
-        F.when(F.col("exact"), share("own")).otherwise(share("merged")).alias("covered")).filter(
-        F.when(F.col("exact"), F.col("covered") == 1).otherwise(F.col("covered") >= LEAST_COVERED))
+    lacking = F.when(F.col("exact") | (F.col("wanted") < LEAST_PAIRS), 0).otherwise(
+        F.greatest(F.lit(MISSING), F.floor(F.col("wanted") * MISSING_SHARE)))
+    near = votes.withColumn("near", F.array_distinct(F.flatten(F.collect_list("own").over(around)))).join(
+        F.broadcast(known.drop("words")), "phrase").withColumn("least", F.col("wanted") - lacking)
+    merged = near.withColumn("at", F.when(F.col("exact"), F.col("own")).otherwise(F.col("near"))).filter(
+        (F.size("at") >= F.col("least")) & (F.col("telling").isNull() | F.exists(
+            "at", lambda x: x.isin(F.col("telling") - 1, F.col("telling")))))
+    passage = F.array_max(F.transform("at", lambda p: F.size(F.filter(
+        "at", lambda x: (x >= p) & (x < p + F.col("wanted"))))))
+    rivals = Window.partitionBy("doc_id", "exact").orderBy("start").rangeBetween(-NEAR, NEAR)
+    found = merged.withColumn("n", passage).filter("n >= least").withColumn("most", F.max("n").over(rivals))
+    return found.filter("exact or n = most").select(
+        "doc_id", "label", "exact", "start", (F.col("n") / F.col("wanted")).alias("covered"))
 
 
 def scan(docs: DataFrame, phrases: list[Phrase] | None = None) -> DataFrame:

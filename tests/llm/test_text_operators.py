@@ -180,6 +180,23 @@ def test_licence_notice_with_a_word_more(spark):
     assert got[2].score == 1 > got[0].score > 0.85
 
 
+def test_notices_with_one_word_missing_changed_or_more(spark):
+    """Only complete notices of three words count, and no licence does without the word that tells it."""
+    rows = []
+    for text, label in licenses.NOTICES.items():
+        notice = text.split()
+        for i in range(1, len(notice) - 1) if len(notice) > 3 else ():
+            rows.append((label, notice[:i] + ["quay"] + notice[i:]))
+            if notice[i] != licenses.TELLING.get(label):
+                rows += [(label, notice[:i] + notice[i + 1:]), (label, notice[:i] + ["quay"] + notice[i + 1:])]
+        rows.append((label, notice))
+    table = spark.createDataFrame([(i, "x y " + " ".join(t)) for i, (_, t) in enumerate(rows)],
+                                  "doc_id long, text string")
+    got = {r.doc_id: r.labels.split(",") for r in licenses.scan(table).collect()}
+    assert [rows[i] for i in got if rows[i][0] not in got[i]] == []
+    assert all(len([x for x in found if x.startswith("cc")]) < 2 for found in got.values())
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Insults are the made-up words glork and zimmer with changing ends."""
     draw, rows = random.Random(5), []
