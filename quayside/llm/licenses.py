@@ -41,7 +41,27 @@ NOTICES = {
 }
 
 #: Whole licence texts, of which any passage counts.
-TEXTS: dict[str, str] = {}
+TEXTS = {
+    "permission is hereby granted free of charge to any person obtaining a copy of this software "
+    "and associated documentation files the software to deal in the software without restriction "
+    "including without limitation the rights to use copy modify merge publish distribute sublicense "
+    "and or sell copies of the software and to permit persons to whom the software is furnished to "
+    "do so subject to the following conditions the above copyright notice and this permission notice "
+    "shall be included in all copies or substantial portions of the software the software is provided "
+    "as is without warranty of any kind express or implied including but not limited to the warranties "
+    "of merchantability fitness for a particular purpose and noninfringement in no event shall the "
+    "authors or copyright holders be liable for any claim damages or other liability whether in an "
+    "action of contract tort or otherwise arising from out of or in connection with the software or "
+    "the use or other dealings in the software": "mit",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee "
+    "is hereby granted provided that the above copyright notice and this permission notice appear in "
+    "all copies the software is provided as is and the author disclaims all warranties with regard to "
+    "this software including all implied warranties of merchantability and fitness in no event shall "
+    "the author be liable for any special direct indirect or consequential damages or any damages "
+    "whatsoever resulting from loss of use data or profits whether in an action of contract negligence "
+    "or other tortious action arising out of or in connection with the use or performance of this "
+    "software": "isc",
+}
 
 #: Words without which a notice would be another licence's.
 TELLING = {"lgpl": "lesser", "mpl": "mozilla", "cc-by": "by", "cc-by-sa": "sa", "cc-by-nc": "nc"}

@@ -197,6 +197,14 @@ def test_notices_with_one_word_missing_changed_or_more(spark):
     assert all(len([x for x in found if x.startswith("cc")]) < 2 for found in got.values())
 
 
+def test_passages_of_a_long_licence(spark):
+    whole = next(t for t, label in licenses.TEXTS.items() if label == "mit").split()
+    texts = [whole[100:130], whole[100:110], whole[-40:], whole]
+    table = spark.createDataFrame([(i, "x y " + " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in licenses.scan(table).collect()}
+    assert got == {0: "mit", 1: "", 2: "mit", 3: "mit"}
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Insults are the made-up words glork and zimmer with changing ends."""
     draw, rows = random.Random(5), []
