@@ -7,9 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import (byte_bpe, exact_dedup, licenses, lm_scoring, packing, quality, simhash,
-                          token_files, toxicity)
-from quayside.llm.storage import documents, labels
+from quayside.llm import (byte_bpe, credentials, exact_dedup, filter_audit, licenses, lm_scoring, packing,
+                          quality, resampling, simhash, token_files, toxicity)
+from quayside.llm.storage import benchmark, documents, labels
 from quayside.session import work_dir
 
 
@@ -80,3 +80,28 @@ def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pseudo-likelihood under a network trained on all documents."""
     docs = documents(spark, data_dir)
     return lm_scoring.score(docs, lm_scoring.train(docs))
+
+
+def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document fares in drawing a quarter of them towards the benchmark's texts."""
+    return resampling.rank(documents(spark, data_dir), benchmark(spark, data_dir))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets, and how many of them look live.
+
+    The documents name no owners, so each source counts as one, and its texts in one
+    language as a repository.
+    """
+    spans = credentials.scan(documents(spark, data_dir), owner="source", repository="lang")
+    base = F.filter("spans", lambda s: s["kind"] < len(credentials.BASE))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == credentials.KINDS.index(kind))).cast("long")
+    return spans.select(
+        "doc_id", *(count(kind).alias(f"n_{kind}") for kind in credentials.BASE),
+        F.sha2(credentials.listing(base), 256).alias("base_sha256"), credentials.listing(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each source, in every order of the filters."""
+    return filter_audit.audit(documents(spark, data_dir), labels(spark, data_dir))
