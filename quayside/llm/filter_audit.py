@@ -46,7 +46,7 @@ def failures(docs: DataFrame) -> DataFrame:
     few = F.col("n_words") < LEAST_WORDS
     repeated = 100 * F.col("n_distinct") < LEAST_DISTINCT * F.col("n_words")
     bits = [F.when(fails, 1 << i).otherwise(0) for i, fails in enumerate((few, repeated, F.col("capitals"), F.col("symbols")))]
-    return term_matrix.row_sums(stored(matrix, "term-matrix")).select(
+    return term_matrix.row_sums(matrix).select(
         "doc_id", "part", "digest", sum(bits[1:], bits[0]).alias("failed"))
 
 

@@ -28,15 +28,16 @@ def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(BENCHMARK).parquet(f"{data_dir}/benchmark.parquet")
 
 
-def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy", rows_per_file: int = 0) -> DataFrame:
     """`df` written to a new folder under the shared work folder and read back.
 
     Later steps then start from the files, so a lost executor never sends them
-    back to the work before this point, and that work runs once only.
+    back to the work before this point, and that work runs once only. Spark reads many
+    rows of a file at once, so very large rows need few `rows_per_file` (0: any number).
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
-    df.write.option("compression", compression).parquet(path)
+    df.write.option("compression", compression).option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
