@@ -2,7 +2,9 @@
 
 A track is every staging row with a vessel id, both coordinates and a time,
 keeping per vessel and second only the copy stored last (highest
-``ingest_seq``). All order-dependent work is bucketed in time (see
+``ingest_seq``). Pings are shuffled once, by vessel and time bucket, and in the
+same stage become *stays*: runs of neighbouring pings in one zone. Zone changes,
+visits and calls follow from the few stays. These too are bucketed in time (see
 ``sequence``), so one vessel with a large share of the rows is still spread
 over many tasks.
 
@@ -11,8 +13,8 @@ the refresh ran after every ping:
 
 * an arrival is a ping in a terminal zone whose zone differs (null-safely)
   from the vessel's previous ping; a vessel's first ping counts;
-* a terminal ping's *leg* is the number of the vessel's open-water pings
-  before it; the pings of one zone and leg form a *group*, which is *closed*
+* a terminal stay's *leg* is the number of the vessel's open-water stays
+  before it; the stays of one zone and leg form a *group*, which is *closed*
   once an open-water ping follows its last ping;
 * the departure of arrival ``a`` is the last time of the group of the
   vessel's next ping in ``a``'s zone, if that group is closed.
@@ -66,21 +68,40 @@ def track_pings(positions: DataFrame, bucket_seconds: int = TRACK_BUCKET_SECONDS
                  .where(F.col("_copy") == 1).drop("_copy"))
 
 
+def zone_stays(track: DataFrame) -> DataFrame:
+    """Runs of a vessel's neighbouring pings in one zone, cut at bucket ends.
+
+    Columns: mmsi, bucket, zone, ts (first ping) and last_ts. Computed where the
+    track's pings lie, without another shuffle.
+    """
+    in_bucket = Window.partitionBy("mmsi", "bucket").orderBy("ts")
+    goes_on = F.lag("ts").over(in_bucket).isNotNull() & F.lag("zone").over(in_bucket).eqNullSafe(F.col("zone"))
+    return (track.withColumn("_new", (~goes_on).cast("int"))
+            .withColumn("_stay", F.sum("_new").over(in_bucket))
+            .groupBy("mmsi", "bucket", "_stay", "zone")
+            .agg(F.min("ts").alias("ts"), F.max("ts").alias("last_ts"))
+            .select("mmsi", "bucket", "zone", "ts", "last_ts"))
+
+
 def annotate_track(track: DataFrame, sea: str = SEA_ZONE) -> DataFrame:
+    """The stays of ``track``, see ``annotate_stays``."""
+    return annotate_stays(zone_stays(track), sea)
+
+
+def annotate_stays(stays: DataFrame, sea: str = SEA_ZONE) -> DataFrame:
     """Add ``previous_zone``, ``is_first``, ``is_sea``, ``is_terminal``, ``leg`` and
-    ``total_sea`` (the vessel's open-water pings) to each track ping."""
+    ``total_sea`` (the vessel's open-water stays) to each stay."""
     sea_flag = is_sea(F.col("zone"), sea)
-    pings = track.withColumn("is_sea", sea_flag).withColumn("is_terminal",
-                                                             is_terminal(F.col("zone"), sea))
+    flagged = stays.withColumns({"is_sea": sea_flag, "is_terminal": is_terminal(F.col("zone"), sea)})
     local = Window.partitionBy("mmsi", "bucket").orderBy("ts")
     before = local.rowsBetween(Window.unboundedPreceding, -1)
-    pings = (pings
-             .withColumn("_lprev_zone", F.lag("zone").over(local))
-             .withColumn("_lhas_prev", F.lag("ts").over(local).isNotNull())
-             .withColumn("_lsea", F.coalesce(F.sum(F.col("is_sea").cast("long")).over(before),
-                                             F.lit(0))))
+    flagged = (flagged
+               .withColumn("_lprev_zone", F.lag("zone").over(local))
+               .withColumn("_lhas_prev", F.lag("ts").over(local).isNotNull())
+               .withColumn("_lsea", F.coalesce(F.sum(F.col("is_sea").cast("long")).over(before),
+                                               F.lit(0))))
     by_bucket = Window.partitionBy("mmsi").orderBy("bucket")
-    summary = (track.groupBy("mmsi", "bucket")
+    summary = (stays.groupBy("mmsi", "bucket")
                .agg(F.sum(sea_flag.cast("long")).alias("_n_sea"),
                     F.max(F.struct("ts", "zone")).alias("_last"))
                .select("mmsi", "bucket",
@@ -90,7 +111,7 @@ def annotate_track(track: DataFrame, sea: str = SEA_ZONE) -> DataFrame:
                        F.lag(F.col("_last")["zone"]).over(by_bucket).alias("_bprev_zone"),
                        F.lag("bucket").over(by_bucket).isNotNull().alias("_bhas_prev"),
                        F.sum("_n_sea").over(Window.partitionBy("mmsi")).alias("total_sea")))
-    return (pings.join(summary, ["mmsi", "bucket"])
+    return (flagged.join(summary, ["mmsi", "bucket"])
             .withColumn("previous_zone", F.when(F.col("_lhas_prev"), F.col("_lprev_zone"))
                         .otherwise(F.col("_bprev_zone")))
             .withColumn("is_first", ~F.col("_lhas_prev") & ~F.col("_bhas_prev"))
@@ -100,7 +121,7 @@ def annotate_track(track: DataFrame, sea: str = SEA_ZONE) -> DataFrame:
 
 
 def is_transition() -> Column:
-    """A ping whose zone differs null-safely from the previous ping, or a first ping."""
+    """A stay whose zone differs null-safely from the previous one, or a vessel's first stay."""
     return F.col("is_first") | ~F.col("zone").eqNullSafe(F.col("previous_zone"))
 
 
@@ -124,16 +145,28 @@ def zone_runs(annotated: DataFrame) -> DataFrame:
                        seconds_between(F.col("ts"), F.col("next_ts")).alias("run_seconds"))
 
 
-def pings_before_sea(annotated: DataFrame) -> DataFrame:
-    """Terminal pings followed, at any later time, by an open-water ping of the vessel."""
-    return (annotated.where(F.col("is_terminal") & (F.col("total_sea") > F.col("leg")))
-            .select("mmsi", "zone", "ts"))
+def pings_before_sea(track: DataFrame, sea: str = SEA_ZONE) -> DataFrame:
+    """Terminal pings of ``track`` followed, at any later time, by an open-water ping of the vessel."""
+    pings = track.select("mmsi", "zone", "ts")
+    last_sea = pings.where(is_sea(F.col("zone"), sea)).groupBy("mmsi").agg(F.max("ts").alias("_last_sea"))
+    return (pings.where(is_terminal(F.col("zone"), sea)).join(last_sea, "mmsi")
+            .where(F.col("ts") < F.col("_last_sea")).select("mmsi", "zone", "ts"))
 
 
 def last_seen_at_terminal(annotated: DataFrame) -> DataFrame:
     """Per vessel and terminal zone, the latest ping there later followed by open water."""
-    return (pings_before_sea(annotated).groupBy("mmsi", "zone")
-            .agg(F.max("ts").alias("last_seen")))
+    return (annotated.where(F.col("is_terminal") & (F.col("total_sea") > F.col("leg")))
+            .groupBy("mmsi", "zone").agg(F.max("last_ts").alias("last_seen")))
+
+
+def with_next_in_zone(terminal: DataFrame, column: str) -> DataFrame:
+    """Add ``next_`` + ``column``: its value at the vessel's next ping in the zone after a stay's first.
+
+    That ping is of the same stay unless the stay has only one.
+    """
+    following = bucketed_lead(terminal, ["mmsi", "zone"], "ts", [column])
+    return following.withColumn(f"next_{column}", F.when(F.col("last_ts") > F.col("ts"), F.col(column))
+                                .otherwise(F.col(f"next_{column}")))
 
 
 def port_calls(annotated: DataFrame) -> DataFrame:
@@ -142,13 +175,12 @@ def port_calls(annotated: DataFrame) -> DataFrame:
     Columns: mmsi, zone, arrival_ts, departure_ts (null while open), dwell_seconds.
     """
     terminal = annotated.where(F.col("is_terminal"))
-    with_next = bucketed_lead(terminal, ["mmsi", "zone"], "ts", ["leg"])
     groups = (terminal.groupBy("mmsi", "zone", "leg", "total_sea")
-              .agg(F.max("ts").alias("group_end"))
+              .agg(F.max("last_ts").alias("group_end"))
               .select("mmsi", "zone", F.col("leg").alias("next_leg"),
                       F.when(F.col("total_sea") > F.col("leg"), F.col("group_end"))
                       .alias("departure_ts")))
-    arrivals = with_next.where(is_transition()).select(
+    arrivals = with_next_in_zone(terminal, "leg").where(is_transition()).select(
         "mmsi", "zone", F.col("ts").alias("arrival_ts"), "next_leg")
     return (arrivals.join(groups, ["mmsi", "zone", "next_leg"], "left")
             .select("mmsi", "zone", "arrival_ts", "departure_ts",

@@ -17,7 +17,7 @@ from quayside.config import DISCOVERED_CITY, SEA_ZONE
 from quayside.functions.timecols import ntz
 from quayside.operators import tracks
 from quayside.operators.joins import insert_if_absent, upsert
-from quayside.operators.sequence import bucketed_last_before, bucketed_lead
+from quayside.operators.sequence import bucketed_last_before
 from quayside.sources.tables import PORT_CALL_COLUMNS
 
 # Number of hash buckets used to number new rows without a global sort.
@@ -178,7 +178,7 @@ def daily_refresh(calls: DataFrame, annotated: DataFrame, first_day: dt.date,
         run_of(F.col("arrival_ts")).alias("processed_at"))
     everything = calls.select(*PORT_CALL_COLUMNS).unionByName(new)
 
-    # s for every terminal ping: the vessel's first open-water ping after it, or a
+    # s for every terminal stay: the vessel's first open-water ping after it, or a
     # far-future mark when none follows (then the call never closes)
     never = F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")
     sea_ts = F.when(F.col("is_sea"), F.col("ts"))
@@ -189,22 +189,22 @@ def daily_refresh(calls: DataFrame, annotated: DataFrame, first_day: dt.date,
 
     # p: the first ping in the call's zone strictly after the arrival. A new call
     # starts at a ping, so p is simply its next ping in the zone, read in place.
-    after_arrival = bucketed_lead(terminal, ["mmsi", "zone"], "ts", ["s_ts"])
+    after_arrival = tracks.with_next_in_zone(terminal, "s_ts")
     new_closing = (after_arrival.where(tracks.is_transition())
                    .join(new.select("call_id", "mmsi", F.col("arrival_ts").alias("ts")),
                          ["mmsi", "ts"])
                    .select("call_id", "mmsi", "zone", F.col("next_s_ts").alias("s_ts")))
 
-    # Stored open calls may start between pings: an as-of search over the pings of
-    # their vessel and zone after the earliest such arrival.
+    # Stored open calls may start between pings: an as-of search for the first stay of
+    # their vessel and zone that ends after the arrival.
     stored_open = calls.where(F.col("departure_ts").isNull()).select(
         "call_id", "mmsi", "zone", F.col("arrival_ts").alias("t"), F.lit(1).alias("kind"),
         F.lit(None).cast("timestamp_ntz").alias("ref_sea"))
     since = stored_open.groupBy("mmsi", "zone").agg(F.min("t").alias("_since"))
     pings = (terminal.join(since, ["mmsi", "zone"])
-             .where(F.col("ts") > F.col("_since"))
+             .where(F.col("last_ts") > F.col("_since"))
              .select(F.lit(None).cast("long").alias("call_id"), "mmsi", "zone",
-                     F.col("ts").alias("t"), F.lit(0).alias("kind"),
+                     F.col("last_ts").alias("t"), F.lit(0).alias("kind"),
                      F.col("s_ts").alias("ref_sea")))
     probe = stored_open.unionByName(pings).withColumn("bucket", F.to_date("t"))
     stored_closing = (bucketed_last_before(probe, ["mmsi", "zone"], ["t", "kind"], "ref_sea",
@@ -223,7 +223,7 @@ def daily_refresh(calls: DataFrame, annotated: DataFrame, first_day: dt.date,
 
     # departure: end of the last visit group in the zone with leg <= S's leg
     groups = (annotated.where(F.col("is_terminal")).groupBy("mmsi", "zone", "leg")
-              .agg(F.max("ts").alias("group_end"))
+              .agg(F.max("last_ts").alias("group_end"))
               .select(F.lit(None).cast("long").alias("call_id"), "mmsi", "zone",
                       F.col("leg").alias("l"), F.lit(0).alias("kind"), "group_end"))
     asks = limits.select("call_id", "mmsi", "zone", F.col("s_leg").alias("l"),

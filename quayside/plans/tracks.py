@@ -17,30 +17,21 @@ from quayside.operators import kpis, quality, tracks, warehouse
 from quayside.session import work_dir
 from quayside.sources.staging import read_staging, scan_range, write_by_month
 from quayside.sources.tables import POSITION_COLUMNS, Tables
-from quayside.sources.warehouse import save_bucketed, write_and_read
+from quayside.sources.warehouse import write_and_read
 
 CALL_COLUMNS = ["mmsi", "zone", "arrival_ts", "departure_ts", "dwell_seconds"]
 
 
-def stored_track(spark: SparkSession, positions: DataFrame,
-                 bucket_seconds: int = TRACK_BUCKET_SECONDS) -> DataFrame:
-    """Deduplicated track written once as a table bucketed by (mmsi, bucket).
-
-    Every later step (bucket summaries, zone runs, departures) reads it in
-    place, so the pings are shuffled exactly once per job.
-    """
-    return save_bucketed(spark, tracks.track_pings(positions, bucket_seconds),
-                         work_dir(spark, "track"), ["mmsi", "bucket"], ["mmsi", "bucket", "ts"])
-
-
 def annotated_positions(spark: SparkSession, positions: DataFrame,
                         bucket_seconds: int = TRACK_BUCKET_SECONDS) -> DataFrame:
-    """The annotated track (previous zone, legs, open-water totals), written in the
-    same bucketed layout so jobs that read it from many branches find the
-    windows already computed."""
-    annotated = tracks.annotate_track(stored_track(spark, positions, bucket_seconds))
-    return save_bucketed(spark, annotated, work_dir(spark, "annotated"), ["mmsi", "bucket"],
-                         ["mmsi", "bucket", "ts"])
+    """The annotated stays of every vessel (previous zone, legs, open-water totals).
+
+    They are stored, as jobs read them from many branches. The pings themselves are
+    shuffled once and never written.
+    """
+    stays = write_and_read(spark, tracks.zone_stays(tracks.track_pings(positions, bucket_seconds)),
+                           work_dir(spark, "stays"))
+    return write_and_read(spark, tracks.annotate_stays(stays), work_dir(spark, "annotated"))
 
 
 def annotated_track(spark: SparkSession, data_dir: str,
@@ -112,7 +103,7 @@ def zone_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pings_before_sea(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terminal pings that the vessel later follows with an open-water ping."""
-    return tracks.pings_before_sea(annotated_track(spark, data_dir))
+    return tracks.pings_before_sea(tracks.track_pings(Tables(spark, data_dir).positions))
 
 
 def last_seen_at_terminal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,8 +201,9 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_gps_outliers(spark: SparkSession, data_dir: str, max_knots: float = 60.0) -> DataFrame:
     """The cleaned track without GPS bounces (pings only reachable above ``max_knots``)."""
-    track = stored_track(spark, Tables(spark, data_dir).positions)
-    return tracks.drop_position_jumps(track, max_knots).select(*POSITION_COLUMNS)
+    track = tracks.track_pings(Tables(spark, data_dir).positions)
+    stored = write_and_read(spark, track, work_dir(spark, "track"))
+    return tracks.drop_position_jumps(stored, max_knots).select(*POSITION_COLUMNS)
 
 
 def terminal_transfers(spark: SparkSession, data_dir: str) -> DataFrame:

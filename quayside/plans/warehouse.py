@@ -10,15 +10,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.config import STAGING_CLOCK, TERMINAL_SEED, WAREHOUSE_CLOCK
 from quayside.functions.timecols import ntz
-from quayside.operators import kpis, quality, tracks, warehouse
-from quayside.plans import reports
+from quayside.operators import ingest, quality, tracks, warehouse
+from quayside.plans import reports, upkeep
 from quayside.plans import tracks as track_jobs
 from quayside.session import work_dir
 from quayside.sources.staging import read_staging, write_by_month
-from quayside.sources.tables import POSITION_COLUMNS, TERMINALS, Tables
+from quayside.sources.tables import PORT_CALL_COLUMNS, POSITION_COLUMNS, TERMINALS, Tables
+from quayside.sources.versions import VersionedTables
 from quayside.sources.warehouse import write_and_read, write_table
 
 
@@ -93,15 +95,8 @@ def run_refresh(spark: SparkSession, tables: Tables, as_of: str, root: str) -> d
 def materialize(spark: SparkSession, calls: DataFrame, vessels: DataFrame,
                 terminals: DataFrame, as_of: str, root: str) -> dict[str, DataFrame]:
     """Store the dashboard's port-times and terminal-comparison results at one clock."""
-    clock = ntz(as_of)
-    times = kpis.port_times(calls, vessels, terminals, clock) \
-        .withColumn("computed_at", clock)
-    dwell = kpis.terminal_dwell(calls).withColumn("computed_at", clock)
-    rounded = kpis.port_times_rounded(calls, vessels, terminals, clock)
-    scorecard = kpis.terminal_scorecard(rounded).withColumn("computed_at", clock)
     out = {}
-    for name, df in (("port_times", times), ("terminal_dwell", dwell),
-                     ("terminal_scorecard", scorecard)):
+    for name, df in upkeep.kpi_snapshots(calls, vessels, terminals, ntz(as_of)).items():
         write_table(df, f"{root}/{name}")
         out[name] = spark.read.schema(df.schema).parquet(f"{root}/{name}")
     return out
@@ -166,3 +161,53 @@ def incremental_refresh_daily(spark: SparkSession, data_dir: str,
     return warehouse.daily_refresh(calls, annotated, dt.date.fromisoformat(first_day),
                                    dt.date.fromisoformat(last_day),
                                    warehouse.max_id(spark, calls))
+
+
+def published_warehouse(spark: SparkSession, data_dir: str, root: str) -> VersionedTables:
+    """The warehouse versions under ``root``. Where there are none yet, the first one is
+    the stored fact after one refresh for each day of the staged history."""
+    t = Tables(spark, data_dir)
+    clock = ntz(STAGING_CLOCK)
+    whole = {"vessels": t.vessels, "terminals": t.terminals, "port_calls": t.port_calls}
+    snapshots = upkeep.kpi_snapshots(t.port_calls, t.vessels, t.terminals, clock)
+    tables = VersionedTables(spark, root, {
+        **upkeep.WAREHOUSE, "rejects": upkeep.REJECTS, **{n: df.schema for n, df in snapshots.items()}})
+    if tables.current() is None:
+        calls = write_and_read(spark, incremental_refresh_daily(spark, data_dir).select(*PORT_CALL_COLUMNS),
+                               work_dir(spark, "first_calls"))
+        vessels = warehouse.upsert_vessels(t.vessels, quality.drop_ghost_pings(t.positions), clock)
+        whole = {"vessels": vessels, "terminals": discover_terminals(spark, data_dir), "port_calls": calls}
+        snapshots = upkeep.kpi_snapshots(calls, vessels, whole["terminals"], clock)
+        upkeep.start(tables, t.positions, "", rejects=spark.createDataFrame([], upkeep.REJECTS), **whole, **snapshots)
+    return tables
+
+
+def refresh_day(spark: SparkSession, data_dir: str, tables: VersionedTables, day: dt.date) -> None:
+    """Ingest the feed messages received on ``day``, refresh the current version with
+    them, and publish the next one. The clock is the midnight that ends the day."""
+    t = Tables(spark, data_dir)
+    clock = ntz(dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
+    received = t.ais_feed.where((F.col("received_at") >= ntz(dt.datetime.combine(day, dt.time())))
+                                & (F.col("received_at") < clock))
+    accepted, rejected = ingest.split_feed(received, t.geofences, t.excluded_vessels)
+    draft = tables.begin()
+    draft.write("rejects", rejected)
+    current = upkeep.refresh(draft, accepted, t.positions, clock)
+    for name, df in upkeep.kpi_snapshots(current["port_calls"], current["vessels"], current["terminals"], clock).items():
+        draft.write(name, df)
+    draft.publish(day.isoformat())
+
+
+def advance_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One refresh for each day on which feed messages were received, each from the
+    version before it; returns the port calls of the last version.
+
+    With the ``root`` of earlier runs, only the days after the last published one are
+    refreshed, so a stopped run goes on where it was.
+    """
+    tables = published_warehouse(spark, data_dir, root or work_dir(spark, "versions"))
+    received = Tables(spark, data_dir).ais_feed.select(F.to_date("received_at").alias("day")).distinct()
+    for day in sorted(r.day for r in received.collect()):
+        if day.isoformat() > tables.current().label:
+            refresh_day(spark, data_dir, tables, day)
+    return tables.read("port_calls")

@@ -8,8 +8,6 @@ complete snapshot, and a failed write leaves the previous version intact.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -24,18 +22,3 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` at ``path`` and return the stored rows, cutting the lineage."""
     write_table(df, path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def save_bucketed(spark: SparkSession, df: DataFrame, path: str, by: list[str],
-                  sort_by: list[str], buckets: int | None = None) -> DataFrame:
-    """Store ``df`` as a table bucketed by ``by`` and return it.
-
-    Later windows, aggregates and joins keyed by ``by`` (or a superset) read
-    the buckets in place, with no shuffle, however many times the table is
-    read. The bucket count defaults to the session's shuffle partitions.
-    """
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = f"quayside_{uuid.uuid4().hex}"
-    (df.write.bucketBy(n, *by).sortBy(*sort_by).option("path", path)
-       .mode("overwrite").saveAsTable(name))
-    return spark.table(name)

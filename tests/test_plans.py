@@ -42,12 +42,12 @@ def test_scan_pushes_filters_and_prunes_columns(spark, small_dir):
         in text
 
 
-def test_stored_track_is_never_reshuffled(spark, small_dir):
-    annotated = track_jobs.annotated_positions(spark, Tables(spark, small_dir).positions)
-    text = plan(tracks.port_calls(annotated))
-    assert "REPARTITION_BY_COL" not in text
-    assert re.search(r"Exchange hashpartitioning\(mmsi#\d+L?, bucket#", text) is None
-    no_slow_operators(text)
+def test_pings_are_shuffled_once_and_never_stored(spark, small_dir):
+    positions = Tables(spark, small_dir).positions
+    assert plan(tracks.zone_stays(tracks.track_pings(positions))).count("Exchange") == 1
+    stored = track_jobs.annotated_positions(spark, positions)
+    assert stored.count() < positions.count() / 2
+    no_slow_operators(plan(tracks.port_calls(stored)))
 
 
 def test_range_scan_reads_only_overlapping_months(spark, small_dir):

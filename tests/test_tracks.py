@@ -141,7 +141,8 @@ def test_duplicate_copies_and_incomplete_rows(spark):
     df = spark.createDataFrame(rows, "ingest_seq long, mmsi string, ship_name string, "
                                      "zone string, lat int, lon int, ts timestamp_ntz") \
         .select(*[F.col(f.name).cast(f.dataType) for f in POSITIONS.fields])
-    annotated = tracks.annotate_track(tracks.track_pings(df))
-    assert sorted(r.ingest_seq for r in annotated.collect()) == [1, 3, 6, 7]
+    track = tracks.track_pings(df)
+    assert sorted(r.ingest_seq for r in track.collect()) == [1, 3, 6, 7]
+    annotated = tracks.annotate_track(track)
     # a one-ping visit stays open until a later visit to the same zone closes it
     assert as_calls(tracks.port_calls(annotated).collect()) == {9: [("V", 3, None)]}
