@@ -49,6 +49,19 @@ def port_times(calls: DataFrame, vessels: DataFrame, terminals: DataFrame, as_of
         .otherwise(F.lit(STATUS_DEPARTED)).alias("status"))
 
 
+def call_times(calls: DataFrame, names: DataFrame, terminals: DataFrame, as_of: Column,
+               overstay_hours: float = OVERSTAY_HOURS) -> DataFrame:
+    """Time in port of calls without ids; a zone that has no terminal is shown by its code."""
+    named = _with_names(calls, names, terminals)
+    secs = _dwell_seconds(as_of)
+    return named.select(
+        "mmsi", "ship_name", "zone", F.coalesce("terminal", "zone").alias("terminal"), "arrival_ts",
+        "departure_ts", secs.alias("dwell_seconds"), hours_of(secs).alias("hours"),
+        (secs > F.lit(int(overstay_hours * 3600))).alias("overstay"),
+        F.when(F.col("departure_ts").isNull(), F.lit(STATUS_IN_PORT))
+        .otherwise(F.lit(STATUS_DEPARTED)).alias("status"))
+
+
 def port_times_rounded(calls: DataFrame, vessels: DataFrame, terminals: DataFrame,
                        as_of: Column, overstay_hours: float = OVERSTAY_HOURS_HISTORY) -> DataFrame:
     """Every stored call, every zone, with rounded hours; the flag uses unrounded time."""

@@ -28,7 +28,7 @@ from quayside.session import work_dir
 from quayside.sources.feed import AIS_FEED
 from quayside.sources.staging import MONTH, with_month
 from quayside.sources.tables import PORT_CALLS, POSITION_COLUMNS, POSITIONS, TERMINALS, VESSELS
-from quayside.sources.versions import Draft, VersionedTables
+from quayside.sources.versions import Draft, VersionedTables, newest
 from quayside.sources.warehouse import write_and_read
 
 STAYS = StructType([StructField("mmsi", StringType()), StructField("bucket", LongType()),
@@ -42,6 +42,9 @@ STAGING = StructType([*POSITIONS.fields, StructField(MONTH, StringType())])
 REJECTS = StructType([*[f for f in AIS_FEED.fields if f.name != "receiver"],
                       StructField("reason", StringType())])
 
+CALLS = StructType([*[f for f in PORT_CALLS.fields if f.name not in ("call_id", "processed_at")],
+                    StructField("dwell_seconds", LongType())])
+
 #: Tables that every batch keeps, whatever is derived from them.
 KEPT = {"staging": STAGING, "stays": STAYS, "names": NAMES}
 WAREHOUSE = {**KEPT, "vessels": VESSELS, "terminals": TERMINALS, "port_calls": PORT_CALLS}
@@ -92,17 +95,38 @@ def keep_names(draft: Draft, rows: DataFrame) -> DataFrame:
     return draft.write("names", last.select("mmsi", "last.*"))
 
 
+def keep_history(draft: Draft, history: DataFrame) -> DataFrame:
+    """Store and return the stays of the positions from before the first version, and no staging rows."""
+    draft.write("staging", with_month(history.limit(0)), partition_by=MONTH)
+    return draft.write_changes("stays", tracks.zone_stays(tracks.track_pings(history)), ["mmsi", "bucket"])
+
+
 def start(tables: VersionedTables, history: DataFrame, label: str, **whole: DataFrame) -> None:
     """Publish the first version: the stays and names of ``history``, and the tables given whole."""
     draft = tables.begin()
-    draft.write("staging", with_month(history.limit(0)), partition_by=MONTH)
-    draft.write_changes("stays", tracks.zone_stays(tracks.track_pings(history)), ["mmsi", "bucket"])
+    keep_history(draft, history)
     keep_names(draft, history)
     for name, df in whole.items():
         draft.write(name, df)
     draft.publish(label)
 
 
+def keep_calls(draft: Draft, new: DataFrame, stays: DataFrame) -> DataFrame:
+    """Derive the calls of the vessels in ``new`` from their stays again; returns all current calls.
+
+    A vessel left without calls gets a row without an arrival, which replaces those it had.
+    """
+    vessels = tracks.complete_pings(new).select("mmsi").distinct()
+    annotated = annotated_stays(draft.tables.spark, stays.join(vessels, "mmsi", "left_semi"))
+    calls = vessels.join(tracks.port_calls(annotated), "mmsi", "left")
+    return draft.write_changes("calls", calls, ["mmsi"]).where(F.col("arrival_ts").isNotNull())
+
+
+def current_calls(tables: VersionedTables) -> DataFrame:
+    """The calls of the current version, as kept by ``keep_calls``."""
+    return newest(tables.log("calls"), ["mmsi"]).where(F.col("arrival_ts").isNotNull())
+
+
 def refresh(draft: Draft, rows: DataFrame, history: DataFrame, as_of: Column) -> dict[str, DataFrame]:
     """One warehouse refresh of the current version with new staging rows.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.sources.tables import POSITIONS
+from quayside.sources.versions import Draft, VersionedTables
 
 BATCH = "batch_id"
 
@@ -41,6 +42,26 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], ch
     return writer.start()
 
 
+def run_versions(stream: DataFrame, tables: VersionedTables, step: Callable[[Draft, DataFrame], None],
+                 checkpoint: str, available_now: bool = True,
+                 processing_time: str | None = None) -> StreamingQuery:
+    """Start ``step`` on every micro-batch and publish what it writes as one version.
+
+    A batch that was published before its progress was noted is not run again, and one
+    that was stopped halfway starts anew. So each ``checkpoint`` belongs to the
+    versions of one folder: with a new one the folder must be new, too.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        current = tables.current()
+        if current and current.label.isdigit() and int(current.label) >= batch_id:
+            return
+        draft = tables.begin()
+        step(draft, batch)
+        draft.publish(str(batch_id))
+
+    return run_batches(stream, handle, checkpoint, available_now, processing_time)
+
+
 def overwrite_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` replacing only the partitions it contains (batch-keyed, replay-safe).
 

@@ -6,9 +6,9 @@
   recorded as tombstones, so each batch only looks up its own keys in the
   day partitions it touches and never rewrites stored rows. Reading the
   result is the log minus the tombstones.
-* ``maintain_calls``: each batch appends its rows to a position log
-  partitioned by vessel bucket, re-sorts the full track of only the vessels
-  in the batch, and rewrites their port calls; other vessels are untouched.
+* ``maintain_calls``: each batch re-reads the pings of the vessel-days that it
+  touches, and derives the port calls of its vessels again (see
+  ``plans.upkeep``); other vessels are untouched.
 * ``last_positions`` and ``pings_per_hour``: streaming aggregations whose state
   lives in the checkpoint; each batch stores the complete (small) result
   under its batch id.
@@ -23,11 +23,11 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StructField, Stru
 
 from quayside.functions.timecols import trunc_hour
 from quayside.operators import tracks
+from quayside.plans import upkeep
 from quayside.sources.tables import POSITION_COLUMNS, POSITIONS
-from quayside.streaming.common import BATCH, overwrite_batch, path_exists, run_batches
-
-VESSEL_BUCKETS = 64
-CALL_COLUMNS = ["mmsi", "zone", "arrival_ts", "departure_ts", "dwell_seconds"]
+from quayside.sources.versions import Draft, VersionedTables
+from quayside.streaming.common import (BATCH, overwrite_batch, path_exists, run_batches,
+                                       run_versions)
 
 # Layouts of the stored logs, read with explicit schemas so that a batch that
 # wrote no rows (an empty partition folder) never breaks a later read.
@@ -40,10 +40,6 @@ def _keyed() -> F.Column:
     return F.col("mmsi").isNotNull() & F.col("ts").isNotNull()
 
 
-def vessel_bucket(buckets: int = VESSEL_BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64("mmsi"), F.lit(buckets)).cast("int")
-
-
 def _distinct_values(df: DataFrame, column: str) -> list:
     """Distinct values of a low-cardinality column of one micro-batch (days, buckets)."""
     return [r[0] for r in df.select(column).distinct().collect()]
@@ -89,36 +85,22 @@ def read_deduplicated(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- calls per vessel
 
+def call_tables(spark: SparkSession, out: str) -> VersionedTables:
+    return VersionedTables(spark, out, {**upkeep.KEPT, "calls": upkeep.CALLS})
+
+
 def maintain_calls(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
-                   available_now: bool = True, buckets: int = VESSEL_BUCKETS) -> StreamingQuery:
-    log_path, calls_path = f"{out}/positions", f"{out}/calls"
+                   available_now: bool = True) -> StreamingQuery:
+    history = spark.createDataFrame([], POSITIONS)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.select(*POSITION_COLUMNS).withColumn("vbucket", vessel_bucket(buckets))
-                .withColumn(BATCH, F.lit(batch_id)))
-        overwrite_batch(rows, log_path, ["vbucket", BATCH])
-        touched = rows.where(F.col("mmsi").isNotNull()).select("mmsi", "vbucket").distinct()
-        hit = _distinct_values(touched, "vbucket")
-        if not hit:
-            return
-        history = (spark.read.parquet(log_path)
-                   .where(F.col("vbucket").isin(hit) & (F.col(BATCH) <= batch_id))
-                   .join(touched.select("mmsi"), "mmsi", "left_semi")
-                   .select(*POSITION_COLUMNS))
-        fresh = (tracks.port_calls(tracks.annotate_track(tracks.track_pings(history)))
-                 .withColumn("vbucket", vessel_bucket(buckets)).select(*CALL_COLUMNS, "vbucket"))
-        if path_exists(spark, calls_path):
-            kept = (spark.read.parquet(calls_path).where(F.col("vbucket").isin(hit))
-                    .join(touched.select("mmsi"), "mmsi", "left_anti")
-                    .select(*CALL_COLUMNS, "vbucket"))
-            fresh = kept.unionByName(fresh).checkpoint()
-        overwrite_batch(fresh, calls_path, ["vbucket"])
-
-    return run_batches(stream, handle, checkpoint, available_now)
+    def step(draft: Draft, batch: DataFrame) -> None:
+        upkeep.keep_calls(draft, *upkeep.keep_positions(draft, batch, history))
+
+    return run_versions(stream, call_tables(spark, out), step, checkpoint, available_now)
 
 
 def read_calls(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/calls").select(*CALL_COLUMNS)
+    return upkeep.current_calls(call_tables(spark, out))
 
 
 # ---------------------------------------------------------------- aggregates

@@ -1,17 +1,9 @@
 """The warehouse refresh run on each micro-batch of streamed staging rows.
 
-Open calls are the state carried between batches. Each batch:
-
-1. appends its rows to a position log partitioned by vessel bucket;
-2. reads the full history of only the vessels in the batch;
-3. registers their names and any unseen zones in the dimensions, before
-   any call can refer to them;
-4. inserts their new arrivals and closes their departures;
-5. rewrites just the vessel buckets it touched.
-
-Every step is idempotent, so a batch replayed after a failure converges to
-the same state. Call ids stay unique because new ids start above the
-largest stored id.
+Open calls are carried from batch to batch in the published versions of the warehouse
+(see ``plans.upkeep``). Each batch stores its rows, registers vessels and zones before
+any call refers to them, inserts new arrivals, closes departures, and publishes all
+tables together. A job stopped at any point goes on from the last published version.
 """
 
 from __future__ import annotations
@@ -25,10 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.timecols import ntz
-from quayside.operators import quality, tracks, warehouse
-from quayside.sources.tables import PORT_CALL_COLUMNS, POSITION_COLUMNS
-from quayside.streaming.common import BATCH, overwrite_batch, path_exists, run_batches
-from quayside.streaming.positions import VESSEL_BUCKETS, vessel_bucket
+from quayside.operators import quality
+from quayside.plans import upkeep
+from quayside.sources.tables import POSITIONS
+from quayside.sources.versions import Draft, VersionedTables
+from quayside.streaming.common import run_versions
 
 Clock = Callable[[DataFrame, int], str]
 
@@ -52,63 +45,24 @@ def latest_ts_clock(batch: DataFrame, batch_id: int) -> str:
 
 
 def read_state(spark: SparkSession, out: str) -> WarehouseState:
-    return WarehouseState(
-        spark.read.parquet(f"{out}/vessels").select("mmsi", "ship_name", "inserted_at"),
-        spark.read.parquet(f"{out}/terminals").select("zone", "terminal", "city"),
-        spark.read.parquet(f"{out}/calls").select(*PORT_CALL_COLUMNS))
+    tables = VersionedTables(spark, out, upkeep.WAREHOUSE)
+    return WarehouseState(*map(tables.read, ("vessels", "terminals", "port_calls")))
 
 
 def refresh_stream(spark: SparkSession, stream: DataFrame, base: WarehouseState, out: str,
                    checkpoint: str, clock: Clock = wall_clock, available_now: bool = True,
-                   buckets: int = VESSEL_BUCKETS) -> StreamingQuery:
-    log_path = f"{out}/positions"
-    vessels_path, terminals_path, calls_path = f"{out}/vessels", f"{out}/terminals", f"{out}/calls"
-
-    def seed() -> None:
-        overwrite_batch(base.vessels.withColumn("vbucket", vessel_bucket(buckets)),
-                        vessels_path, ["vbucket"])
-        base.terminals.write.mode("overwrite").parquet(terminals_path)
-        overwrite_batch(base.calls.withColumn("vbucket", vessel_bucket(buckets)),
-                        calls_path, ["vbucket"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not path_exists(spark, calls_path):
-            seed()
-        as_of = ntz(clock(batch, batch_id))
-        rows = (batch.select(*POSITION_COLUMNS).withColumn("vbucket", vessel_bucket(buckets))
-                .withColumn(BATCH, F.lit(batch_id)))
-        overwrite_batch(rows, log_path, ["vbucket", BATCH])
-        touched = rows.where(F.col("mmsi").isNotNull()).select("mmsi", "vbucket").distinct()
-        hit = [r[0] for r in touched.select("vbucket").distinct().collect()]
-        if not hit:
-            return
-        history = (spark.read.parquet(log_path)
-                   .where(F.col("vbucket").isin(hit) & (F.col(BATCH) <= batch_id))
-                   .join(touched.select("mmsi"), "mmsi", "left_semi").select(*POSITION_COLUMNS))
-        cleaned = quality.clean_staging(history)
-
-        # dimensions first, so no new call refers to an unknown vessel or zone
-        stored_vessels = spark.read.parquet(vessels_path).where(F.col("vbucket").isin(hit)) \
-            .select("mmsi", "ship_name", "inserted_at")
-        vessels = (warehouse.upsert_vessels(stored_vessels, cleaned, as_of)
-                   .withColumn("vbucket", vessel_bucket(buckets)).checkpoint())
-        overwrite_batch(vessels, vessels_path, ["vbucket"])
-        terminals = warehouse.discover_terminals(spark.read.parquet(terminals_path),
-                                                 warehouse.observed_zones(cleaned)).checkpoint()
-        terminals.write.mode("overwrite").parquet(terminals_path)
-
-        stored_calls = spark.read.parquet(calls_path)
-        base_id = warehouse.max_id(spark, stored_calls)
-        in_buckets = stored_calls.where(F.col("vbucket").isin(hit)).select(*PORT_CALL_COLUMNS)
-        mine = in_buckets.join(touched.select("mmsi"), "mmsi", "left_semi")
-        others = in_buckets.join(touched.select("mmsi"), "mmsi", "left_anti")
-        annotated = tracks.annotate_track(tracks.track_pings(cleaned))
-        refreshed = warehouse.refresh_calls(mine, annotated, as_of, base_id)
-        calls = (others.unionByName(refreshed).withColumn("vbucket", vessel_bucket(buckets))
-                 .checkpoint())
-        overwrite_batch(calls, calls_path, ["vbucket"])
-
-    return run_batches(stream, handle, checkpoint, available_now)
+                   processing_time: str = "5 minutes") -> StreamingQuery:
+    """Refresh the warehouse, which begins as ``base``, with every micro-batch."""
+    tables = VersionedTables(spark, out, upkeep.WAREHOUSE)
+    history = spark.createDataFrame([], POSITIONS)
+    if tables.current() is None:
+        upkeep.start(tables, history, "", vessels=base.vessels, terminals=base.terminals,
+                     port_calls=base.calls)
+
+    def step(draft: Draft, batch: DataFrame) -> None:
+        upkeep.refresh(draft, batch, history, ntz(clock(batch, draft.version.number)))
+
+    return run_versions(stream, tables, step, checkpoint, available_now, processing_time)
 
 
 def dimension_audit(state: WarehouseState, stored_calls: DataFrame | None = None) -> DataFrame:
