@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from quayside.config import (LONG_WAIT_HOURS, OVERSTAY_HOURS, OVERSTAY_HOURS_HISTORY,
                              RECENT_HOURS, SEA_ZONE, STATUS_DEPARTED, STATUS_IN_PORT)
 from quayside.functions.timecols import (ceil_hour, hours_of, minus_hours, round_hours,
-                                         round_ratio_2, seconds_between, trunc_hour)
+                                         round_ratio_2, seconds_between, seconds_interval,
+                                         trunc_hour)
+from quayside.operators.sequence import bucketed_lead, bucketed_running_sum
 
 
 def not_sea(zone: Column, sea: str = SEA_ZONE) -> Column:
@@ -280,6 +282,88 @@ def occupancy_timeline(calls: DataFrame, as_of: Column, sea: str = SEA_ZONE) ->
                            F.sum("_d").over(running).cast("long").alias("vessels_in_port"))
 
 
+def berth_overlap(calls: DataFrame, capacity: DataFrame, as_of: Column, sea: str = SEA_ZONE) -> DataFrame:
+    """Per terminal zone and hour, the most calls present at one moment, against the berths.
+
+    Arrivals and ends are swept in order of time. The count that holds from one such
+    moment to the next belongs to every hour in between, so that hours in which nothing
+    happens are there as well. A call that ends when another begins doesn't overlap it.
+    """
+    end = F.coalesce(F.col("departure_ts"), as_of)
+    present = calls.where(not_sea(F.col("zone"), sea) & (end > F.col("arrival_ts")))
+    moments = (present.select("zone", F.col("arrival_ts").alias("ts"), F.lit(1).alias("change"))
+               .unionByName(present.select("zone", end.alias("ts"), F.lit(-1).alias("change")))
+               .groupBy("zone", "ts").agg(F.sum("change").alias("change"))
+               .withColumn("bucket", F.to_date("ts")))
+    counted = bucketed_lead(bucketed_running_sum(moments, ["zone"], "ts", "change", "calls"), ["zone"], "ts", [])
+    hours = F.sequence(trunc_hour(F.col("ts")), trunc_hour(F.col("next_ts") - seconds_interval(1)),
+                       F.expr("INTERVAL 1 HOUR"))
+    peaks = (counted.where("calls > 0").select("zone", "calls", F.explode(hours).alias("hour_start"))
+             .groupBy("zone", "hour_start").agg(F.max("calls").alias("peak_calls")))
+    return peaks.join(capacity, "zone", "left").select(
+        "zone", "hour_start", "peak_calls", "berths",
+        F.when(F.col("berths") > 0, F.col("peak_calls") / F.col("berths")).alias("load"))
+
+
+#: Known calls of a vessel, in one zone or at all, that weigh as much as what is usual for others.
+USUAL_CALLS = 5
+
+
+def predict_dwell(calls: DataFrame, learn_until: Column, sea: str = SEA_ZONE) -> DataFrame:
+    """How many hours each call that arrives from ``learn_until`` on will last.
+
+    Learned from the calls that had departed before. The median dwell of the zone, or of
+    all calls where the zone has none, is drawn towards the vessel's own median there the
+    more of its calls are known. Medians merge from sketches, so that no zone or vessel
+    has to fit into one task.
+    """
+    terminal = calls.where(not_sea(F.col("zone"), sea)).withColumn(
+        "actual_hours", hours_of(seconds_between(F.col("arrival_ts"), F.col("departure_ts"))))
+    known = terminal.where(F.col("departure_ts") < learn_until)
+    median = F.percentile_approx("actual_hours", 0.5, 10_000)
+    overall = known.agg(median.alias("_all"))
+    zones = known.groupBy("zone").agg(median.alias("_zone"))
+    own = known.groupBy("mmsi", "zone").agg(median.alias("_own"), F.count("*").alias("_n"))
+    usual = F.coalesce("_zone", "_all", F.lit(0.0))
+    share = F.coalesce(F.col("_n") / (F.col("_n") + USUAL_CALLS), F.lit(0.0))
+    asked = terminal.where(F.col("arrival_ts") >= learn_until)
+    return (asked.join(own, ["mmsi", "zone"], "left").join(zones, "zone", "left")
+            .join(F.broadcast(overall), F.lit(True), "left")  # one row
+            .select("call_id", "mmsi", "zone", "arrival_ts",
+                    F.greatest(usual + share * (F.coalesce("_own", usual) - usual), F.lit(0.0))
+                    .alias("predicted_hours"), "actual_hours"))
+
+
+def compare_calls(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per zone of the calls ``before``, how many calls and mean hours there were and are."""
+    def figures(calls: DataFrame, name: str) -> DataFrame:
+        return calls.groupBy("zone").agg(
+            F.count("*").alias(f"calls_{name}"),
+            (F.sum("dwell_seconds") / F.count("dwell_seconds") / F.lit(3600.0)).alias(f"mean_hours_{name}"))
+    return figures(before, "before").join(figures(after, "after"), "zone", "left").select(
+        "zone", "calls_before", F.coalesce("calls_after", F.lit(0)).alias("calls_after"),
+        "mean_hours_before", "mean_hours_after")
+
+
+def terminal_panel(zones: DataFrame, track: DataFrame, calls: DataFrame, as_of: Column,
+                   hours: float = RECENT_HOURS) -> DataFrame:
+    """One row for each of ``zones`` with its vessels, recent pings, calls, occupancy and dwell."""
+    recent = F.col("ts") > minus_hours(as_of, hours)
+    last = track.groupBy("mmsi").agg(F.max(F.struct("ts", "zone")).alias("last")).select("last.*")
+    vessels = last.where(recent).groupBy("zone").agg(F.count("*").alias("vessels_on_map"))
+    pings = track.where(recent).groupBy("zone").agg(F.count("*").alias("pings_24h"))
+    counted = calls.groupBy("zone").agg(
+        F.count("*").alias("total_calls"), F.count("departure_ts").alias("closed_calls"),
+        (F.sum("dwell_seconds") / F.count("dwell_seconds") / F.lit(3600.0)).alias("mean_hours"))
+    joined = zones.join(vessels, "zone", "left").join(pings, "zone", "left").join(counted, "zone", "left")
+    filled = joined.fillna(0, ["vessels_on_map", "pings_24h", "total_calls", "closed_calls"]).withColumn(
+        "open_calls", F.col("total_calls") - F.col("closed_calls"))
+    all_open = F.sum("open_calls").over(Window.partitionBy())  # a row for each configured terminal
+    return filled.select(
+        "zone", "vessels_on_map", "pings_24h", "total_calls", "closed_calls", "open_calls",
+        F.when(all_open > 0, 100 * F.col("open_calls") / all_open).alias("share_pct"), "mean_hours")
+
+
 def calendar(first: Column, last: Column) -> Column:
     """Days from ``first`` to ``last`` inclusive, as an array to explode."""
     return F.sequence(first, last, F.expr("INTERVAL 1 DAY"))

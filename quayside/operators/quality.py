@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.timecols import time_text
+from quayside.functions.timecols import seconds_between, time_text
 
 
 def drop_ghost_pings(positions: DataFrame, cols: Sequence[str] = ("mmsi", "lat", "lon")) -> DataFrame:
@@ -139,3 +139,33 @@ def _unpivot(one_row: DataFrame) -> DataFrame:
     stack = f"stack({len(cols)}, " + ", ".join(f"'{c}', cast({c} as bigint)" for c in cols) + \
         ") as (metric, value)"
     return one_row.selectExpr(stack)
+
+
+def distrusted(positions: DataFrame, excluded: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Positions with ``reason``: why a ping is no commercial traffic at a credible time, else null.
+
+    ``service_craft`` for listed vessels whenever they were listed, ``wrong_clock`` for
+    times outside [start, end) or missing.
+    """
+    listed = excluded.select(F.col("mmsi").alias("_listed")).distinct()
+    known = positions.join(listed, mmsi_as_number(F.col("mmsi")) == F.col("_listed"), "left")
+    in_time = F.coalesce((F.col("ts") >= start) & (F.col("ts") < end), F.lit(False))
+    return known.withColumn("reason", F.when(F.col("_listed").isNotNull(), "service_craft")
+                            .when(~in_time, "wrong_clock")).drop("_listed")
+
+
+def audit_calls(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Kept calls that differ from the rebuilt call of the same vessel and arrival, with the finding."""
+    other = rebuilt.select("mmsi", "arrival_ts", F.col("zone").alias("rebuilt_zone"),
+                           F.col("departure_ts").alias("rebuilt_departure_ts"), F.lit(True).alias("_found"))
+    was, now = F.col("departure_ts"), F.col("rebuilt_departure_ts")
+    finding = (F.when(F.col("_found").isNull(), "leftover")
+               .when(F.col("zone") != F.col("rebuilt_zone"), "zone")
+               .when(was.isNull() & now.isNotNull(), "never_closed")
+               .when(was.isNotNull() & now.isNull(), "closed_wrongly")
+               .when(was != now, "departure"))
+    return (kept.join(other, ["mmsi", "arrival_ts"], "left").withColumn("finding", finding)
+            .where("finding is not null")
+            .select("mmsi", "arrival_ts", "finding", F.col("zone").alias("kept_zone"), "rebuilt_zone",
+                    was.alias("kept_departure_ts"), "rebuilt_departure_ts",
+                    seconds_between(now, was).alias("error_seconds")))

@@ -58,6 +58,18 @@ def bucketed_row_number(df: DataFrame, keys: Sequence[str], order: str, name: st
               .drop("_rn", "_before"))
 
 
+def bucketed_running_sum(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str,
+                         bucket: str = "bucket") -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the same ``keys`` up to this one by ``order``."""
+    keys = list(keys)
+    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    before = (df.groupBy(*keys, bucket).agg(F.sum(value).alias("_sum"))
+              .select(*keys, bucket, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before")))
+    local = Window.partitionBy(*keys, bucket).orderBy(order)
+    return (df.withColumn("_local", F.sum(value).over(local)).join(before, [*keys, bucket])
+            .withColumn(out, F.col("_before") + F.col("_local")).drop("_before", "_local"))
+
+
 def bucketed_last_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
                          out: str, bucket: str = "bucket", descending: bool = False) -> DataFrame:
     """Add ``out``: the last non-null ``value`` on an earlier row of the same ``keys``.

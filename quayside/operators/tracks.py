@@ -29,8 +29,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from quayside.config import SEA_ZONE, TRACK_BUCKET_SECONDS
-from quayside.functions.timecols import minus_hours, seconds_between, time_bucket
+from quayside.config import DEFAULT_SHIP_NAME, SEA_ZONE, TRACK_BUCKET_SECONDS
+from quayside.functions.timecols import (minus_hours, month_of, seconds_between, time_bucket,
+                                         trunc_hour)
 from quayside.operators.sequence import (bucketed_last_before, bucketed_lead,
                                          bucketed_row_number)
 
@@ -188,6 +189,53 @@ def port_calls(annotated: DataFrame) -> DataFrame:
                     .alias("dwell_seconds")))
 
 
+def signal_losses(track: DataFrame, as_of: Column, hours: int = 24) -> DataFrame:
+    """Silences of strictly more than ``hours`` that begin inside a terminal.
+
+    ``track`` must be bucketed by ``hours`` or less: then such a silence runs from the
+    last ping of one bucket to the first of the vessel's next one (or to ``as_of``), and
+    only those two pings of each bucket are looked at.
+    """
+    ping = F.struct("ts", "zone")
+    ends = track.groupBy("mmsi", "bucket").agg(F.min(ping).alias("first"), F.max(ping).alias("last"))
+    following = F.lead("first").over(Window.partitionBy("mmsi").orderBy("bucket"))
+    gaps = ends.withColumn("next", following).select(
+        "mmsi", "last.zone", F.col("last.ts").alias("last_ts"), F.col("next.ts").alias("next_ts"),
+        F.col("next.zone").alias("next_zone"),
+        seconds_between(F.col("last.ts"), F.coalesce("next.ts", as_of)).alias("silent_seconds"))
+    return gaps.where(is_terminal(F.col("zone")) & (F.col("silent_seconds") > hours * 3600))
+
+
+def name_history(track: DataFrame, unnamed: str = DEFAULT_SHIP_NAME) -> DataFrame:
+    """Every name that a vessel has carried, with when: versions 1, 2, 3 and so on.
+
+    A version is an unbroken run of equal names. Pings without a name, or with the
+    default one, neither start nor end it.
+    """
+    name = F.btrim("ship_name", F.lit(" "))
+    named = track.withColumn("zone", name).where((name != "") & (name != F.lit(unnamed)))
+    starts = zone_transitions(annotate_track(named))
+    numbered = bucketed_row_number(bucketed_lead(starts, ["mmsi"], "ts", []), ["mmsi"], "ts", "version")
+    return numbered.select("mmsi", "version", F.col("zone").alias("ship_name"),
+                           F.col("ts").alias("valid_from"), F.col("next_ts").alias("valid_to"))
+
+
+def traffic_density(track: DataFrame, cells_per_degree: int = 1000) -> DataFrame:
+    """Vessel-hours, vessels and pings for each month and map cell.
+
+    Counted in levels, hour by hour and vessel by vessel, so that a crowded cell is
+    merged from few rows and never lands in one task.
+    """
+    cell = lambda c: F.floor(F.col(c) * cells_per_degree).cast("long")
+    place = ["month", "lat_cell", "lon_cell"]
+    by_hour = (track.select("mmsi", "bucket", month_of(F.col("ts")).alias("month"), cell("lat").alias("lat_cell"),
+                            cell("lon").alias("lon_cell"), trunc_hour(F.col("ts")).alias("hour"))
+               .groupBy("mmsi", "bucket", *place, "hour").agg(F.count("*").alias("pings")))
+    by_vessel = by_hour.groupBy("mmsi", *place).agg(F.count("*").alias("hours"), F.sum("pings").alias("pings"))
+    return by_vessel.groupBy(*place).agg(F.sum("hours").alias("vessel_hours"), F.count("*").alias("vessels"),
+                                         F.sum("pings").alias("pings"))
+
+
 def latest_ping_per_vessel(pings: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Per vessel, the ping with the latest ts (highest ingest_seq among copies).
 
@@ -207,10 +255,15 @@ def last_positions(positions: DataFrame) -> DataFrame:
                                   ["lat", "lon", "zone", "ship_name"])
 
 
-def live_positions(positions: DataFrame, as_of, hours: float = 24) -> DataFrame:
-    """Latest ping of each vessel heard strictly after ``as_of - hours`` (no upper bound)."""
+def live_positions(positions: DataFrame, as_of, hours: float = 24,
+                   zones: Iterable[str] | None = None) -> DataFrame:
+    """Latest ping of each vessel heard strictly after ``as_of - hours`` (no upper bound).
+
+    With ``zones`` only the vessels whose latest ping lies in one of them.
+    """
     recent = complete_pings(positions).where(F.col("ts") > minus_hours(as_of, hours))
-    return latest_ping_per_vessel(recent, ["lat", "lon", "zone", "ship_name"])
+    latest = latest_ping_per_vessel(recent, ["lat", "lon", "zone", "ship_name"])
+    return latest if zones is None else latest.where(F.col("zone").isin(list(zones)))
 
 
 def vessel_track(positions: DataFrame, vessel_ids: Iterable[str],

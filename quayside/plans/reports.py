@@ -137,3 +137,14 @@ def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.dayofmonth("date").alias("day"),
                        F.rpad(F.date_format("date", "EEEE"), 9, " ").alias("day_name"),
                        (F.weekday("date") >= 5).alias("is_weekend"))
+
+
+def berth_overlap(spark: SparkSession, data_dir: str, as_of: str = WAREHOUSE_CLOCK) -> DataFrame:
+    """Per terminal and hour, the peak number of simultaneous calls against its berths."""
+    t = Tables(spark, data_dir)
+    return kpis.berth_overlap(t.port_calls, t.berth_capacity, ntz(as_of))
+
+
+def predict_dwell(spark: SparkSession, data_dir: str, learn_until: str = "2026-02-01 00:00:00") -> DataFrame:
+    """The expected hours of every call that arrives from ``learn_until`` on, beside the actual ones."""
+    return kpis.predict_dwell(Tables(spark, data_dir).port_calls, ntz(learn_until))

@@ -214,3 +214,20 @@ def terminal_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 def vessel_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time from each completed call's departure to the vessel's next arrival."""
     return tracks.turnarounds(tracks.port_calls(annotated_track(spark, data_dir)))
+
+
+def signal_losses(spark: SparkSession, data_dir: str, as_of: str = STAGING_CLOCK) -> DataFrame:
+    """Silences of more than a day that begin inside a terminal, also those still going on."""
+    track = tracks.track_pings(Tables(spark, data_dir).positions)
+    return tracks.signal_losses(track, ntz(as_of)).select(
+        "mmsi", "zone", "last_ts", "next_ts", "next_zone", "silent_seconds")
+
+
+def vessel_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name a vessel has carried, and from when to when."""
+    return tracks.name_history(tracks.track_pings(Tables(spark, data_dir).positions))
+
+
+def traffic_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vessel-hours per month and map cell of a thousandth of a degree."""
+    return tracks.traffic_density(tracks.track_pings(Tables(spark, data_dir).positions))

@@ -12,9 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.config import STAGING_CLOCK, TERMINAL_SEED, WAREHOUSE_CLOCK
+from quayside.config import FENCE_TERMINAL, STAGING_CLOCK, TERMINAL_SEED, WAREHOUSE_CLOCK
 from quayside.functions.timecols import ntz
-from quayside.operators import ingest, quality, tracks, warehouse
+from quayside.operators import ingest, kpis, quality, tracks, warehouse
 from quayside.plans import reports, upkeep
 from quayside.plans import tracks as track_jobs
 from quayside.session import work_dir
@@ -211,3 +211,58 @@ def advance_warehouse(spark: SparkSession, data_dir: str, root: str | None = Non
         if day.isoformat() > tables.current().label:
             refresh_day(spark, data_dir, tables, day)
     return tables.read("port_calls")
+
+
+#: The span of the staged history: times outside it come from wrong clocks.
+HISTORY = ("2026-01-01 00:00:00", STAGING_CLOCK)
+
+
+def trusted_positions(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Pings of commercial vessels at credible times; the others are set aside under
+    ``root`` with a reason each."""
+    t = Tables(spark, data_dir)
+    judged = quality.distrusted(t.positions, t.excluded_vessels, *map(ntz, HISTORY))
+    write_table(judged.where("reason is not null"), f"{root}/set_aside")
+    return judged.where("reason is null").drop("reason")
+
+
+def rebuild_trusted_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and store the port calls of trusted pings only, with the dashboard's
+    results, and compare each zone's figures with those over all pings."""
+    t, root = Tables(spark, data_dir), work_dir(spark, "trusted")
+    trusted = trusted_positions(spark, data_dir, root)
+    after = write_and_read(spark, tracks.port_calls(track_jobs.annotated_positions(spark, trusted)),
+                           f"{root}/port_calls")
+    names = warehouse.latest_names(quality.drop_ghost_pings(trusted))
+    write_table(kpis.call_times(after, names, t.terminals, ntz(STAGING_CLOCK)), f"{root}/port_times")
+    write_table(kpis.dwell_from_calls(after), f"{root}/terminal_dwell")
+    return kpis.compare_calls(track_jobs.backfill_port_calls(spark, data_dir), after)
+
+
+def terminal_dashboard(spark: SparkSession, data_dir: str, as_of: str = STAGING_CLOCK) -> DataFrame:
+    """All figures of the dashboard per configured terminal, from one set of trusted pings.
+
+    Also registers the dashboard's panels as SQL views at the same clock:
+    dashboard_terminals (this result), dashboard_map (latest positions of the vessels
+    in these terminals) and dashboard_arrivals (arrivals per hour and terminal).
+    """
+    clock, root = ntz(as_of), work_dir(spark, "dashboard")
+    trusted = trusted_positions(spark, data_dir, root)
+    calls = write_and_read(spark, tracks.port_calls(track_jobs.annotated_positions(spark, trusted)),
+                           f"{root}/port_calls")
+    fences = Tables(spark, data_dir).geofences.where(F.col("kind") == FENCE_TERMINAL)
+    zones = fences.where("zone is not null").select("zone").distinct()
+    panels = {
+        "dashboard_terminals": kpis.terminal_panel(zones, tracks.track_pings(trusted), calls, clock),
+        "dashboard_map": tracks.live_positions(trusted, clock, zones=[r.zone for r in zones.collect()]),
+        "dashboard_arrivals": kpis.arrivals_trend(calls),
+    }
+    for name, df in panels.items():
+        write_and_read(spark, df, f"{root}/{name}").createOrReplaceTempView(name)
+    return spark.table("dashboard_terminals")
+
+
+def reconcile_port_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the fact kept by daily refreshes differs from the calls rebuilt from all pings."""
+    return quality.audit_calls(incremental_refresh_daily(spark, data_dir),
+                               track_jobs.backfill_port_calls(spark, data_dir))

@@ -43,6 +43,8 @@ PORT_CALLS = _schema(("call_id", LongType()), ("mmsi", StringType()), ("zone", S
                      ("arrival_ts", TimestampNTZType()), ("departure_ts", TimestampNTZType()),
                      ("processed_at", TimestampNTZType()))
 
+BERTH_CAPACITY = _schema(("zone", StringType()), ("berths", IntegerType()))
+
 CALENDAR = _schema(("date", DateType()), ("year", IntegerType()), ("month", IntegerType()),
                    ("day", IntegerType()), ("day_name", StringType()),
                    ("is_weekend", BooleanType()))
@@ -55,6 +57,7 @@ SCHEMAS: dict[str, StructType] = {
     "geofences": GEOFENCES,
     "excluded_vessels": EXCLUDED_VESSELS,
     "port_calls": PORT_CALLS,
+    "berth_capacity": BERTH_CAPACITY,
 }
 
 POSITION_COLUMNS = [f.name for f in POSITIONS.fields]

@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["positions", "ais_feed", "vessels", "terminals", "geofences", "excluded_vessels",
-          "port_calls"]
+          "port_calls", "berth_capacity"]
 
 
 def data_root() -> Path:
