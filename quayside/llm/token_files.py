@@ -35,7 +35,7 @@ TASK_DOCUMENTS = 10_000
 _LEAST = np.uint64(1 << 31)
 _WORD = np.uint64(32)
 
-TOKENS = "doc_id long, ids binary"
+TOKENS = "doc_id long, ids binary, counts binary"
 BLOCKS = "part int, block int, doc_ids array<long>, lengths array<long>, n_ids long, data binary"
 
 
@@ -113,28 +113,35 @@ def decode(data: bytes, by: Table, first: int = 0, last: int | None = None) -> n
     return ids
 
 
-def tokenize(docs: DataFrame, tokenizer: str, end: int, kind: str) -> DataFrame:
-    """Rows (doc_id, ids): every text's ids and the end id, as integers of the numpy type `kind`."""
+def tokenize(docs: DataFrame, tokenizer: str, end: int, kind: str, vocabulary: int) -> DataFrame:
+    """Rows (doc_id, ids, counts): every text's ids and the end id, as integers of the numpy type `kind`.
+
+    Now and then a row has `counts`: how often each id of the vocabulary occurs in it and the rows after it.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = encoder(tokenizer).ids
         tail = np.array([end], dtype=kind).tobytes()
         for batch in batches:
             found = [np.frombuffer(ids(x.as_py()), dtype="<u4").astype(kind).tobytes() + tail
                      for x in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())],
-                                             ["doc_id", "ids"])
+            counts = np.bincount(np.frombuffer(b"".join(found), dtype=kind), minlength=vocabulary).astype("<i8")
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(found, pa.binary()),
+                 pa.array([counts.tobytes(), *[None] * (len(found) - 1)][:len(found)], pa.binary())],
+                ["doc_id", "ids", "counts"])
     return docs.select("doc_id", "text").mapInArrow(run, TOKENS)
 
 
-def count_ids(tokens: DataFrame, vocabulary: int, kind: str) -> np.ndarray:
+def count_ids(tokens: DataFrame, vocabulary: int) -> np.ndarray:
     """How often each id of the vocabulary occurs in all of `tokens`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(vocabulary, dtype=np.int64)
         for batch in batches:
-            ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype=kind)
-            counts += np.bincount(ids, minlength=vocabulary)
+            for part in batch.column(0):
+                counts += np.frombuffer(part.as_py(), dtype="<i8")
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(vocabulary)), pa.array(counts)], ["id", "n"])
-    rows = tokens.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    rows = tokens.filter("counts is not null").select("counts").mapInArrow(
+        run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     counts = np.zeros(vocabulary, dtype=np.int64)
     for row in rows.filter("n > 0").collect():
         counts[row["id"]] = row["n"]
@@ -175,11 +182,11 @@ def write(docs: DataFrame, tokenizer: str, path: str, vocabulary: int, end: int)
     folder gets the tables `blocks` and `counts`.
     """
     spark, kind = docs.sparkSession, "<u2" if vocabulary <= 1 << 16 else "<u4"
-    tokens = stored(tokenize(docs, tokenizer, end, kind), "tokens", compression="zstd")
-    counts = count_ids(tokens, vocabulary, kind)
+    tokens = stored(tokenize(docs, tokenizer, end, kind, vocabulary), "tokens", compression="zstd")
+    counts = count_ids(tokens, vocabulary)
     spark.createDataFrame([(counts.tolist(),)], "n array<long>").write.parquet(f"{path}/counts")
     parts = -(-tokens.count() // TASK_DOCUMENTS) or 1
-    ordered = tokens.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", F.xxhash64("ids"))
+    ordered = tokens.drop("counts").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", F.xxhash64("ids"))
     _blocks(ordered, table(counts), kind).write.option("compression", "none").parquet(f"{path}/blocks")
 
 

@@ -15,7 +15,7 @@ from string import punctuation
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Pieces remembered by one process, and the longest of them.
+#: Pieces remembered by one process, in two generations, and the longest of them.
 REMEMBERED = 400_000
 LONGEST = 48
 
@@ -48,6 +48,7 @@ class _Pieces(dict):
     def __init__(self, tokenizer: Tokenizer, before: str, start: _Pieces | None = None):
         super().__init__()
         self.tokenizer, self.before, self.start = tokenizer, before, self if start is None else start
+        self.older: dict[str, bytes] = {}
         same = lambda a, b: self._whole(a) == self._whole(b)
         self.lowers = same("A", "a")
         size = tokenizer.get_vocab_size(with_added_tokens=True)
@@ -55,12 +56,17 @@ class _Pieces(dict):
         self.prefix = "" if same(before + "a", "a") else _LETTERS[0x20]
 
     def __missing__(self, piece: str) -> bytes:
-        ids = (self._word(piece) if piece.isalpha() else self._parts(piece)) \
+        ids = self.older.get(piece) or (self._word(piece) if piece.isalpha() else self._parts(piece)) \
             or self._whole(self.before + piece)
         if len(piece) <= LONGEST:
             self[piece] = ids
         return ids
 
+    def age(self) -> None:
+        """Begin a new generation: pieces that it does not ask for again are forgotten with the next one."""
+        self.older = dict(self)
+        self.clear()
+
     def _parts(self, piece: str) -> bytes:
         """Ids of a piece cut at its line end or before its last marks; empty where neither is safe."""
         if "\n" in piece:
@@ -104,9 +110,9 @@ class Encoder:
         """The text's ids as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
-        if len(self.first) + len(self.later) > REMEMBERED:
-            self.first.clear()
-            self.later.clear()
+        if len(self.first) + len(self.later) > REMEMBERED // 2:
+            self.first.age()
+            self.later.age()
         first, *later = pieces(text)
         return self.first[first] + b"".join(map(self.later.__getitem__, later))
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.storage import stored
+from quayside.session import work_dir
 
 #: JSON kinds of parameters, and how the type of such a value begins in Spark.
 KINDS = {
@@ -22,33 +21,64 @@ KINDS = {
 KEY = ["conv_id", "call_id"]
 
 
-def levels(calls: DataFrame) -> DataFrame:
-    """Rows (conv_id, call_id, level): the longest chain of calls that each one waits for.
+LEVELS = "conv_id long, call_id string, level long"
+
 
-    Only calls that wait for others have a row. Calls that wait for each other in
-    a circle, and those that wait for them, have the level null. Each turn takes
-    one link off every chain.
+def _chains(links: DataFrame) -> DataFrame:
+    """Levels where each call waits for one other at most, in doubling steps.
+
+    Every call points to one that it waits for, and each turn makes it point as far
+    again. So a chain of thousands of calls takes a dozen turns.
     """
-    links = calls.select(*KEY, F.explode("depends_on").alias("needed"))
-    known = calls.select("conv_id", F.col("call_id").alias("needed")).distinct()
-    waiting = stored(links.join(known, ["conv_id", "needed"], "left_semi").distinct(), "calls-waiting")
-    turns, left, circle = [], waiting.count(), None
+    left = stored(links.withColumn("level", F.lit(1).cast("long")), "calls-chains")
+    waiting, before = left.count(), None
+    while waiting and waiting != before:
+        ahead = left.select("conv_id", F.col("call_id").alias("needed"), F.col("needed").alias("further"),
+                            F.col("level").alias("more"))
+        left = stored(left.join(ahead, ["conv_id", "needed"], "left").select(
+            *KEY, F.when(F.col("needed").isNotNull(), F.col("further")).alias("needed"),
+            (F.col("level") + F.coalesce("more", F.lit(0))).alias("level")), "calls-chains")
+        waiting, before = left.filter("needed is not null").count(), waiting
+    return left.select(*KEY, F.when(F.col("needed").isNull(), F.col("level")).alias("level"))
+
+
+def _nets(links: DataFrame) -> DataFrame:
+    """Levels where calls wait for several others: each turn takes one link off every chain."""
+    spark, path = links.sparkSession, work_dir(links.sparkSession, "calls-turns")
+    waiting = stored(links, "calls-waiting")
+    left, before = waiting.count(), None
     while left:
-        blocked = waiting.select(*KEY).distinct()
-        turns.append(blocked)
-        waiting = stored(waiting.join(blocked.withColumnRenamed("call_id", "needed"),
-                                      ["conv_id", "needed"], "left_semi"), "calls-waiting")
-        before, left = left, waiting.count()
+        blocked = waiting.select(*KEY).distinct().withColumn("circle", F.lit(left == before))
+        blocked.write.mode("append").parquet(path)
         if left == before:
-            circle = blocked.withColumn("circle", F.lit(True))
             break
-    if not turns:
-        return calls.select(*KEY, F.lit(None).cast("long").alias("level")).limit(0)
-    found = reduce(DataFrame.unionByName, turns).groupBy(*KEY).agg(F.count("*").alias("level"))
-    if circle is None:
-        return found
-    return found.join(circle, KEY, "left").select(
-        *KEY, F.when(F.col("circle").isNull(), F.col("level")).alias("level"))
+        waiting = stored(waiting.join(blocked.select("conv_id", F.col("call_id").alias("needed")),
+                                      ["conv_id", "needed"], "left_semi"), "calls-waiting")
+        left, before = waiting.count(), left
+    if before is None:
+        return spark.createDataFrame([], LEVELS)
+    turns = spark.read.schema("conv_id long, call_id string, circle boolean").parquet(path)
+    return turns.groupBy(*KEY).agg(F.count("*").alias("level"), F.max("circle").alias("circle")).select(
+        *KEY, F.when(~F.col("circle"), F.col("level")).alias("level"))
+
+
+def levels(calls: DataFrame) -> DataFrame:
+    """Rows (conv_id, call_id, level): the longest chain of calls that each one waits for.
+
+    Only chats where a call waits for one of the same or a later turn have rows, as the
+    turns order all others already; and only their calls that wait for some other. Calls
+    that wait for each other in a circle, and those that wait for them, have the level null.
+    """
+    links = calls.select(*KEY, "turn", F.explode("depends_on").alias("needed"))
+    known = calls.groupBy("conv_id", F.col("call_id").alias("needed")).agg(F.max("turn").alias("needed_turn"))
+    found = stored(links.join(known, ["conv_id", "needed"]).groupBy(*KEY, "needed").agg(
+        F.max(F.coalesce(F.col("needed_turn") >= F.col("turn"), F.lit(True))).alias("late")), "calls-links")
+    if found.filter("late").isEmpty():
+        return calls.sparkSession.createDataFrame([], LEVELS)
+    unordered = found.join(found.filter("late").select("conv_id").distinct(), "conv_id", "left_semi").drop("late")
+    several = unordered.groupBy(*KEY).count().filter("count > 1").select("conv_id").distinct()
+    return _chains(unordered.join(several, "conv_id", "left_anti")).unionByName(
+        _nets(unordered.join(several, "conv_id", "left_semi")))
 
 
 def _problems(fields: Column, params: Column) -> Column:
@@ -74,8 +104,9 @@ def link(calls: DataFrame, results: DataFrame,
     their kind, one of KINDS, and whether they are required.
 
     Returns conv_id, call_id, step, level, valid, problems and json. `step` orders a
-    chat's calls from 0 so that each follows those it depends on; calls in a circle
-    come last. `json` has its keys sorted and no white space; it leaves out a result
+    chat's calls from 0 so that each follows those it depends on: by turn, after `level`
+    in chats whose turns don't give such an order (see `levels`; 0 elsewhere). Calls in a
+    circle come last. `json` has its keys sorted and no white space; it leaves out a result
     that is missing. Of several results for a call the earliest counts. Ids that no
     call has are ignored in `depends_on`. Malformed or null arguments, a null or
     unknown tool and null ids are problems, never errors. Rows that repeat an id

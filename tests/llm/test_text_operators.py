@@ -292,6 +292,39 @@ def test_tool_calls(spark):
         "f": (5, None, ["arguments are no object"])}
 
 
+def _steps(calls):
+    """Brute force: calls of one chat by the longest chain that each waits for, or by turn if that is an order."""
+    turn, needs = {c: t for t, c, _ in calls}, {c: [d for d in n if d in dict((x[1], 0) for x in calls)] for _, c, n in calls}
+    if all(turn[d] < turn[c] for c in needs for d in needs[c]):
+        return sorted(turn, key=lambda c: (turn[c], c))
+    level = {}
+    for _ in calls:
+        for c in needs:
+            if c not in level and all(d in level for d in needs[c]):
+                level[c] = max((level[d] + 1 for d in needs[c]), default=0)
+    return sorted(turn, key=lambda c: (level.get(c, len(calls)), turn[c], c))
+
+
+def test_order_of_tool_calls(spark):
+    """Random chats made up for the test, and a chain of 10,000 calls in reverse order of turns."""
+    draw, rows = random.Random(4), []
+    for chat in range(40):
+        names = [f"c{i}" for i in range(draw.randint(1, 9))]
+        most = draw.choice([1, 3])
+        rows += [(chat, draw.randrange(9), name, draw.sample(names, min(draw.randint(0, most), len(names)))
+                  if draw.random() < 0.5 else [names[i - 1]] * (i > 0)) for i, name in enumerate(names)]
+    rows += [(99, -i, f"n{i}", [f"n{i - 1}"]) for i in range(10_000)]
+    calls = spark.createDataFrame([(c, t, n, "find", "{}", d) for c, t, n, d in rows],
+                                  "conv_id long, turn long, call_id string, name string, arguments string, depends_on array<string>")
+    none = spark.createDataFrame([], "conv_id long, turn long, call_id string, content string")
+    got = defaultdict(dict)
+    for r in tool_calls.link(calls, none, {"find": {}}).collect():
+        got[r.conv_id][r.step] = r.call_id
+    assert [got[99][i] for i in range(10_000)] == [f"n{i}" for i in range(10_000)]
+    for chat in range(40):
+        assert [got[chat][i] for i in range(len(got[chat]))] == _steps([r[1:] for r in rows if r[0] == chat])
+
+
 def test_empty_tables(spark, docs):
     none = docs.filter("doc_id < 0")
     for found in (exact_dedup.mark_duplicates(none), simhash.mark_near_duplicates(none),
