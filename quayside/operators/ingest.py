@@ -40,17 +40,20 @@ def is_json_object(text: Column) -> Column:
 
 
 def parse_messages(feed: DataFrame) -> DataFrame:
-    """Add the parsed fields: is_object, message_type, mmsi (text), ship_name,
+    """Add the parsed fields: is_object, message_type, mmsi (text), mmsi_id, ship_name,
     latitude, longitude, time_utc. An absent ShipName becomes the default name;
-    an explicit null stays null."""
+    an explicit null stays null. ``mmsi_id`` is the vessel id where it is a JSON
+    integer or a text of digits only, else null."""
     msg = F.from_json(F.col("payload"), MESSAGE_SCHEMA, {"allowNonNumericNumbers": "false"})
     meta_text = F.from_json(F.col("payload"), METADATA_TEXT_SCHEMA)["MetaData"]
     has_name = F.array_contains(F.json_object_keys(meta_text), "ShipName")
+    text_id = F.when(msg["MetaData"]["MMSI"].rlike(r"^[0-9]+\z"), msg["MetaData"]["MMSI"].try_cast("bigint"))
     return feed.select(
         "*",
         is_json_object(F.col("payload")).alias("is_object"),
         msg["MessageType"].alias("message_type"),
         msg["MetaData"]["MMSI"].alias("mmsi"),
+        F.coalesce(F.from_json(meta_text, "MMSI bigint")["MMSI"], text_id).alias("mmsi_id"),
         F.when(F.coalesce(has_name, F.lit(False)), msg["MetaData"]["ShipName"])
         .otherwise(F.lit(DEFAULT_SHIP_NAME)).alias("ship_name"),
         msg["MetaData"]["latitude"].alias("latitude"),
@@ -58,11 +61,6 @@ def parse_messages(feed: DataFrame) -> DataFrame:
         msg["MetaData"]["time_utc"].alias("time_utc"))
 
 
-def mmsi_number(mmsi: Column) -> Column:
-    """The vessel id as an integer when it is one (JSON integer or digit string)."""
-    return F.when(mmsi.rlike(r"^-?[0-9]+$"), mmsi.try_cast("bigint"))
-
-
 def _nonzero(c: Column) -> Column:
     return c.isNotNull() & (c != 0)
 
@@ -73,7 +71,7 @@ def is_position_report(types: Iterable[str] = (POSITION_REPORT,)) -> Column:
 
 def is_usable() -> Column:
     """Vessel id a non-zero integer and both coordinates present and non-zero."""
-    return (F.col("is_object") & _nonzero(mmsi_number(F.col("mmsi")))
+    return (F.col("is_object") & _nonzero(F.col("mmsi_id"))
             & _nonzero(F.col("latitude")) & _nonzero(F.col("longitude")))
 
 
@@ -86,8 +84,7 @@ def classify(parsed: DataFrame, geofences: DataFrame, excluded: DataFrame) -> Da
     ids = (excluded.select(F.col("mmsi").alias("_excluded_id")).distinct()
                              .withColumn("_is_excluded", F.lit(True)))
     with_flags = (locate(parsed, geofences, "latitude", "longitude")
-                  .withColumn("_mmsi_id", mmsi_number(F.col("mmsi")))
-                  .join(ids, F.col("_mmsi_id") == F.col("_excluded_id"), "left")
+                  .join(ids, F.col("mmsi_id") == F.col("_excluded_id"), "left")
                   .withColumn("ts", feed_time_to_ts(F.col("time_utc"))))
     reason = (F.when(~F.col("is_object"), F.lit("malformed"))
               .when(~is_position_report(), F.lit("message_type"))
@@ -106,7 +103,7 @@ def to_staging(accepted: DataFrame) -> DataFrame:
     """
     lat, lon = F.col("latitude"), F.col("longitude")
     return accepted.select(
-        F.col("_mmsi_id").cast("string").alias("mmsi"), "ship_name",
+        F.col("mmsi_id").cast("string").alias("mmsi"), "ship_name",
         F.col("fence_zone").alias("zone"),
         lat.cast(COORD).alias("lat"), lon.cast(COORD).alias("lon"), "ts", "ingest_seq",
         month_of(F.col("ts")).alias("month"))

@@ -46,7 +46,7 @@ def filter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_unusable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed messages with a non-zero integer vessel id and non-zero coordinates."""
     return (_parsed(spark, data_dir).where(ingest.is_usable())
-            .select("ingest_seq", ingest.mmsi_number(F.col("mmsi")).alias("mmsi"),
+            .select("ingest_seq", F.col("mmsi_id").alias("mmsi"),
                     "latitude", "longitude"))
 
 

@@ -115,33 +115,31 @@ def materialize_kpis(spark: SparkSession, data_dir: str, as_of: str = WAREHOUSE_
     return materialize(spark, t.port_calls, t.vessels, t.terminals, as_of, root)["port_times"]
 
 
-def register_kpi_views(spark: SparkSession, data_dir: str, as_of: str = WAREHOUSE_CLOCK,
-                       staging_as_of: str = STAGING_CLOCK) -> DataFrame:
-    """Register every KPI as a temporary view and return one row per view.
-
-    Views over the fact use ``as_of``; views over staging use ``staging_as_of``.
-    Each row names a view and counts its rows through SQL, so every view is
-    checked to resolve over the current tables.
+def kpi_views(spark: SparkSession, data_dir: str, as_of: str) -> dict[str, DataFrame]:
+    """Every KPI by name over the tables themselves, all at one clock."""
+    t, clock = Tables(spark, data_dir), ntz(as_of)
+    runs = tracks.zone_runs(tracks.annotate_track(tracks.track_pings(t.positions)))
+    waits = kpis.anchorage_waits(runs, t.vessels)
+    at_clock = (reports.vessels_in_port, reports.vessels_in_port_recent, reports.vessels_in_port_recent_last_ping,
+                reports.port_times, reports.port_times_rounded, reports.active_overstays, reports.overstay_history,
+                reports.anchorage_from_calls, reports.terminal_scorecard, reports.terminal_occupancy,
+                reports.terminal_occupancy_by_hour, reports.berth_overlap, track_jobs.live_positions,
+                track_jobs.ping_count_recent, track_jobs.signal_losses)
+    timeless = (reports.terminal_dwell, reports.call_counts, reports.arrivals_trend, reports.arrivals_by_hour_of_day,
+                reports.dwell_time_quantiles)
+    return {**{job.__name__: job(spark, data_dir, as_of) for job in at_clock},
+            **{job.__name__: job(spark, data_dir) for job in timeless},
+            "anchorage_waits": waits, "long_waits": kpis.long_waits(waits),
+            "waiting_by_terminal": kpis.waiting_by_terminal(runs)}
+
+
+def register_kpi_views(spark: SparkSession, data_dir: str, as_of: str = STAGING_CLOCK) -> DataFrame:
+    """Register every KPI as a temporary view and return one row per view with its row count.
+
+    The views hold no copies: each use reads the tables. After files were added to a
+    table, ``REFRESH TABLE <view>`` makes Spark look for them.
     """
-    views = {
-        "vessels_in_port": reports.vessels_in_port(spark, data_dir, as_of),
-        "vessels_in_port_recent": reports.vessels_in_port_recent(spark, data_dir, as_of),
-        "port_times": reports.port_times(spark, data_dir, as_of),
-        "port_times_rounded": reports.port_times_rounded(spark, data_dir, as_of),
-        "active_overstays": reports.active_overstays(spark, data_dir, as_of),
-        "overstay_history": reports.overstay_history(spark, data_dir, as_of),
-        "anchorage_from_calls": reports.anchorage_from_calls(spark, data_dir, as_of),
-        "terminal_dwell": reports.terminal_dwell(spark, data_dir),
-        "terminal_scorecard": reports.terminal_scorecard(spark, data_dir, as_of),
-        "call_counts": reports.call_counts(spark, data_dir),
-        "arrivals_trend": reports.arrivals_trend(spark, data_dir),
-        "terminal_occupancy": reports.terminal_occupancy(spark, data_dir, as_of),
-        "anchorage_waits": track_jobs.anchorage_waits(spark, data_dir),
-        "long_waits": track_jobs.long_waits(spark, data_dir),
-        "waiting_by_terminal": track_jobs.waiting_by_terminal(spark, data_dir),
-        "live_positions": track_jobs.live_positions(spark, data_dir, staging_as_of),
-        "ping_count_recent": track_jobs.ping_count_recent(spark, data_dir, staging_as_of),
-    }
+    views = kpi_views(spark, data_dir, as_of)
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     counts = " UNION ALL ".join(
@@ -149,7 +147,6 @@ def register_kpi_views(spark: SparkSession, data_dir: str, as_of: str = WAREHOUS
     return spark.sql(counts)
 
 
-
 def incremental_refresh_daily(spark: SparkSession, data_dir: str,
                               first_day: str = "2026-01-01",
                               last_day: str = "2026-04-30") -> DataFrame:

@@ -110,3 +110,11 @@ def test_text_around_an_object_is_malformed(spark):
     acc, rej = run(spark, payloads)
     assert set(acc) == {1, 2}
     assert rej == {**{i: "malformed" for i in range(3, 11)}, 11: "message_type"}
+
+
+def test_vessel_ids_are_integers_or_digits(spark):
+    """Made-up ids: texts must be digits from end to end, numbers must be whole."""
+    ids = [247000001, "247000001", -5, "-5", "247000001\n", " 7", "+7", "", 7.5, None, True]
+    feed = spark.createDataFrame([(i, message(MMSI=v)) for i, v in enumerate(ids)], "ingest_seq long, payload string")
+    got = {r.ingest_seq: r.mmsi_id for r in ingest.parse_messages(feed).collect()}
+    assert [got[i] for i in range(len(ids))] == [247000001, 247000001, -5] + [None] * 8
