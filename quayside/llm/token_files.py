@@ -29,6 +29,8 @@ MAGIC = b"RANS"
 LANES = 512
 CHECKPOINT_ROWS = 1024
 BLOCK_IDS = 1 << 20
+#: Pieces of text whose ids each process remembers.
+REMEMBERED = 700_000
 #: Documents that one task writes, at about.
 TASK_DOCUMENTS = 10_000
 
@@ -119,7 +121,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end: int, kind: str, vocabulary: i
     Now and then a row has `counts`: how often each id of the vocabulary occurs in it and the rows after it.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = encoder(tokenizer).ids
+        ids = encoder(tokenizer, REMEMBERED).ids
         tail = np.array([end], dtype=kind).tobytes()
         for batch in batches:
             found = [np.frombuffer(ids(x.as_py()), dtype="<u4").astype(kind).tobytes() + tail

@@ -15,7 +15,7 @@ from string import punctuation
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Pieces remembered by one process, in two generations, and the longest of them.
+#: Pieces remembered by one encoder, in two generations, and the longest of them.
 REMEMBERED = 400_000
 LONGEST = 48
 
@@ -49,6 +49,7 @@ class _Pieces(dict):
         super().__init__()
         self.tokenizer, self.before, self.start = tokenizer, before, self if start is None else start
         self.older: dict[str, bytes] = {}
+        self.merge = tokenizer.model.tokenize
         same = lambda a, b: self._whole(a) == self._whole(b)
         self.lowers = same("A", "a")
         size = tokenizer.get_vocab_size(with_added_tokens=True)
@@ -85,7 +86,7 @@ class _Pieces(dict):
             if not word.isalpha() or max(word) > "ɏ":
                 return b""
             word = word.encode().decode("latin-1").translate(_LETTERS)
-        return b"".join([self.bytes_of[x.id] for x in self.tokenizer.model.tokenize(self.prefix + word)])
+        return b"".join([self.bytes_of[x.id] for x in self.merge(self.prefix + word)])
 
     @lru_cache(maxsize=1024)
     def _mark(self, mark: str) -> bytes:
@@ -100,7 +101,8 @@ class _Pieces(dict):
 class Encoder:
     """Encodes texts by one tokenizer file; equal to encoding each text in one go."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
+        self.remembered = remembered
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
         self.first = _Pieces(tokenizer, "")
@@ -110,7 +112,7 @@ class Encoder:
         """The text's ids as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
-        if len(self.first) + len(self.later) > REMEMBERED // 2:
+        if len(self.first) + len(self.later) > self.remembered // 2:
             self.first.age()
             self.later.age()
         first, *later = pieces(text)
@@ -118,6 +120,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, remembered: int = REMEMBERED) -> Encoder:
     """One encoder for each file and process, which keeps its memory between tasks."""
-    return Encoder(path)
+    return Encoder(path, remembered)
