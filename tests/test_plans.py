@@ -4,7 +4,6 @@ shuffles each vessel-bucket once."""
 
 from __future__ import annotations
 
-import re
 import tempfile
 
 from quayside.operators import tracks
