@@ -45,7 +45,8 @@ def failures(docs: DataFrame) -> DataFrame:
     matrix, _ = term_matrix.build(docs, about)
     few = F.col("n_words") < LEAST_WORDS
     repeated = 100 * F.col("n_distinct") < LEAST_DISTINCT * F.col("n_words")
-    bits = [F.when(fails, 1 << i).otherwise(0) for i, fails in enumerate((few, repeated, F.col("capitals"), F.col("symbols")))]
+    fails = (few, repeated, F.col("capitals"), F.col("symbols"))
+    bits = [F.when(failed, 1 << i).otherwise(0) for i, failed in enumerate(fails)]
     return term_matrix.row_sums(matrix).select(
         "doc_id", "part", "digest", sum(bits[1:], bits[0]).alias("failed"))
 
