@@ -220,13 +220,18 @@ def name_history(track: DataFrame, unnamed: str = DEFAULT_SHIP_NAME) -> DataFram
                            F.col("ts").alias("valid_from"), F.col("next_ts").alias("valid_to"))
 
 
+def map_cell(degrees: Column, cells_per_degree: int = 1000) -> Column:
+    """The number of the map cell that a latitude or longitude lies in."""
+    return F.floor(degrees * cells_per_degree).cast("long")
+
+
 def traffic_density(track: DataFrame, cells_per_degree: int = 1000) -> DataFrame:
     """Vessel-hours, vessels and pings for each month and map cell.
 
     Counted in levels, hour by hour and vessel by vessel, so that a crowded cell is
     merged from few rows and never lands in one task.
     """
-    cell = lambda c: F.floor(F.col(c) * cells_per_degree).cast("long")
+    cell = lambda c: map_cell(F.col(c), cells_per_degree)
     place = ["month", "lat_cell", "lon_cell"]
     by_hour = (track.select("mmsi", "bucket", month_of(F.col("ts")).alias("month"), cell("lat").alias("lat_cell"),
                             cell("lon").alias("lon_cell"), trunc_hour(F.col("ts")).alias("hour"))
@@ -236,6 +241,37 @@ def traffic_density(track: DataFrame, cells_per_degree: int = 1000) -> DataFrame
                                          F.sum("pings").alias("pings"))
 
 
+def mark_archivable(positions: DataFrame, closed_until: Column,
+                    bucket_seconds: int = TRACK_BUCKET_SECONDS) -> DataFrame:
+    """``positions`` with ``archived``: true for rows before ``closed_until`` that no port call depends on.
+
+    These are pings inside a run of one zone, ghost pings and superseded copies. The
+    first and last ping of each run stay, so every result that follows from changes of
+    zone or from a vessel's last ping is the same without the archived rows.
+    """
+    closed = F.coalesce(F.col("ts") < closed_until, F.lit(False))
+    ghosts = positions.where("mmsi IS NULL OR lat IS NULL OR lon IS NULL OR ts IS NULL")
+    pings = (complete_pings(positions).withColumn("bucket", time_bucket(F.col("ts"), bucket_seconds))
+             .repartition("mmsi", "bucket"))
+    last_copy = Window.partitionBy("mmsi", "bucket", "ts").orderBy(F.col("ingest_seq").desc())
+    pings = pings.withColumn("on_track", F.row_number().over(last_copy) == 1)
+    # A zone is wrapped in a struct, as a missing neighbour differs from one without a zone.
+    place, ping = F.struct("zone"), F.when(F.col("on_track"), F.struct("ts", F.struct("zone").alias("place")))
+    by_bucket = Window.partitionBy("mmsi").orderBy("bucket")
+    ends = (pings.groupBy("mmsi", "bucket").agg(F.min(ping).alias("first"), F.max(ping).alias("last"))
+            .select("mmsi", "bucket", F.lag("last.place").over(by_bucket).alias("bucket_before"),
+                    F.lead("first.place").over(by_bucket).alias("bucket_after")))
+    in_bucket = Window.partitionBy("mmsi", "bucket", "on_track").orderBy("ts")
+    around = (pings.withColumns({"before": F.lag(place).over(in_bucket), "after": F.lead(place).over(in_bucket)})
+              .join(ends, ["mmsi", "bucket"])
+              .withColumns({"before": F.coalesce("before", "bucket_before"), "after": F.coalesce("after", "bucket_after")}))
+    inner = F.lit(True)
+    for side in ("before", "after"):
+        inner = inner & F.col(side).isNotNull() & F.col(side)["zone"].eqNullSafe(F.col("zone"))
+    return (around.withColumn("archived", closed & (~F.col("on_track") | inner)).select(*positions.columns, "archived")
+            .unionByName(ghosts.withColumn("archived", closed)))
+
+
 def latest_ping_per_vessel(pings: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Per vessel, the ping with the latest ts (highest ingest_seq among copies).
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from quayside.config import STAGING_CLOCK, TRACK_BUCKET_SECONDS
 from quayside.functions.geo import locate, with_terminal_box
 from quayside.functions.timecols import ntz
-from quayside.operators import kpis, quality, tracks, warehouse
+from quayside.operators import areas, kpis, quality, tracks, warehouse
 from quayside.session import work_dir
-from quayside.sources.staging import read_staging, scan_range, write_by_month
+from quayside.sources.staging import read_staging, scan_range, split_by_month, write_by_month
 from quayside.sources.tables import POSITION_COLUMNS, Tables
 from quayside.sources.warehouse import write_and_read
 
@@ -231,3 +231,21 @@ def vessel_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vessel-hours per month and map cell of a thousandth of a degree."""
     return tracks.traffic_density(tracks.track_pings(Tables(spark, data_dir).positions))
+
+
+def archive_positions(spark: SparkSession, data_dir: str,
+                      closed_until: str = "2026-04-01 00:00:00") -> DataFrame:
+    """Move the pings of closed months that no port call depends on to an archive, and
+    return the staging rows that stay. Both tables are stored by month."""
+    marked = tracks.mark_archivable(Tables(spark, data_dir).positions, ntz(closed_until))
+    return split_by_month(spark, marked, work_dir(spark, "split_staging"))[0]
+
+
+def propose_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The connected busy areas of the map, each with the zone that the fences in force give it."""
+    t = Tables(spark, data_dir)
+    track = tracks.track_pings(t.positions)
+    cell = {c: tracks.map_cell(F.col(c)).alias(f"{c}_cell") for c in ("lat", "lon")}
+    zone_pings = (_located(track, t.geofences).groupBy(*cell.values(), F.col("fence_zone").alias("zone"))
+                  .agg(F.count("*").alias("pings")))
+    return areas.propose_fences(tracks.traffic_density(track), zone_pings)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside.config import FENCE_TERMINAL, STAGING_CLOCK, TERMINAL_SEED, WAREHOUSE_CLOCK
 from quayside.functions.timecols import ntz
-from quayside.operators import ingest, kpis, quality, tracks, warehouse
+from quayside.operators import ingest, kpis, quality, queues, tracks, warehouse
 from quayside.plans import reports, upkeep
 from quayside.plans import tracks as track_jobs
 from quayside.session import work_dir
@@ -263,3 +263,21 @@ def reconcile_port_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the fact kept by daily refreshes differs from the calls rebuilt from all pings."""
     return quality.audit_calls(incremental_refresh_daily(spark, data_dir),
                                track_jobs.backfill_port_calls(spark, data_dir))
+
+
+def trusted_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The annotated stays of commercial vessels at credible times."""
+    return track_jobs.annotated_positions(spark, trusted_positions(spark, data_dir, work_dir(spark, "trusted")))
+
+
+def anchorage_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each arriving vessel queued outside its terminal, behind how many, and who overtook whom."""
+    queued = queues.queued_arrivals(trusted_stays(spark, data_dir))
+    return queues.anchorage_queue(write_and_read(spark, queued, work_dir(spark, "queued")))
+
+
+def monthly_port_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and terminal: arrivals, vessels, hours in port, use of the berths and hours of queueing."""
+    stays = trusted_stays(spark, data_dir)
+    return queues.monthly_report(queues.monthly_traffic(stays), queues.queued_arrivals(stays),
+                                 Tables(spark, data_dir).berth_capacity)

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from quayside.functions.timecols import month_of, ntz
 from quayside.sources.tables import POSITION_COLUMNS, POSITIONS
@@ -37,6 +37,22 @@ def write_by_month(positions: DataFrame, path: str, mode: str = "append") -> Non
          .write.mode(mode).partitionBy(MONTH).parquet(path))
 
 
+def split_by_month(spark: SparkSession, marked: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Store positions by month in two tables, by their flag ``archived``; returns the
+    rows that stay and those of the archive.
+
+    One job writes both to the new folder ``path``, and its files appear only once all
+    are complete. The table that the rows come from is left as it is, so a job that
+    stops midway loses no row and can simply run again.
+    """
+    (with_month(marked).repartitionByRange("archived", MONTH, "mmsi", "ts")
+     .sortWithinPartitions("archived", MONTH, "mmsi", "ts")
+     .write.mode("error").partitionBy("archived", MONTH).parquet(path))
+    schema = StructType([*POSITIONS.fields, StructField("archived", BooleanType()), StructField(MONTH, StringType())])
+    rows = spark.read.schema(schema).parquet(path)
+    return rows.where("NOT archived").select(*POSITION_COLUMNS), rows.where("archived").select(*POSITION_COLUMNS)
+
+
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
     """The stored staging table, with ``month`` as a partition column."""
     schema = StructType(POSITIONS.fields + [StructField(MONTH, StringType(), True)])
