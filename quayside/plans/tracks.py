@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quayside.config import STAGING_CLOCK, TRACK_BUCKET_SECONDS
 from quayside.functions.geo import locate, with_terminal_box
 from quayside.functions.timecols import ntz
-from quayside.operators import areas, kpis, quality, tracks, warehouse
+from quayside.operators import areas, kpis, movement, quality, tracks, warehouse
 from quayside.session import work_dir
 from quayside.sources.staging import read_staging, scan_range, split_by_month, write_by_month
 from quayside.sources.tables import POSITION_COLUMNS, Tables
@@ -249,3 +249,10 @@ def propose_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     zone_pings = (_located(track, t.geofences).groupBy(*cell.values(), F.col("fence_zone").alias("zone"))
                   .agg(F.count("*").alias("pings")))
     return areas.propose_fences(tracks.traffic_density(track), zone_pings)
+
+
+def find_service_craft(spark: SparkSession, data_dir: str, listed_before: str = "2026-02-01") -> DataFrame:
+    """Vessels that are not on the exclusion list, ranked by how much they move like those listed before a day."""
+    t = Tables(spark, data_dir)
+    vessels = write_and_read(spark, movement.movement(tracks.track_pings(t.positions)), work_dir(spark, "movement"))
+    return movement.find_service_craft(vessels, t.excluded_vessels, F.lit(listed_before).cast("date"))

@@ -8,12 +8,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import diff_rows, rows_of_spark
+from helpers import data_root, diff_rows, rows_of_spark
 from quayside.functions.timecols import ntz
-from quayside.operators import areas, queues, tracks
+from quayside.operators import areas, movement, queues, tracks
 from quayside.plans import tracks as track_jobs
 from quayside.sources.staging import split_by_month
-from quayside.sources.tables import BERTH_CAPACITY, POSITIONS
+from quayside.sources.tables import BERTH_CAPACITY, EXCLUDED_VESSELS, POSITIONS, Tables
 
 T0 = dt.datetime(2026, 3, 1)
 SEA = "FUORI_PORTO"
@@ -85,7 +85,7 @@ def test_archive(spark, tmp_path):
 
 def test_results_without_archived_pings(spark, small_dir, tmp_path):
     """Calls, runs, last positions and names are the same over what stays in staging."""
-    table = track_jobs.Tables(spark, small_dir).positions
+    table = Tables(spark, small_dir).positions
     stay = track_jobs.archive_positions(spark, small_dir)
     assert stay.count() < table.count()
     whole, rest = (tracks.annotate_track(tracks.track_pings(p)) for p in (table, stay))
@@ -123,3 +123,22 @@ def test_proposed_fences(spark):
                                    (5, -3, None, 22), (5, -3, "é", 22)], "lat_cell long, lon_cell long, zone string, pings long")
     assert diff_rows(rows_of_spark(areas.propose_fences(density, zones)), [
         (10, 10, 0.01, 0.012, 0.009, 0.011, 2, 90, 110, "V", 30), (5, -3, 0.005, 0.006, -0.003, -0.002, 1, 44, 44, "é", 22)]) is None
+
+
+def test_service_craft_listed_later(spark):
+    """Craft that were listed later rank above vessels that never were in 95 of 100 pairs."""
+    data_dir = str(data_root() / "sf0.01")
+    later = {r.mmsi for r in Tables(spark, data_dir).excluded_vessels.where("added_on >= '2026-02-01'").collect()}
+    rows = track_jobs.find_service_craft(spark, data_dir).collect()
+    assert all(0 <= r.score <= 1 for r in rows)
+    known = [(r.score, r.mmsi.strip().isdigit() and int(r.mmsi) in later) for r in rows if r.pings >= 10]
+    pairs = [a > b for a, listed in known if listed for b, other in known if not other]
+    assert pairs and sum(pairs) >= 0.95 * len(pairs)
+
+
+def test_service_craft_without_a_list(spark):
+    vessels = movement.movement(tracks.track_pings(pings(spark, [("1", 0, "V"), ("x", 1, None), ("x", 2, "V"), (" 7", 3, SEA)])))
+    found = lambda rows: {(r.mmsi, r.pings, r.score) for r in movement.find_service_craft(
+        vessels, spark.createDataFrame(rows, EXCLUDED_VESSELS), F.lit("2026-02-01").cast("date")).collect()}
+    assert found([]) == found([(7, "tug", dt.date(2026, 2, 1))]) == {("1", 1, 0.0), ("x", 2, 0.0), (" 7", 1, 0.0)}
+    assert {m for m, _, _ in found([(7, "tug", dt.date(2026, 1, 1))] * 2)} == {"1", "x"}
