@@ -54,5 +54,7 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` that stay, with the columns of `docs`."""
-    return mark_duplicates(docs).filter("kept").select(*docs.columns)
+    """The rows of `docs` that stay, with the columns of `docs` as they are."""
+    aside = {c: f"_given_{c}" for c in docs.columns if c.lower() in ADDED}
+    kept = mark_duplicates(docs.withColumnsRenamed(aside)).filter("kept")
+    return kept.select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns])

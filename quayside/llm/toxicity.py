@@ -14,13 +14,14 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.storage import stored
 
-#: Characters of an n-gram, and hash buckets (a power of two) that n-grams fall into.
-LENGTH = 5
+#: Characters of an n-gram, short ones for word stems and long ones for whole words, and
+#: hash buckets (a power of two) that n-grams fall into.
+LENGTHS = (5, 7)
 BUCKETS = 1 << 22
 #: N-grams with the most telling ratios that the classifier uses, and texts each must be in.
 FEATURES = 4096
@@ -42,23 +43,24 @@ class Model(NamedTuple):
     intercept: float
 
 
-def grams(text: str | None, length: int = LENGTH) -> np.ndarray:
-    """The bucket of every n-gram of the lower-cased text, in order.
+def grams(text: str | None, lengths: tuple[int, ...] = LENGTHS) -> np.ndarray:
+    """The bucket of every n-gram of the lower-cased text, one length after the other.
 
     White space counts as one blank character by character, and the text stands
     between two blanks, so that n-grams tell where words begin and end.
     """
     codes = np.frombuffer(f" {(text or '').lower()} ".encode("utf-32-le"), dtype="<u4").copy()
     codes[codes <= 32] = 32
-    n = len(codes) - length + 1
-    if n < 1:
-        return np.zeros(0, dtype=np.uint32)
-    found = codes[:n].copy()
-    for k in range(1, length):
-        found *= _STEP
-        found ^= codes[k:n + k]
-    found *= _SPREAD
-    return found >> np.uint32(33 - BUCKETS.bit_length())
+    found = []
+    for length in lengths:
+        n = max(len(codes) - length + 1, 0)
+        part = codes[:n].copy()
+        for k in range(1, length):
+            part *= _STEP
+            part ^= codes[k:n + k]
+        part *= _SPREAD
+        found.append(part >> np.uint32(33 - BUCKETS.bit_length()))
+    return np.concatenate(found)
 
 
 def _class_counts(rows: DataFrame) -> DataFrame:
@@ -129,7 +131,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     Labels that are null, or without a text row, are left out; a null text is
     empty. Without any label of either class all scores are 0.5.
     """
-    known = labels.filter("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"))
+    known = labels.filter("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int")).join(
+        docs.select("doc_id"), "doc_id", "left_semi")
     marks = stored(sample(known), "labels")
     rows = docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id")  # FIT_ROWS at most
     sizes = {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
@@ -147,11 +150,11 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     return Model(buckets, weights * ratios, intercept)
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """`docs` with `score`: from 0 to 1, higher where the text is likelier to be toxic.
+def scores(text: Column, model: Model) -> Column:
+    """From 0 to 1, higher where the text is likelier to be toxic.
 
     Null and empty texts get the score of a text without any telling n-gram.
-    Every character of long texts counts. A column named score is replaced.
+    Every character of long texts counts.
     """
     @F.pandas_udf("double")
     def scored(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -164,4 +167,14 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 found = np.unique(found[weights[found] != 0])
                 total.append(weights[found].sum(dtype=np.float64) + model.intercept)
             yield 1 / (1 + np.exp(-np.clip(pd.Series(total, dtype="float64"), -40, 40)))
-    return docs.drop("score").withColumn("score", scored("text"))
+    return scored(text)
+
+
+def score(docs: DataFrame, model: Model) -> DataFrame:
+    """`docs` with the `scores` of their texts as `score`. A column of that name is replaced."""
+    return docs.drop("score").withColumn("score", scores(F.col("text"), model))
+
+
+def drop_toxic(docs: DataFrame, model: Model) -> DataFrame:
+    """The rows of `docs` that score below `THRESHOLD`, with all their columns as they are."""
+    return docs.filter(scores(F.col("text"), model) < THRESHOLD)

@@ -53,6 +53,7 @@ def test_exact_duplicates(docs, rows):
     assert {tuple(r) for r in got.select("doc_id", *exact_dedup.ADDED).collect()} == want
     left = exact_dedup.drop_duplicates(docs)
     assert left.columns == docs.columns and left.count() == len(groups)
+    assert {r.keep_id for r in left.collect()} == {"mine"}
 
 
 @pytest.mark.parametrize("drop", [exact_dedup.drop_duplicates, simhash.drop_near_duplicates])
@@ -218,6 +219,31 @@ def test_toxicity_on_held_out_texts(spark):
     model = toxicity.train(table, table.filter("doc_id < 400").select("doc_id", "toxic"))
     got = toxicity.score(table, model).filter("doc_id >= 400").collect()
     assert all((r.score >= toxicity.THRESHOLD) == r.toxic for r in got)
+    left = toxicity.drop_toxic(table.selectExpr("doc_id", "text", "'mine' as score"), model).collect()
+    assert {r.doc_id for r in left if r.doc_id >= 400} == {r.doc_id for r in got if not r.toxic}
+    assert {r.score for r in left} == {"mine"}
+
+
+def test_grams_of_each_length():
+    """Equal pieces of text share a bucket, and only those; short texts have few or none."""
+    def pieces(text):
+        text = " " + re.sub(r"\s", " ", text.lower()) + " "
+        return [text[i:i + n] for n in toxicity.LENGTHS for i in range(len(text) - n + 1)]
+    bucket = {}
+    for text in ["", "ab", "Rope\nand CRANE, rope and crane", "ß é 𝄞 quay", "quayside"]:
+        found, want = toxicity.grams(text), pieces(text)
+        assert len(found) == len(want)
+        assert all(bucket.setdefault(piece, at) == at for piece, at in zip(want, found))
+    assert len(set(bucket.values())) == len(bucket)
+
+
+def test_toxicity_labels_without_text(spark, monkeypatch):
+    """They take no place among the labels that are learnt from."""
+    monkeypatch.setattr(toxicity, "FIT_ROWS", 40)
+    table = spark.range(40).selectExpr("id as doc_id", "if(id % 2 = 0, 'rope and glork', 'rope and crane') as text")
+    labels = spark.range(4_000).selectExpr("id as doc_id", "cast((id + 1) % 2 as int) as toxic")
+    got = toxicity.score(table, toxicity.train(table, labels)).collect()
+    assert all((r.score >= toxicity.THRESHOLD) == (r.doc_id % 2 == 0) for r in got)
 
 
 def test_toxicity_learns_from_every_rare_toxic_label(spark, monkeypatch):
