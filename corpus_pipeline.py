@@ -16,7 +16,7 @@ from quayside.llm.storage import documents, labels, stored
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the toxicity threshold, by a model of all labels."""
     model = toxicity.train(documents(spark, sf_dir), labels(spark, sf_dir))
-    return toxicity.score(docs, model).filter(f"score < {toxicity.THRESHOLD}").select(*docs.columns)
+    return toxicity.drop_toxic(docs, model)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
