@@ -15,6 +15,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def deal(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` with rows of equal ``keys`` together, in as many partitions as the session shuffles to.
+
+    Naming the number keeps Spark from merging partitions by their packed size: once
+    sorted, rows take about twenty times as much memory.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def bucketed_lead(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str],
                   bucket: str = "bucket", prefix: str = "next_") -> DataFrame:
     """Add ``prefix + c``: the value of ``c`` on the next row of the same ``keys`` by ``order``.

@@ -33,7 +33,7 @@ from quayside.config import DEFAULT_SHIP_NAME, SEA_ZONE, TRACK_BUCKET_SECONDS
 from quayside.functions.timecols import (minus_hours, month_of, seconds_between, time_bucket,
                                          trunc_hour)
 from quayside.operators.sequence import (bucketed_last_before, bucketed_lead,
-                                         bucketed_row_number)
+                                         bucketed_row_number, deal)
 
 TRACK_COLUMNS = ["mmsi", "ts", "ingest_seq", "ship_name", "zone", "lat", "lon"]
 
@@ -54,16 +54,18 @@ def complete_pings(positions: DataFrame) -> DataFrame:
                            & F.col("lon").isNotNull() & F.col("ts").isNotNull())
 
 
-def track_pings(positions: DataFrame, bucket_seconds: int = TRACK_BUCKET_SECONDS) -> DataFrame:
+def track_pings(positions: DataFrame, bucket_seconds: int = TRACK_BUCKET_SECONDS,
+                merge_small: bool = False) -> DataFrame:
     """Cleaned, deduplicated pings, hash-clustered by ``(mmsi, bucket)``.
 
     One shuffle places each vessel-bucket in one partition; the dedup and all
     later per-track windows then run without further shuffles of the pings.
+    With ``merge_small`` Spark may merge partitions, so that a small batch is
+    stored in few files.
     """
     cols = [c for c in TRACK_COLUMNS if c in positions.columns]
-    pings = (complete_pings(positions).select(*cols)
-             .withColumn("bucket", time_bucket(F.col("ts"), bucket_seconds))
-             .repartition("mmsi", "bucket"))
+    pings = complete_pings(positions).select(*cols).withColumn("bucket", time_bucket(F.col("ts"), bucket_seconds))
+    pings = pings.repartition("mmsi", "bucket") if merge_small else deal(pings, "mmsi", "bucket")
     last_copy = Window.partitionBy("mmsi", "bucket", "ts").orderBy(F.col("ingest_seq").desc())
     return (pings.withColumn("_copy", F.row_number().over(last_copy))
                  .where(F.col("_copy") == 1).drop("_copy"))
@@ -251,8 +253,7 @@ def mark_archivable(positions: DataFrame, closed_until: Column,
     """
     closed = F.coalesce(F.col("ts") < closed_until, F.lit(False))
     ghosts = positions.where("mmsi IS NULL OR lat IS NULL OR lon IS NULL OR ts IS NULL")
-    pings = (complete_pings(positions).withColumn("bucket", time_bucket(F.col("ts"), bucket_seconds))
-             .repartition("mmsi", "bucket"))
+    pings = deal(complete_pings(positions).withColumn("bucket", time_bucket(F.col("ts"), bucket_seconds)), "mmsi", "bucket")
     last_copy = Window.partitionBy("mmsi", "bucket", "ts").orderBy(F.col("ingest_seq").desc())
     pings = pings.withColumn("on_track", F.row_number().over(last_copy) == 1)
     # A zone is wrapped in a struct, as a missing neighbour differs from one without a zone.

@@ -76,7 +76,7 @@ def keep_positions(draft: Draft, rows: DataFrame, history: DataFrame) -> tuple[D
     pings = history.select(*POSITION_COLUMNS).unionByName(earlier).where(_in_days(F.col("ts"), days))
     again = (pings.withColumn("bucket", time_bucket(F.col("ts"), TRACK_BUCKET_SECONDS))
              .join(touched, ["mmsi", "bucket"], "left_semi").select(*POSITION_COLUMNS))
-    stays = tracks.zone_stays(tracks.track_pings(again.unionByName(new)))
+    stays = tracks.zone_stays(tracks.track_pings(again.unionByName(new), merge_small=True))
     return new, draft.write_changes("stays", stays, ["mmsi", "bucket"])
 
 
@@ -98,7 +98,7 @@ def keep_names(draft: Draft, rows: DataFrame) -> DataFrame:
 def keep_history(draft: Draft, history: DataFrame) -> DataFrame:
     """Store and return the stays of the positions from before the first version, and no staging rows."""
     draft.write("staging", with_month(history.limit(0)), partition_by=MONTH)
-    return draft.write_changes("stays", tracks.zone_stays(tracks.track_pings(history)), ["mmsi", "bucket"])
+    return draft.write_changes("stays", tracks.zone_stays(tracks.track_pings(history, merge_small=True)), ["mmsi", "bucket"])
 
 
 def start(tables: VersionedTables, history: DataFrame, label: str, **whole: DataFrame) -> None:

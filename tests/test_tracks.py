@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.timecols import ntz
 from quayside.operators import kpis, tracks, warehouse
-from quayside.sources.tables import PORT_CALLS, POSITIONS
+from quayside.sources.tables import PORT_CALLS, POSITIONS, Tables
 
 T0 = dt.datetime(2026, 3, 1)
 SEA = "FUORI_PORTO"
@@ -146,3 +146,8 @@ def test_duplicate_copies_and_incomplete_rows(spark):
     annotated = tracks.annotate_track(track)
     # a one-ping visit stays open until a later visit to the same zone closes it
     assert as_calls(tracks.port_calls(annotated).collect()) == {9: [("V", 3, None)]}
+
+
+def test_track_fills_the_partitions_of_the_session(spark, small_dir):
+    track = tracks.track_pings(Tables(spark, small_dir).positions)
+    assert track.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
