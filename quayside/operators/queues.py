@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.timecols import epoch_seconds, hours_of, month_of, seconds_between, time_bucket
-from quayside.operators.sequence import bucketed_last_before, bucketed_running_sum
+from quayside.operators.sequence import bucketed_last_before, bucketed_running_sum, deal
 from quayside.operators.tracks import is_sea, is_transition
 
 #: Bits of the times that overtaking is counted by: enough until the year 2242.
@@ -57,6 +57,7 @@ def count_overtaking(queued: DataFrame) -> DataFrame:
               .withColumn("half", F.expr("shiftright(start, bit)"))
               .withColumns({"block": F.expr("shiftright(half, 1)"), "late": F.col("half") % 2})
               .withColumn("early", 1 - F.col("late")).drop("half", "start"))
+    halves = deal(halves, *block, "bucket")
     in_hour = Window.partitionBy(*block, "bucket")
     hours = Window.partitionBy(*block)
     sooner, rest = (Window.unboundedPreceding, -1), F.lit(0)

@@ -142,3 +142,9 @@ def test_service_craft_without_a_list(spark):
         vessels, spark.createDataFrame(rows, EXCLUDED_VESSELS), F.lit("2026-02-01").cast("date")).collect()}
     assert found([]) == found([(7, "tug", dt.date(2026, 2, 1))]) == {("1", 1, 0.0), ("x", 2, 0.0), (" 7", 1, 0.0)}
     assert {m for m, _, _ in found([(7, "tug", dt.date(2026, 1, 1))] * 2)} == {"1", "x"}
+
+
+def test_overtaking_is_counted_in_all_partitions_of_the_session(spark):
+    queued = spark.createDataFrame([], "mmsi string, zone string, queue_start timestamp_ntz, arrival_ts timestamp_ntz")
+    plan = queues.count_overtaking(queued)._jdf.queryExecution().toString()
+    assert "REPARTITION_BY_NUM" in plan
