@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import shutil
 import tempfile
 
@@ -13,6 +14,7 @@ from quayside.sources.tables import PORT_CALLS
 def test_views_show_added_rows(spark, small_dir):
     folder = tempfile.mkdtemp(prefix="views-") + "/tables"
     shutil.copytree(small_dir, folder)
+    os.chmod(folder, 0o755)  # the tables may come from a folder that cannot be written
     calls = spark.read.schema(PORT_CALLS).parquet(f"{folder}/port_calls.parquet").collect()
     shutil.move(f"{folder}/port_calls.parquet", f"{folder}/first.parquet")
     spark.createDataFrame(calls, PORT_CALLS).write.parquet(f"{folder}/port_calls.parquet")
