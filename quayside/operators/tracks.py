@@ -34,6 +34,8 @@ from quayside.functions.timecols import (minus_hours, month_of, seconds_between,
                                          trunc_hour)
 from quayside.operators.sequence import (bucketed_last_before, bucketed_lead,
                                          bucketed_row_number, deal)
+from quayside.session import work_dir
+from quayside.sources.warehouse import write_and_read
 
 TRACK_COLUMNS = ["mmsi", "ts", "ingest_seq", "ship_name", "zone", "lat", "lon"]
 
@@ -343,7 +345,7 @@ def nearest_longer(sizes: list[int]) -> list[int | None]:
 
 
 def _between_longer(stretches: pa.Table) -> pa.Table:
-    """One vessel's stretches, with the last ping of the longer one before and the first of the one after."""
+    """Stretches of one vessel, with the last ping of the longer one before and the first of the one after."""
     stretches = stretches.sort_by("_stretch").combine_chunks()
     sizes = stretches["_n"].to_pylist()
     before = nearest_longer(sizes)
@@ -352,6 +354,33 @@ def _between_longer(stretches: pa.Table) -> pa.Table:
             .append_column("_to", stretches["_first"].take(pa.array(after, pa.int64()))))
 
 
+def between_longer(stretches: DataFrame, block_size: int = 10_000) -> DataFrame:
+    """Each vessel's ``stretches`` with ``_from`` and ``_to``: the end of the nearest longer one before and the start of the one after.
+
+    They are compared in blocks of ``block_size``. Where a block has no longer one on a
+    side, the nearest is found among the few stretches that can be seen from outside
+    their block: for each length the first without a longer one before it and the last
+    without one after it. So no vessel's stretches ever come together in one task.
+    """
+    spark, block = stretches.sparkSession, ["mmsi", "_block", "_n"]
+    blocks = stretches.withColumn("_block", F.floor(F.col("_stretch") / block_size))
+    point = blocks.schema["_first"].dataType
+    schema = StructType([*blocks.schema, StructField("_from", point), StructField("_to", point)])
+    near = write_and_read(spark, blocks.groupBy("mmsi", "_block").applyInArrow(_between_longer, schema),
+                          work_dir(spark, "stretches"))
+    row = F.struct("_stretch", "_first", "_last")
+    long_tracks = near.where("_block > 0").select("mmsi").distinct()  # few, as each has thousands of jumps
+    seen = (near.join(F.broadcast(long_tracks), "mmsi", "left_semi").groupBy(*block)
+            .agg(F.array_distinct(F.array_compact(F.array(
+                F.min(F.when(F.col("_from").isNull(), row)), F.max(F.when(F.col("_to").isNull(), row))))).alias("_seen"))
+            .select(*block, F.explode("_seen").alias("_row")).select(*block, "_row.*").select(*blocks.columns))
+    far = seen.groupBy("mmsi").applyInArrow(_between_longer, schema).groupBy(*block).agg(
+        F.min(F.struct("_stretch", "_from"))["_from"].alias("_far_from"),
+        F.max(F.struct("_stretch", "_to"))["_to"].alias("_far_to"))
+    return near.join(far, block, "left").select(
+        *stretches.columns, F.coalesce("_from", "_far_from").alias("_from"), F.coalesce("_to", "_far_to").alias("_to"))
+
+
 def drop_position_jumps(track: DataFrame, max_knots: float = 60.0) -> DataFrame:
     """Remove GPS bounces: stretches that jump away from the track and back.
 
@@ -359,10 +388,9 @@ def drop_position_jumps(track: DataFrame, max_knots: float = 60.0) -> DataFrame:
     dropped if it can be reached neither from the nearest stretch of more pings
     before it nor, in turn, reach the nearest such one after it. So a good ping
     between two bounces stays, and so do stretches without a longer one on both
-    sides, where nothing tells which side is wrong. Only the few stretches of a
-    vessel are ever looked at together, not its pings.
+    sides, where nothing tells which side is wrong.
     """
-    legs = bucketed_last_before(track.withColumn("_pt", F.struct("ts", "lat", "lon")), ["mmsi"],
+    legs = bucketed_last_before(deal(track, "mmsi", "bucket").withColumn("_pt", F.struct("ts", "lat", "lon")), ["mmsi"],
                                 ["ts"], "_pt", "_prev")
     jump = F.coalesce(_knots(F.col("_prev"), F.col("_pt")) > max_knots, F.lit(False)).cast("long")
     in_bucket = Window.partitionBy("mmsi", "bucket").orderBy("ts")
@@ -374,10 +402,7 @@ def drop_position_jumps(track: DataFrame, max_knots: float = 60.0) -> DataFrame:
 
     stretches = cut.groupBy("mmsi", "_stretch").agg(
         F.count("*").alias("_n"), F.min("_pt").alias("_first"), F.max("_pt").alias("_last"))
-    point = track.select(F.struct("ts", "lat", "lon").alias("_pt")).schema["_pt"].dataType
-    placed = stretches.groupBy("mmsi").applyInArrow(
-        _between_longer, StructType([*stretches.schema, StructField("_from", point), StructField("_to", point)]))
-    bounces = placed.where((_knots(F.col("_from"), F.col("_first")) > max_knots)
+    bounces = between_longer(stretches).where((_knots(F.col("_from"), F.col("_first")) > max_knots)
                            & (_knots(F.col("_last"), F.col("_to")) > max_knots))
     return cut.join(bounces.select("mmsi", "_stretch"), ["mmsi", "_stretch"], "left_anti").select(
         *track.columns)

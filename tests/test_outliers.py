@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +33,21 @@ def test_bounce_in_a_short_track(spark):
     assert _gone(spark, {2: AWAY}, 5) == [2]
 
 
+def test_longer_stretches_are_found_across_blocks(spark):
+    sizes = {"long": [random.Random(7).choice([1, 1, 1, 2, 2, 3, 5, 9]) for _ in range(60)], "short": [1, 4]}
+    rows = [(mmsi, at, n, (at,), (at,)) for mmsi, found in sizes.items() for at, n in enumerate(found)]
+    stretches = spark.createDataFrame(
+        rows, "mmsi string, _stretch long, _n long, _first struct<ts: long>, _last struct<ts: long>")
+    result = tracks.between_longer(stretches, 7)
+    assert max(r["count"] for r in result.groupBy("mmsi").count().collect()) == 60
+    for r in result.collect():
+        longer = [at for at, n in enumerate(sizes[r.mmsi]) if n > r._n]
+        before = [at for at in longer if at < r._stretch]
+        after = [at for at in longer if at > r._stretch]
+        assert r._from == ((before[-1],) if before else None)
+        assert r._to == ((after[0],) if after else None)
+
+
 def _gone(spark, jumps, n):
     rows = [(i, "7", "X", "V", jumps.get(i, 41.86 + 0.001 * i), 12.07, T0 + dt.timedelta(minutes=10 * i))
             for i in range(n)]
