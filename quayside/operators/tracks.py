@@ -30,8 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from quayside.config import DEFAULT_SHIP_NAME, SEA_ZONE, TRACK_BUCKET_SECONDS
-from quayside.functions.timecols import (minus_hours, month_of, seconds_between, time_bucket,
-                                         trunc_hour)
+from quayside.functions.timecols import minus_hours, month_of, seconds_between, time_bucket
 from quayside.operators.sequence import (bucketed_last_before, bucketed_lead,
                                          bucketed_row_number, deal)
 from quayside.session import work_dir
@@ -232,15 +231,22 @@ def map_cell(degrees: Column, cells_per_degree: int = 1000) -> Column:
 def traffic_density(track: DataFrame, cells_per_degree: int = 1000) -> DataFrame:
     """Vessel-hours, vessels and pings for each month and map cell.
 
-    Counted in levels, hour by hour and vessel by vessel, so that a crowded cell is
-    merged from few rows and never lands in one task.
+    Counted in levels, day by day and vessel by vessel, so that a crowded cell is
+    merged from few rows and never lands in one task. The clock hours of a day are
+    the bits of one number. Nearly every ping is in a cell of its own, so the days
+    are dealt to all partitions: merged by their packed size, they would fill a task.
     """
     cell = lambda c: map_cell(F.col(c), cells_per_degree)
     place = ["month", "lat_cell", "lon_cell"]
-    by_hour = (track.select("mmsi", "bucket", month_of(F.col("ts")).alias("month"), cell("lat").alias("lat_cell"),
-                            cell("lon").alias("lon_cell"), trunc_hour(F.col("ts")).alias("hour"))
-               .groupBy("mmsi", "bucket", *place, "hour").agg(F.count("*").alias("pings")))
-    by_vessel = by_hour.groupBy("mmsi", *place).agg(F.count("*").alias("hours"), F.sum("pings").alias("pings"))
+    hour = F.call_function("shiftleft", F.lit(1), F.hour("ts"))
+    by_day = (track.select("mmsi", "bucket", F.to_date("ts").alias("day"), cell("lat").alias("lat_cell"),
+                           cell("lon").alias("lon_cell"), hour.alias("hour"))
+              .groupBy("mmsi", "bucket", "day", "lat_cell", "lon_cell")
+              .agg(F.bit_or("hour").alias("hours"), F.count("*").alias("pings"))
+              .select("mmsi", month_of(F.col("day")).alias("month"), "lat_cell", "lon_cell",
+                      F.bit_count("hours").alias("hours"), "pings"))
+    by_vessel = (deal(by_day, "mmsi", *place).groupBy("mmsi", *place)
+                 .agg(F.sum("hours").alias("hours"), F.sum("pings").alias("pings")))
     return by_vessel.groupBy(*place).agg(F.sum("hours").alias("vessel_hours"), F.count("*").alias("vessels"),
                                          F.sum("pings").alias("pings"))
 

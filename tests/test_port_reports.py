@@ -75,6 +75,13 @@ def test_traffic_density(spark):
     assert got == {("2026-03", 1000, 12000, 3, 2, 4), ("2026-03", -1, 12000, 1, 1, 1), ("2026-04", 1000, 12000, 1, 1, 1)}
 
 
+def test_traffic_density_is_counted_in_all_partitions(spark):
+    """A vessel's cells are not merged into few partitions, however small they are when packed."""
+    track = tracks.track_pings(pings(spark, [("1", 0.1, SEA, "", "1")]))
+    plan = tracks.traffic_density(track)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 2
+
+
 def test_predicted_dwell(spark):
     """A regular vessel keeps its own time, others get what is usual; later departures teach nothing."""
     known = [("1", "V", h, h + 2) for h in range(0, 60, 3)] + [("2", "V", h, h + 10) for h in range(0, 42, 2)]
