@@ -62,22 +62,26 @@ def _in_days(ts: Column, buckets: list[int]) -> Column:
     return reduce(Column.__or__, [(ts >= start(a)) & (ts < start(b)) for a, b in ranges], F.lit(False))
 
 
-def keep_positions(draft: Draft, rows: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
+def keep_positions(draft: Draft, rows: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Store new staging rows and the stays of the vessel-days that they touch.
 
     ``history`` holds the positions from before the first version, which are read in
-    place. Returns the stored rows and all current stays.
+    place. Returns the stored rows, the vessels that they have pings of, and all current
+    stays of these vessels.
     """
+    spark = draft.tables.spark
     earlier = draft.tables.log("staging", whole=True).drop("version").select(*POSITION_COLUMNS)
     new = draft.write("staging", with_month(rows), partition_by=MONTH).select(*POSITION_COLUMNS)
-    touched = tracks.complete_pings(new).select(
-        "mmsi", time_bucket(F.col("ts"), TRACK_BUCKET_SECONDS).alias("bucket")).distinct()
+    day = time_bucket(F.col("ts"), TRACK_BUCKET_SECONDS)
+    touched = write_and_read(spark, tracks.complete_pings(new).select("mmsi", day.alias("bucket")).distinct(),
+                             work_dir(spark, "touched"))
     days = [r.bucket for r in touched.select("bucket").distinct().collect()]
-    pings = history.select(*POSITION_COLUMNS).unionByName(earlier).where(_in_days(F.col("ts"), days))
-    again = (pings.withColumn("bucket", time_bucket(F.col("ts"), TRACK_BUCKET_SECONDS))
-             .join(touched, ["mmsi", "bucket"], "left_semi").select(*POSITION_COLUMNS))
+    pings = tracks.complete_pings(history.select(*POSITION_COLUMNS).unionByName(earlier)).where(
+        _in_days(F.col("ts"), days))
+    again = pings.withColumn("bucket", day).join(touched, ["mmsi", "bucket"], "left_semi").select(*POSITION_COLUMNS)
     stays = tracks.zone_stays(tracks.track_pings(again.unionByName(new), merge_small=True))
-    return new, draft.write_changes("stays", stays, ["mmsi", "bucket"])
+    vessels = touched.select("mmsi").distinct()
+    return new, vessels, draft.write_changes("stays", stays, ["mmsi", "bucket"], only=vessels)
 
 
 def _names(rows: DataFrame) -> DataFrame:
@@ -95,29 +99,38 @@ def keep_names(draft: Draft, rows: DataFrame) -> DataFrame:
     return draft.write("names", last.select("mmsi", "last.*"))
 
 
-def keep_history(draft: Draft, history: DataFrame) -> DataFrame:
-    """Store and return the stays of the positions from before the first version, and no staging rows."""
+def keep_history(draft: Draft, history: DataFrame, stays: DataFrame | None = None) -> DataFrame:
+    """Store and return the stays of the positions from before the first version, and no staging rows.
+
+    ``stays`` saves finding them where they are known.
+    """
+    if stays is None:
+        stays = tracks.zone_stays(tracks.track_pings(history, merge_small=True))
     draft.write("staging", with_month(history.limit(0)), partition_by=MONTH)
-    return draft.write_changes("stays", tracks.zone_stays(tracks.track_pings(history, merge_small=True)), ["mmsi", "bucket"])
+    return draft.write_changes("stays", stays, ["mmsi", "bucket"])
 
 
-def start(tables: VersionedTables, history: DataFrame, label: str, **whole: DataFrame) -> None:
-    """Publish the first version: the stays and names of ``history``, and the tables given whole."""
+def start(tables: VersionedTables, history: DataFrame, label: str, stays: DataFrame | None = None,
+          **whole: DataFrame) -> None:
+    """Publish the first version: the stays and names of ``history``, and the tables given whole.
+
+    Port calls must be as a refresh over ``history`` leaves them: later refreshes look
+    only at vessels with new pings.
+    """
     draft = tables.begin()
-    keep_history(draft, history)
+    keep_history(draft, history, stays)
     keep_names(draft, history)
     for name, df in whole.items():
         draft.write(name, df)
     draft.publish(label)
 
 
-def keep_calls(draft: Draft, new: DataFrame, stays: DataFrame) -> DataFrame:
-    """Derive the calls of the vessels in ``new`` from their stays again; returns all current calls.
+def keep_calls(draft: Draft, vessels: DataFrame, stays: DataFrame) -> DataFrame:
+    """Derive the calls of ``vessels`` from their stays again; returns all current calls.
 
     A vessel left without calls gets a row without an arrival, which replaces those it had.
     """
-    vessels = tracks.complete_pings(new).select("mmsi").distinct()
-    annotated = annotated_stays(draft.tables.spark, stays.join(vessels, "mmsi", "left_semi"))
+    annotated = annotated_stays(draft.tables.spark, stays)
     calls = vessels.join(tracks.port_calls(annotated), "mmsi", "left")
     return draft.write_changes("calls", calls, ["mmsi"]).where(F.col("arrival_ts").isNotNull())
 
@@ -132,9 +145,11 @@ def refresh(draft: Draft, rows: DataFrame, history: DataFrame, as_of: Column) ->
 
     Vessels and terminals come first, so that no call refers to an unknown one. Then
     new arrivals are inserted and open calls closed; a closed call is never revised.
+    Calls of vessels without new pings stay as they are, since a refresh repeated on the
+    same track changes nothing.
     """
     tables = draft.tables
-    new, stays = keep_positions(draft, rows, history)
+    new, heard, stays = keep_positions(draft, rows, history)
     names = keep_names(draft, new)
     vessels = draft.write("vessels", upsert(tables.read("vessels"), names, ["mmsi"], ["ship_name"],
                                             defaults={"inserted_at": as_of}))
@@ -142,8 +157,9 @@ def refresh(draft: Draft, rows: DataFrame, history: DataFrame, as_of: Column) ->
     terminals = draft.write("terminals", warehouse.discover_terminals(tables.read("terminals"), zones))
     annotated = annotated_stays(tables.spark, stays)
     stored = tables.read("port_calls")
-    calls = draft.write("port_calls", warehouse.refresh_calls(
-        stored, annotated, as_of, warehouse.max_id(tables.spark, stored)))
+    refreshed = warehouse.refresh_calls(stored.join(heard, "mmsi", "left_semi"), annotated, as_of,
+                                        warehouse.max_id(tables.spark, stored))
+    calls = draft.write("port_calls", stored.join(heard, "mmsi", "left_anti").unionByName(refreshed))
     return {"vessels": vessels, "terminals": terminals, "port_calls": calls}
 
 

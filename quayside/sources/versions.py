@@ -90,18 +90,21 @@ class Draft:
         writer.parquet(path)
         return self.tables._read(name, [self.version]).drop("version")
 
-    def write_changes(self, name: str, df: DataFrame, keys: list[str]) -> DataFrame:
+    def write_changes(self, name: str, df: DataFrame, keys: list[str], only: DataFrame | None = None) -> DataFrame:
         """Add the new rows of all keys in `df` to a log, and return the log as it is then.
 
-        `df` must have a row for every key that changed.
+        `df` must have a row for every key that changed. With `only`, a table of some
+        columns' values, just the rows that have them are looked up and returned.
         """
+        if not self.version.number:
+            return self.write(name, df)
         before = self.tables.log(name)
+        versioned = lambda rows: rows.withColumn("version", F.lit(self.version.number))
         if self.version.number % WHOLE_EVERY:
-            new = self.write(name, df)
+            log = before.unionByName(versioned(self.write(name, df)))
         else:
-            new = self.write(name, newest(before.unionByName(df.withColumn("version", F.lit(self.version.number))), keys))
-            before = before.limit(0)
-        return newest(before.unionByName(new.withColumn("version", F.lit(self.version.number))), keys)
+            log = versioned(self.write(name, newest(before.unionByName(versioned(df)), keys)))
+        return newest(log if only is None else log.join(only, only.columns, "left_semi"), keys)
 
     def publish(self, label: str) -> None:
         """Make this the current version, in one step."""

@@ -90,9 +90,9 @@ def maintain_snapshots(spark: SparkSession, landing: str, config: Tables, out: s
     """
     tables, history = snapshot_tables(spark, out), config.positions
 
-    def publish_results(draft: Draft, new: DataFrame, stays: DataFrame) -> None:
+    def publish_results(draft: Draft, new: DataFrame, vessels: DataFrame, stays: DataFrame) -> None:
         names = upkeep.keep_names(draft, new)
-        calls = upkeep.keep_calls(draft, new, stays)
+        calls = upkeep.keep_calls(draft, vessels, stays)
         clock = F.localtimestamp() if as_of is None else ntz(as_of)
         draft.write("port_times", kpis.call_times(calls, names, config.terminals, clock))
         draft.write("terminal_dwell", kpis.dwell_from_calls(calls))
@@ -105,7 +105,8 @@ def maintain_snapshots(spark: SparkSession, landing: str, config: Tables, out: s
     if tables.current() is None:
         draft = tables.begin()
         draft.write("rejects", spark.createDataFrame([], upkeep.REJECTS))
-        publish_results(draft, history, upkeep.keep_history(draft, history))
+        stays = upkeep.keep_history(draft, history)
+        publish_results(draft, history, stays.select("mmsi").distinct(), stays)
         draft.publish("")
     return run_versions(read_feed_stream(spark, landing, max_files_per_trigger), tables, step, checkpoint,
                         available_now, processing_time)

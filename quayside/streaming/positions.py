@@ -94,7 +94,8 @@ def maintain_calls(spark: SparkSession, stream: DataFrame, out: str, checkpoint:
     history = spark.createDataFrame([], POSITIONS)
 
     def step(draft: Draft, batch: DataFrame) -> None:
-        upkeep.keep_calls(draft, *upkeep.keep_positions(draft, batch, history))
+        _, vessels, stays = upkeep.keep_positions(draft, batch, history)
+        upkeep.keep_calls(draft, vessels, stays)
 
     return run_versions(stream, call_tables(spark, out), step, checkpoint, available_now)
 

@@ -64,6 +64,26 @@ def test_refresh_by_batches_equals_refresh_over_everything(spark):
     assert sorted(tables.read("vessels").select("mmsi", "ship_name").collect()) == sorted(names.collect())
 
 
+def test_refresh_looks_only_at_vessels_with_new_pings(spark):
+    """Stays of other vessels are not read again, and their calls stay as they are."""
+    df = made_up_positions(spark, n=300, seed=5).cache()
+    history, new = df.where("ingest_seq <= 200"), df.where("ingest_seq > 200 and mmsi = '1'")
+    clock = ntz(dt.datetime(2026, 4, 1))
+    refreshed = lambda calls, rows: spark.createDataFrame(warehouse.refresh_calls(
+        calls, tracks.annotate_track(tracks.track_pings(rows)), clock, warehouse.max_id(spark, calls)).collect(), PORT_CALLS)
+    calls = refreshed(spark.createDataFrame([], PORT_CALLS), history)
+    tables = VersionedTables(spark, tempfile.mkdtemp(prefix="versions-"), upkeep.WAREHOUSE)
+    upkeep.start(tables, history, "", vessels=spark.createDataFrame([], VESSELS),
+                 terminals=spark.createDataFrame([], TERMINALS), port_calls=calls)
+    stays = upkeep.keep_positions(tables.begin(), new, history)[-1]
+    assert {r.mmsi for r in stays.collect()} == {"1"}
+    draft = tables.begin()
+    upkeep.refresh(draft, new, history, clock)
+    draft.publish("1")
+    key = lambda rows: sorted((r.mmsi, r.zone, r.arrival_ts, str(r.departure_ts), r.processed_at) for r in rows)
+    assert key(tables.read("port_calls").collect()) == key(refreshed(calls, history.unionByName(new)).collect())
+
+
 @pytest.mark.parametrize("stop_in", [(0, "stays"), (1, "calls"), (1, "publish")])
 def test_streamed_calls_survive_a_stop(spark, monkeypatch, stop_in):
     df = made_up_positions(spark, n=200, seed=9).cache()
