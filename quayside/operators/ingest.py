@@ -111,7 +111,11 @@ def to_staging(accepted: DataFrame) -> DataFrame:
 
 def split_feed(feed: DataFrame, geofences: DataFrame, excluded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted staging rows, rejected rows with their reason)."""
-    classified = classify(parse_messages(feed), geofences, excluded)
+    return split_classified(classify(parse_messages(feed), geofences, excluded))
+
+
+def split_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted staging rows, rejected rows with their reason) of messages from ``classify``."""
     accepted = to_staging(classified.where(F.col("reason").isNull()))
     rejected = classified.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
     return accepted, rejected

@@ -149,12 +149,16 @@ def register_kpi_views(spark: SparkSession, data_dir: str, as_of: str = STAGING_
 
 def incremental_refresh_daily(spark: SparkSession, data_dir: str,
                               first_day: str = "2026-01-01",
-                              last_day: str = "2026-04-30") -> DataFrame:
+                              last_day: str = "2026-04-30",
+                              annotated: DataFrame | None = None) -> DataFrame:
     """The port-call fact after one refresh per day over the staged history,
-    starting from the stored fact; the last run also sees later pings."""
+    starting from the stored fact; the last run also sees later pings.
+
+    ``annotated`` saves finding the stays again where they are known."""
     t = Tables(spark, data_dir)
     calls = t.port_calls
-    annotated = track_jobs.annotated_positions(spark, t.positions)
+    if annotated is None:
+        annotated = track_jobs.annotated_positions(spark, t.positions)
     return warehouse.daily_refresh(calls, annotated, dt.date.fromisoformat(first_day),
                                    dt.date.fromisoformat(last_day),
                                    warehouse.max_id(spark, calls))
@@ -170,23 +174,35 @@ def published_warehouse(spark: SparkSession, data_dir: str, root: str) -> Versio
     tables = VersionedTables(spark, root, {
         **upkeep.WAREHOUSE, "rejects": upkeep.REJECTS, **{n: df.schema for n, df in snapshots.items()}})
     if tables.current() is None:
-        calls = write_and_read(spark, incremental_refresh_daily(spark, data_dir).select(*PORT_CALL_COLUMNS),
-                               work_dir(spark, "first_calls"))
-        vessels = warehouse.upsert_vessels(t.vessels, quality.drop_ghost_pings(t.positions), clock)
-        whole = {"vessels": vessels, "terminals": discover_terminals(spark, data_dir), "port_calls": calls}
-        snapshots = upkeep.kpi_snapshots(calls, vessels, whole["terminals"], clock)
-        upkeep.start(tables, t.positions, "", rejects=spark.createDataFrame([], upkeep.REJECTS), **whole, **snapshots)
+        first = work_dir(spark, "first_version")
+        stays = write_and_read(spark, tracks.zone_stays(tracks.track_pings(t.positions)), f"{first}/stays")
+        calls = incremental_refresh_daily(spark, data_dir, annotated=upkeep.annotated_stays(spark, stays))
+        pings = quality.drop_ghost_pings(t.positions)
+        zones = warehouse.observed_zones(stays.select("zone").unionByName(pings.where("ts is null").select("zone")))
+        whole = {name: write_and_read(spark, df, f"{first}/{name}") for name, df in (
+            ("vessels", warehouse.upsert_vessels(t.vessels, pings, clock)),
+            ("terminals", warehouse.discover_terminals(t.terminals, zones)),
+            ("port_calls", calls.select(*PORT_CALL_COLUMNS)))}
+        snapshots = upkeep.kpi_snapshots(whole["port_calls"], whole["vessels"], whole["terminals"], clock)
+        upkeep.start(tables, t.positions, "", stays, rejects=spark.createDataFrame([], upkeep.REJECTS), **whole, **snapshots)
     return tables
 
 
 def refresh_day(spark: SparkSession, data_dir: str, tables: VersionedTables, day: dt.date) -> None:
     """Ingest the feed messages received on ``day``, refresh the current version with
-    them, and publish the next one. The clock is the midnight that ends the day."""
+    them, and publish the next one. The clock is the midnight that ends the day.
+
+    A day's messages lie side by side in the feed, so they are spread over the
+    partitions before they are parsed, and parsed once for both results.
+    """
     t = Tables(spark, data_dir)
     clock = ntz(dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
     received = t.ais_feed.where((F.col("received_at") >= ntz(dt.datetime.combine(day, dt.time())))
                                 & (F.col("received_at") < clock))
-    accepted, rejected = ingest.split_feed(received, t.geofences, t.excluded_vessels)
+    messages = ingest.parse_messages(received.repartition("ingest_seq"))
+    classified = ingest.classify(messages, t.geofences, t.excluded_vessels).withColumn(
+        "payload", F.expr("if(reason is null, null, payload)"))
+    accepted, rejected = ingest.split_classified(write_and_read(spark, classified, work_dir(spark, "classified")))
     draft = tables.begin()
     draft.write("rejects", rejected)
     current = upkeep.refresh(draft, accepted, t.positions, clock)
