@@ -121,11 +121,10 @@ def tokenize(docs: DataFrame, tokenizer: str, end: int, kind: str, vocabulary: i
     Now and then a row has `counts`: how often each id of the vocabulary occurs in it and the rows after it.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = encoder(tokenizer, REMEMBERED).ids
+        encode = encoder(tokenizer, REMEMBERED)
         tail = np.array([end], dtype=kind).tobytes()
         for batch in batches:
-            found = [np.frombuffer(ids(x.as_py()), dtype="<u4").astype(kind).tobytes() + tail
-                     for x in batch.column(1)]
+            found = [ids.astype(kind).tobytes() + tail for ids in encode.all_ids(batch.column(1))]
             counts = np.bincount(np.frombuffer(b"".join(found), dtype=kind), minlength=vocabulary).astype("<i8")
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(found, pa.binary()),

@@ -3,24 +3,32 @@
 Both kinds of tokenizer used here (byte-level, and lower-cased with word ends)
 cut a text into words before they merge anything, and no word crosses a blank
 that stands between two other characters. So each piece between such blanks is
-encoded once and remembered.
+encoded once and remembered. Where many texts are at hand, their distinct pieces
+are found first, and only those are looked up.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from string import punctuation
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Pieces remembered by one encoder, in two generations, and the longest of them.
 REMEMBERED = 400_000
 LONGEST = 48
+#: Bytes of text that are cut into pieces at once, at about.
+AT_ONCE = 1 << 23
 
 _SPACE = [chr(c) for c in range(0x3001) if chr(c).isspace()]
 _LOOSE = [pair for c in _SPACE for pair in {c + " ", " " + c}]
+_LOOSE_TEXT = r"\A | \z|[{0}] | [{0}]".format("".join(_SPACE))
 _BLANK = re.compile(r"(?<=\S) (?=\S)")
 _LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
 
@@ -31,6 +39,24 @@ def pieces(text: str) -> list[str]:
     return _BLANK.split(text) if loose else text.split(" ")
 
 
+def _all_pieces(texts: pa.Array) -> pa.Array:
+    """The `pieces` of each text, as lists."""
+    found, loose = pc.split_pattern(texts, " "), pc.match_substring_regex(texts, _LOOSE_TEXT)
+    if loose.true_count:
+        cut = pa.array(map(_BLANK.split, texts.filter(loose).to_pylist()), found.type)
+        place = np.arange(len(texts))
+        place[loose.to_numpy(zero_copy_only=False)] = len(texts) + np.arange(len(cut))
+        found = pa.concat_arrays([found, cut]).take(pa.array(place))
+    return found
+
+
+def _runs(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in runs of about `AT_ONCE` bytes."""
+    run = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // AT_ONCE
+    for start, end in pairwise([0, *np.flatnonzero(np.diff(run)) + 1, len(texts)]):
+        yield texts.slice(start, end - start)
+
+
 def _byte_letters() -> dict[int, str]:
     """The letter that byte-level vocabularies write for each byte: printable ones
     stand for themselves, the others follow from U+0100 in ascending order."""
@@ -112,11 +138,31 @@ class Encoder:
         """The text's ids as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
+        self._forget()
+        first, *later = pieces(text)
+        return self.first[first] + b"".join(map(self.later.__getitem__, later))
+
+    def all_ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text in turn, as unsigned 32-bit integers."""
+        for run in _runs(pc.fill_null(texts, "")):
+            self._forget()
+            cut = _all_pieces(run)
+            found = cut.flatten().dictionary_encode()
+            starts = np.cumsum([0, *pc.list_value_length(cut).to_numpy()])
+            distinct = found.dictionary.to_numpy(zero_copy_only=False)
+            place = found.indices.to_numpy().copy()
+            firsts = distinct[place[starts[:-1]]]
+            place[starts[:-1]] = len(distinct) + np.arange(len(run))  # no blank stands before these
+            known = [*map(self.later.__getitem__, distinct), *map(self.first.__getitem__, firsts)]
+            ids = pa.array(known, pa.large_binary()).take(pa.array(place))
+            _, ends, data = ids.buffers()
+            flat = np.frombuffer(data or b"", "<u4")
+            yield from (flat[a:b] for a, b in pairwise(np.frombuffer(ends, "<i8")[starts] // 4))
+
+    def _forget(self) -> None:
         if len(self.first) + len(self.later) > self.remembered // 2:
             self.first.age()
             self.later.age()
-        first, *later = pieces(text)
-        return self.first[first] + b"".join(map(self.later.__getitem__, later))
 
 
 @lru_cache(maxsize=2)

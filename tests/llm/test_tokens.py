@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -48,6 +49,24 @@ def test_word_wise_ids(texts, name):
         assert np.frombuffer(encode(text), "<u4").tolist() == library(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("at_once", [1, 300, tokens.AT_ONCE])
+def test_ids_of_many_texts(texts, name, at_once, monkeypatch):
+    monkeypatch.setattr(tokens, "AT_ONCE", at_once)
+    encoder, library = tokens.Encoder(_file(name), remembered=200), _library(name)
+    for some in (texts, texts[::-1], ["", None], []):
+        assert [x.tolist() for x in encoder.all_ids(pa.array(some, pa.string()))] == [library(t) for t in some]
+
+
+def test_repeated_words_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(tokens, "LONGEST", 0)  # nothing is remembered
+    encoder, asked = tokens.Encoder(_file("byte_bpe_50k.json")), Counter()
+    merge = encoder.later.merge
+    encoder.later.merge = lambda word: asked.update([word]) or merge(word)
+    assert len(list(encoder.all_ids(pa.array(["a rope and a rope", "the rope " * 50])))) == 2
+    assert asked["Ġrope"] == 1
+
+
 def test_byte_bpe_there_and_back(docs, texts):
     ranks = byte_bpe.read_ranks(_file("byte_bpe_50k.tiktoken"))
     library = tiktoken.Encoding("test", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
