@@ -12,21 +12,27 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from quayside.llm.tokens import pieces
+from quayside.llm.tokens import joined_ids, runs
 
 #: Split pattern of the rank files: contractions, letters, numbers, other marks, white space.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
            r"|\s+(?!\S)|\s+")
-#: Pieces of text remembered by one process, the longest of them, and texts encoded together.
-REMEMBERED = 1_000_000
+#: Words remembered by one process, the longest of them, and texts decoded together.
+REMEMBERED = 250_000
 LONGEST = 48
 TOGETHER = 256
+#: Bytes of text that are encoded at once, at about.
+AT_ONCE = 1 << 21
+#: Most words merged in step; their trees then stay in the processor's cache.
+IN_STEP = 2048
 
 _NONE = np.int64(1) << 62
 
@@ -56,8 +62,8 @@ class Merger:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where((self.pairs[at] == pair) & (right >= 0), self.merged[at], _NONE)
 
-    def _merge(self, words: list[bytes], width: int) -> list[np.ndarray]:
-        """Ids of words of at most `width` bytes, a power of two."""
+    def _merge(self, words: list[bytes], width: int) -> list[bytes]:
+        """Ids of words of at most `width` bytes, a power of two, as little-endian 32-bit integers."""
         n, every = len(words), np.arange(len(words))
         size = np.array([len(w) for w in words])
         ids = np.full((n, width + 1), -1, dtype=np.int64)
@@ -99,7 +105,9 @@ class Merger:
                 r, p, a = rows[some], ahead[some], at[some]
                 put(r, p, leaf(self._rank(ids[r, p], ids[r, a]), p))
             rows = rows[tree[rows, 1] != _NONE]
-        return [x[x >= 0].astype("<u4") for x in ids]
+        left = ids >= 0
+        flat, ends = ids[left].astype("<u4").tobytes(), np.cumsum([0, *left.sum(axis=1) * 4]).tolist()
+        return [flat[a:b] for a, b in pairwise(ends)]
 
     def encode(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
         """The ids of each word as little-endian 32-bit integers."""
@@ -110,37 +118,38 @@ class Merger:
             else:
                 by_width.setdefault(1 << (len(word) - 1).bit_length(), []).append(word)
         for width, some in by_width.items():
-            together = max(1, (1 << 20) // width)
+            together = max(1, min(IN_STEP, (1 << 20) // width))
             for at in range(0, len(some), together):
                 part = some[at:at + together]
-                found |= zip(part, (x.tobytes() for x in self._merge(part, width)))
+                found |= zip(part, self._merge(part, width))
         return found
 
 
 class Encoder:
-    """Encodes texts, and remembers the pieces between single blanks."""
+    """Encodes texts, and remembers the ids of their words."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str):
         self.merger, self.pattern = Merger(ranks), regex.compile(pattern)
         self.known: dict[str, bytes] = {}
 
-    def ids(self, texts: list[str | None]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit integers; null is empty."""
-        cut = []
-        for text in texts:
-            first, *later = pieces(text or "")
-            cut.append([first, *map(" ".__add__, later)])
+    def all_ids(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of the texts, for as many of them at a time as are encoded together; null is empty."""
+        for run in runs(texts, AT_ONCE):
+            flat, ends = joined_ids(run, self._pieces, lambda some: self._pieces(" " + some))
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view("<i4")))
+
+    def _pieces(self, some: Iterable[str]) -> list[bytes]:
+        """The ids of each piece of text as little-endian 32-bit integers."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        known = self.known
-        new = {x: [w.encode() for w in self.pattern.findall(x)]
-               for x in {x for part in cut for x in part if x not in known}}
-        found = self.merger.encode({w for words in new.values() for w in words})
-        known |= {x: b"".join(map(found.__getitem__, words)) for x, words in new.items()}
-        ids = [b"".join(map(known.__getitem__, part)) for part in cut]
-        for x in new:
-            if len(x) > LONGEST:
-                del known[x]
+        cut = [*map(self.pattern.findall, some)]
+        new = set(chain.from_iterable(cut)).difference(self.known)
+        found = self.merger.encode(map(str.encode, new))
+        self.known |= {w: found[w.encode()] for w in new}
+        ids = [b"".join(map(self.known.__getitem__, words)) for words in cut]
+        for word in new:
+            if len(word) > LONGEST:
+                del self.known[word]
         return ids
 
 
@@ -160,13 +169,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(table.value, pattern)
         for batch in batches:
-            for at in range(0, len(batch), TOGETHER):
-                part = batch.slice(at, TOGETHER)
-                ids = encoder.ids(part.column(1).to_pylist())
-                ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
-                flat = pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.ListArray.from_arrays(pa.array(ends), flat)], ["doc_id", "ids"])
+            at = 0
+            for ids in encoder.all_ids(batch.column(1)):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(ids)), ids], ["doc_id", "ids"])
+                at += len(ids)
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
 
 
@@ -175,12 +181,17 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     table = encoded.sparkSession.sparkContext.broadcast({rank: t for t, rank in ranks.items()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = table.value.__getitem__
+        tokens = pa.array(map(table.value.get, range(max(table.value) + 1)), pa.binary())
         for batch in batches:
             for at in range(0, len(batch), TOGETHER):
                 part = batch.slice(at, TOGETHER)
-                texts = [b"".join(map(token, x.values.to_pylist())) if x.is_valid else None
-                         for x in part.column(1)]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
+                ids = part.column(1)
+                found = tokens.take(ids.flatten())
+                if found.null_count:
+                    raise KeyError("an id stands for no token")
+                ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_numpy()])
+                texts = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(ends), found), b"")
+                texts = pc.if_else(ids.is_valid(), texts, None)
+                yield pa.RecordBatch.from_arrays([*part.columns, texts],
                                                  ["doc_id", "ids", "decoded"])
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")

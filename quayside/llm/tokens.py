@@ -10,8 +10,8 @@ are found first, and only those are looked up.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, partial
 from itertools import pairwise
 from string import punctuation
 
@@ -50,13 +50,35 @@ def _all_pieces(texts: pa.Array) -> pa.Array:
     return found
 
 
-def _runs(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts in runs of about `AT_ONCE` bytes."""
-    run = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // AT_ONCE
+def runs(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """The texts in runs of about `size` bytes; null is empty."""
+    texts = pc.fill_null(texts, "")
+    run = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
     for start, end in pairwise([0, *np.flatnonzero(np.diff(run)) + 1, len(texts)]):
         yield texts.slice(start, end - start)
 
 
+def joined_ids(run: pa.Array, first: Callable[[np.ndarray], Iterable[bytes]],
+               later: Callable[[np.ndarray], Iterable[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts one after another, and where each text's begin, then the end of all.
+
+    `later` gives the ids of distinct pieces behind a blank, `first` those of the
+    pieces that begin the texts, as little-endian unsigned 32-bit integers.
+    """
+    cut = _all_pieces(run)
+    every, starts = cut.flatten(), np.cumsum([0, *pc.list_value_length(cut).to_numpy()])
+    behind = np.ones(len(every), dtype=bool)
+    behind[starts[:-1]] = False  # no blank stands before these
+    found = every.filter(pa.array(behind)).dictionary_encode()
+    distinct = found.dictionary.to_numpy(zero_copy_only=False)
+    firsts = every.filter(pa.array(~behind)).to_numpy(zero_copy_only=False)
+    place = np.empty(len(every), dtype=np.int64)
+    place[behind], place[~behind] = found.indices.to_numpy(), len(distinct) + np.arange(len(run))
+    ids = pa.array([*later(distinct), *first(firsts)], pa.large_binary()).take(pa.array(place))
+    _, ends, data = ids.buffers()
+    return np.frombuffer(data or b"", "<u4"), np.frombuffer(ends, "<i8")[starts] // 4
+
+
 def _byte_letters() -> dict[int, str]:
     """The letter that byte-level vocabularies write for each byte: printable ones
     stand for themselves, the others follow from U+0100 in ascending order."""
@@ -144,20 +166,11 @@ class Encoder:
 
     def all_ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn, as unsigned 32-bit integers."""
-        for run in _runs(pc.fill_null(texts, "")):
+        for run in runs(texts, AT_ONCE):
             self._forget()
-            cut = _all_pieces(run)
-            found = cut.flatten().dictionary_encode()
-            starts = np.cumsum([0, *pc.list_value_length(cut).to_numpy()])
-            distinct = found.dictionary.to_numpy(zero_copy_only=False)
-            place = found.indices.to_numpy().copy()
-            firsts = distinct[place[starts[:-1]]]
-            place[starts[:-1]] = len(distinct) + np.arange(len(run))  # no blank stands before these
-            known = [*map(self.later.__getitem__, distinct), *map(self.first.__getitem__, firsts)]
-            ids = pa.array(known, pa.large_binary()).take(pa.array(place))
-            _, ends, data = ids.buffers()
-            flat = np.frombuffer(data or b"", "<u4")
-            yield from (flat[a:b] for a, b in pairwise(np.frombuffer(ends, "<i8")[starts] // 4))
+            flat, ends = joined_ids(run, partial(map, self.first.__getitem__),
+                                    partial(map, self.later.__getitem__))
+            yield from (flat[a:b] for a, b in pairwise(ends))
 
     def _forget(self) -> None:
         if len(self.first) + len(self.later) > self.remembered // 2:

@@ -67,6 +67,26 @@ def test_repeated_words_are_encoded_once(monkeypatch):
     assert asked["Ġrope"] == 1
 
 
+@pytest.mark.parametrize("at_once", [1, 300, byte_bpe.AT_ONCE])
+def test_byte_ids_of_many_texts(texts, at_once, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "AT_ONCE", at_once)
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 200)
+    ranks = byte_bpe.read_ranks(_file("byte_bpe_50k.tiktoken"))
+    encoder, library = byte_bpe.Encoder(ranks, byte_bpe.PATTERN), _library("byte_bpe_50k.json")
+    for some in (texts[3:], texts[:2], []):
+        ids = [x for part in encoder.all_ids(pa.array(some, pa.string())) for x in part.to_pylist()]
+        assert ids == [library(t) for t in some]
+
+
+def test_words_are_merged_once_whatever_mark_follows(monkeypatch):
+    encoder = byte_bpe.Encoder(byte_bpe.read_ranks(_file("byte_bpe_50k.tiktoken")), byte_bpe.PATTERN)
+    asked, merge = Counter(), encoder.merger.encode
+    monkeypatch.setattr(encoder.merger, "encode", lambda words: merge(asked.update(w := [*words]) or w))
+    for text in ("an oddrope, an oddrope.", "the oddrope! the oddrope;"):
+        assert len(list(encoder.all_ids(pa.array([text])))) == 1
+    assert asked[b" oddrope"] == 1
+
+
 def test_byte_bpe_there_and_back(docs, texts):
     ranks = byte_bpe.read_ranks(_file("byte_bpe_50k.tiktoken"))
     library = tiktoken.Encoding("test", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
